@@ -55,10 +55,11 @@ def dau_hourly_first_seen(spark: SparkSession, base: str) -> DataFrame:
     return d.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("n"))
 
 
-def write_dau_detail(spark: SparkSession, base: str, path: str) -> str:
-    """Build the device-day detail and store it partitioned by log_date."""
-    write_partitioned(dau_detail(startups(spark, base)), path, ["log_date"])
-    return path
+def write_dau_detail(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Build the device-day detail, store it partitioned by log_date and return the stored table."""
+    detail = dau_detail(startups(spark, base))
+    write_partitioned(detail, path, ["log_date"])
+    return spark.read.schema(detail.schema).parquet(path)
 
 
 def hourly_today_vs_yesterday(detail: DataFrame, date: str) -> DataFrame:
@@ -78,8 +79,8 @@ def hourly_today_vs_yesterday(detail: DataFrame, date: str) -> DataFrame:
 
 def dau_dashboard_job(spark: SparkSession, base: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Dashboard chart: hourly first-seen devices for `date` beside the previous day."""
-    path = write_dau_detail(spark, base, new_work_dir(spark, "dau_detail") + "/detail")
-    return hourly_today_vs_yesterday(spark.read.parquet(path), date)
+    stored = write_dau_detail(spark, base, new_work_dir(spark, "dau_detail") + "/detail")
+    return hourly_today_vs_yesterday(stored, date)
 
 
 def new_devices_daily(spark: SparkSession, base: str) -> DataFrame:

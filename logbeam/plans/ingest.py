@@ -49,8 +49,9 @@ def startup_log_parse(spark: SparkSession, base: str, out_dir: str | None = None
     out_dir = out_dir or new_work_dir(spark, "startup_log_parse")
     raw = app_log(spark, base)
     quarantine(raw, f"{out_dir}/rejects")
-    write_partitioned(startup_rows(raw).select(*STARTUP_COLUMNS), f"{out_dir}/startups", ["log_date"])
-    return spark.read.parquet(f"{out_dir}/startups").select(*STARTUP_COLUMNS)
+    rows = startup_rows(raw).select(*STARTUP_COLUMNS)
+    write_partitioned(rows, f"{out_dir}/startups", ["log_date"])
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/startups").select(*STARTUP_COLUMNS)
 
 
 def event_log_parse(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -58,8 +59,9 @@ def event_log_parse(spark: SparkSession, base: str, out_dir: str | None = None)
     out_dir = out_dir or new_work_dir(spark, "event_log_parse")
     raw = app_log(spark, base)
     quarantine(raw, f"{out_dir}/rejects")
-    write_partitioned(event_rows(raw).select(*EVENT_COLUMNS), f"{out_dir}/events", ["log_date"])
-    return spark.read.parquet(f"{out_dir}/events").select(*EVENT_COLUMNS)
+    rows = event_rows(raw).select(*EVENT_COLUMNS)
+    write_partitioned(rows, f"{out_dir}/events", ["log_date"])
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/events").select(*EVENT_COLUMNS)
 
 
 def raw_line_contains(spark: SparkSession, base: str,
