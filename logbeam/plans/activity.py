@@ -13,23 +13,32 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.functions.timecols import day_start
+from logbeam.functions.timecols import date_of, day_start
 from logbeam.operators.dedup import first_per_key
 from logbeam.operators.spine import date_spine, fill_gaps, hour_spine
+from logbeam.plans.detail import add_seen, merge_detail, read_detail
 from logbeam.plans.ingest import startups
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.schemas import DETAIL_COLUMNS
 from logbeam.session import new_work_dir
-from logbeam.sinks.files import write_partitioned
+from logbeam.sinks.files import append_csv, write_partitioned
+from logbeam.sources.tables import read_table
 
 DEFAULT_DATE = "2024-03-15"
 
 
-def dau_detail(starts: DataFrame) -> DataFrame:
-    """First startup of each device on each day: smallest ts, then smallest line_id."""
+def dau_detail_rows(starts: DataFrame) -> DataFrame:
+    """First startup of each device on each day: smallest ts, then smallest line_id.
+
+    Keeps line_id, the tie-break a later merge needs.
+    """
     first = first_per_key(starts, ["log_date", "mid"], ["ts", "line_id"],
                           ["uid", "os", "area", "ch", "vs", "log_hour"])
-    return first.select(*DETAIL_COLUMNS)
+    return first.select(*DETAIL_COLUMNS, "line_id")
+
+
+def dau_detail(starts: DataFrame) -> DataFrame:
+    return dau_detail_rows(starts).select(*DETAIL_COLUMNS)
 
 
 def device_days(starts: DataFrame) -> DataFrame:
@@ -177,6 +186,56 @@ def late_dau_restatements(spark: SparkSession, base: str) -> DataFrame:
                  F.max(F.when(late, delay_ms / 60000.0)).alias("max_delay_minutes")))
 
 
+def login_dates(activity: DataFrame) -> DataFrame:
+    """(id, login_date) of usable login rows.
+
+    A time below 100000000 is a yyyyMMdd date, otherwise epoch milliseconds
+    whose UTC date counts.  Rows without a time or an id are dropped.
+    """
+    t = F.col("time")
+    as_day = F.to_date(F.try_to_timestamp(t.cast("string"), F.lit("yyyyMMdd")))
+    as_ms = date_of(F.timestamp_millis(t))
+    day = F.when(t < 100_000_000, as_day).otherwise(as_ms)
+    return (activity.where(t.isNotNull() & F.col("id").isNotNull() & (F.col("id") != ""))
+            .select("id", day.alias("login_date")))
+
+
+def weekly_actives(activity: DataFrame, as_of: str, days: int = 7, min_logins: int = 7) -> DataFrame:
+    """Ids with at least `min_logins` logins dated in the `days` days ending on `as_of`."""
+    end = F.to_date(F.lit(as_of))
+    logins = login_dates(activity).where(F.col("login_date").between(F.date_sub(end, days - 1), end))
+    return (logins.groupBy("id").agg(F.count(F.lit(1)).alias("num"))
+            .where(F.col("num") >= min_logins))
+
+
+def weekly_active_job(spark: SparkSession, base: str, as_of: str = "2024-03-31", days: int = 7,
+                      min_logins: int = 7, activity: DataFrame | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Weekly actives from the login feed, appended to headerless CSV.
+
+    `activity` may be the feed read with
+    `sources.files.read_delimited(spark, path, schemas.ACTIVITY, ",")`.
+    """
+    src = activity if activity is not None else read_table(spark, base, "activity_rows")
+    result = weekly_actives(src, as_of, days, min_logins)
+    append_csv(result, out_dir or new_work_dir(spark, "weekly_active_job"))
+    return result
+
+
+def upsert_detail_load(spark: SparkSession, path: str, starts: DataFrame) -> None:
+    """Merge one load of startups into the stored device-day detail at `path`.
+
+    A stored row is replaced only by an earlier startup, so repeating a load,
+    or loading late lines, keeps exactly one row per (log_date, mid).
+    """
+    merge_detail(spark, path, dau_detail_rows(starts))
+
+
+def merge_seen_sets(spark: SparkSession, path: str, starts: DataFrame) -> None:
+    """Add each day's active devices to the seen-set table at `path`; present members are skipped."""
+    add_seen(spark, path, device_days(starts))
+
+
 def device_profile(starts: DataFrame) -> DataFrame:
     """Latest profile per device: fields of its latest startup, first and last seen, count."""
     latest = (starts.groupBy("mid")
@@ -238,6 +297,14 @@ SELECT log_date, ch, count(*) AS new_devices FROM (
 APPROX_DAU_BY_AREA_SQL = with_app_lines("""
 SELECT log_date, area, CAST(count(DISTINCT mid) AS DOUBLE) AS devices_est FROM startups GROUP BY ALL""")
 
+WEEKLY_ACTIVE_JOB_SQL = """
+SELECT id, count(*) AS num FROM (
+  SELECT id, CASE WHEN time < 100000000 THEN CAST(try_strptime(CAST(time AS VARCHAR), '%Y%m%d') AS DATE)
+                  ELSE CAST(epoch_ms(time) AS DATE) END AS d
+  FROM activity_rows WHERE time IS NOT NULL AND id IS NOT NULL AND id <> '')
+WHERE d BETWEEN DATE '2024-03-31' - 6 AND DATE '2024-03-31'
+GROUP BY id HAVING count(*) >= 7"""
+
 LATE_DAU_RESTATEMENTS_SQL = with_app_lines("""
 SELECT log_date, count(*) AS dau,
   count(*) FILTER (WHERE first_arrival >= CAST(log_date + 1 AS TIMESTAMP)) AS late,

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -22,7 +21,7 @@ from logbeam.functions.applog import (EVENT_FIELDS, STARTUP_FIELDS, is_parsed, n
 from logbeam.functions.text import words
 from logbeam.functions.timecols import date_of, hour_of
 from logbeam.plans.windows import rank_words
-from logbeam.schemas import DETAIL_COLUMNS, struct
+from logbeam.plans.detail import add_seen, merge_detail, read_detail
 from logbeam.session import cut_lineage
 from logbeam.sinks.keyed import add_members, latest_metric, merge_best, write_metric
 from logbeam.streaming.runner import start
@@ -62,20 +61,6 @@ def _window_cols(w: str = "w") -> list:
 # ------------------------------------------------------------------ DAU
 
 
-def merge_detail(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Merge device-day rows into the detail table: per (log_date, mid) the
-    startup with the smallest (ts, line_id) wins; date partitions not touched
-    by `rows` are left alone."""
-    merge_best(spark, path, rows.select(*DETAIL_COLUMNS, "line_id"), ["log_date", "mid"],
-               ["ts", "line_id"], partition_by=["log_date"])
-
-
-def seen_members(rows: DataFrame) -> DataFrame:
-    """Seen-set members (set_key 'dau:yyyy-MM-dd', member mid) of device-day rows."""
-    return rows.select(F.concat(F.lit("dau:"), F.col("log_date").cast("string")).alias("set_key"),
-                       F.col("mid").alias("member"))
-
-
 def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
                      lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
     """Daily active devices from the collector topic.
@@ -96,17 +81,13 @@ def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
         rows = batch.select(date_of(F.col("day.start")).alias("log_date"), "mid", "f.*")
         rows = rows.withColumn("log_hour", hour_of("ts"))
         merge_detail(spark, f"{root}/detail", rows)
-        add_members(spark, f"{root}/seen", seen_members(rows), ["set_key", "member"], ["set_key"])
+        add_seen(spark, f"{root}/seen", rows)
 
     return [_quarantine(parsed, root, trigger), _foreach(firsts, sink, root, "dau", trigger)]
 
 
 def read_dau_detail(spark: SparkSession, root: str) -> DataFrame:
-    schema = struct(("uid", T.StringType()), ("os", T.StringType()), ("area", T.StringType()),
-                    ("ch", T.StringType()), ("vs", T.StringType()), ("log_hour", T.StringType()),
-                    ("ts", T.TimestampType()), ("line_id", T.LongType()), ("mid", T.StringType()),
-                    ("log_date", T.DateType()))
-    return spark.read.schema(schema).parquet(f"{root}/detail").select(*DETAIL_COLUMNS)
+    return read_detail(spark, f"{root}/detail")
 
 
 # ------------------------------------------------------------------ area jobs
