@@ -149,8 +149,10 @@ def people(spark: SparkSession, base: str) -> DataFrame:
     return parse_people(read_table(spark, base, "people_lines")).where("parsed")
 
 
+# Delimited export that reads back exactly: surrounding spaces kept, nulls
+# written as \N (the Hive convention) so that they differ from empty strings.
 CSV_EXACT = {"header": "false", "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false", "quoteAll": "true"}
+             "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
 
 
 def person_etl_job(spark: SparkSession, base: str, lines: DataFrame | None = None,
@@ -158,8 +160,8 @@ def person_etl_job(spark: SparkSession, base: str, lines: DataFrame | None = Non
     """Back up raw person lines, parse them, export CSV and declare a table over it.
 
     `lines` may come from `sources.files.read_lines`.  Rejected lines are set
-    aside; the export quotes every field and keeps surrounding spaces, so the
-    external table reads back the exact text.
+    aside.  The export keeps surrounding spaces and writes nulls as a null marker, so the
+    external table reads back the exact text and nulls.
     """
     out_dir = out_dir or new_work_dir(spark, "person_etl")
     raw = lines if lines is not None else read_table(spark, base, "people_lines")
@@ -170,7 +172,7 @@ def person_etl_job(spark: SparkSession, base: str, lines: DataFrame | None = Non
     export.write.mode("errorifexists").options(**CSV_EXACT).csv(f"{out_dir}/people_csv")
     table = table or "people_" + out_dir.rstrip("/").rsplit("/", 1)[-1][:12]
     spark.sql(f"CREATE TABLE {table} (name STRING, sex STRING, phone STRING, address STRING) "
-              f"USING csv OPTIONS (header 'false') LOCATION '{out_dir}/people_csv'")
+              f"USING csv OPTIONS (header 'false', nullValue '\\\\N') LOCATION '{out_dir}/people_csv'")
     return spark.table(table)
 
 
