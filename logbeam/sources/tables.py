@@ -19,11 +19,22 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay a stored table as a file stream.
 
-    A file source needs a folder, so the folder is read with a glob filter that
-    selects the table; new files of the same name pattern arrive as new batches.
+    A table stored as a folder of part files is streamed from that folder, and
+    files added later arrive as new micro-batches.  A table stored as a single
+    file is streamed from its parent folder through a glob filter, because a
+    file source needs a folder.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base.rstrip("/"))
+    path = table_path(base, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
