@@ -52,8 +52,38 @@ def _norm(v, digits: int):
     return v
 
 
-def normalise(rows, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
+class Approx(float):
+    """A float that equals any float within a relative 1e-9 or absolute 1e-6."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-6)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    def __hash__(self):
+        return 0
+
+
+def _approx(v):
+    if isinstance(v, float):
+        return Approx(v)
+    if isinstance(v, tuple):
+        return tuple(_approx(x) for x in v)
+    return v
+
+
+def normalise(rows, digits: int = 4) -> list[tuple]:
+    """Rows in a canonical order; floats compare within a tolerance.
+
+    Rows are ordered by their values with floats rounded to `digits`, then the
+    exact floats are kept for the comparison itself.
+    """
+    keyed = []
+    for r in rows:
+        exact = tuple(_norm(v, 12) for v in r)
+        keyed.append((repr(tuple(_norm(v, digits) for v in r)), _approx(exact)))
+    return [row for _, row in sorted(keyed, key=lambda kv: kv[0])]
 
 
 def spark_rows(df) -> list[tuple]:
@@ -61,7 +91,6 @@ def spark_rows(df) -> list[tuple]:
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
+    only_a = [r for r in a if r not in b][:limit]
+    only_b = [r for r in b if r not in a][:limit]
     return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only duckdb: {only_b}"
