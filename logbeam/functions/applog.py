@@ -37,11 +37,12 @@ def non_empty(c: Column) -> Column:
 def parse_app_lines(df: DataFrame, line: str = "line", received_at: str = "received_at") -> DataFrame:
     """Add `parsed`, `log_type`, every object field, `ts_ms` and effective `ts`.
 
-    Unused fields are pruned by the optimizer, so a job that needs two fields
-    only materialises those two.
+    The object is produced by a generator over a one-element array: the
+    optimizer cannot inline it into each filter predicate and projection, so
+    every line is parsed once, however many fields and conditions use it.
     """
     obj = parse_object(line)
-    out = df.withColumn("_obj", obj)
+    out = df.select("*", F.explode(F.array(obj)).alias("_obj"))
     o = F.col("_obj")
     ts_ms = o["ts"].try_cast("bigint")
     cols = {

@@ -55,7 +55,7 @@ def dau_total_by_date(spark: SparkSession, base: str) -> DataFrame:
     """Distinct devices with a valid startup per UTC date; 0 for empty dates in range."""
     s = startups(spark, base)
     daily = s.groupBy("log_date").agg(F.count_distinct("mid").alias("dau"))
-    return fill_gaps(date_spine(s, "log_date"), daily, ["log_date"], ["dau"])
+    return fill_gaps(date_spine(daily, "log_date"), daily, ["log_date"], ["dau"])
 
 
 def dau_hourly_first_seen(spark: SparkSession, base: str) -> DataFrame:
@@ -94,10 +94,12 @@ def dau_dashboard_job(spark: SparkSession, base: str, date: str = DEFAULT_DATE)
 
 def new_devices_daily(spark: SparkSession, base: str) -> DataFrame:
     """Devices first ever seen on each date; 0 for dates in range without any."""
-    s = startups(spark, base)
-    daily = (first_dates(s).groupBy(F.col("first_date").alias("log_date"))
+    per_mid = (startups(spark, base).groupBy("mid")
+               .agg(F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date")))
+    daily = (per_mid.groupBy(F.col("first_date").alias("log_date"))
              .agg(F.count(F.lit(1)).alias("new_devices")))
-    return fill_gaps(date_spine(s, "log_date"), daily, ["log_date"], ["new_devices"])
+    spine = date_spine(per_mid, "first_date", "log_date", last_col="last_date")
+    return fill_gaps(spine, daily, ["log_date"], ["new_devices"])
 
 
 def dashboard_totals(spark: SparkSession, base: str, date: str = DEFAULT_DATE) -> DataFrame:
@@ -147,9 +149,9 @@ def weekly_active_devices(spark: SparkSession, base: str, days: int = 7) -> Data
     (a fixed factor of `days`), then counted distinct per date; dates past the
     last log date fall away in the join to the date spine.
     """
-    s = startups(spark, base)
-    spine = date_spine(s, "log_date", "as_of")
-    covered = (device_days(s)
+    active = device_days(startups(spark, base))
+    spine = date_spine(active, "log_date", "as_of")
+    covered = (active
                .select("mid", F.explode(F.sequence("log_date", F.date_add("log_date", days - 1)))
                        .alias("as_of")))
     counts = covered.groupBy("as_of").agg(F.count_distinct("mid").alias("devices"))

@@ -69,15 +69,28 @@ def online_counts(online: DataFrame) -> DataFrame:
     return online.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("online"))
 
 
-def sessions(e: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def sessions(e: DataFrame, gap: str = SESSION_GAP, bucket_ms: int = 3_600_000) -> DataFrame:
     """Device sessions: a gap of more than `gap` between events starts a new session.
 
     Spark's session windows merge an event into the open session when it falls
     before the session end (last event + gap), so a gap of exactly `gap` stays
     in the session.  The session end is the last event plus the gap.
+
+    Sessions are built in two steps so that one device with a large share of
+    all events does not land in one task: first within (device, time bucket)
+    groups, then the few partial sessions per device are merged across bucket
+    edges, each partial session taking part as a window from its first event
+    to its last event plus the gap.
     """
-    return (e.groupBy("mid", F.session_window("ts", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("events"))
+    gap_ms = F.unix_millis(F.lit("1970-01-01 00:00:00").cast("timestamp") + F.expr(f"INTERVAL {gap}"))
+    bucket = F.floor(F.unix_millis("ts") / bucket_ms)
+    partial = (e.groupBy("mid", bucket.alias("_bucket"), F.session_window("ts", gap).alias("_s"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last"))
+               .select("mid", "_n", "_last", F.col("_s.start").alias("_start")))
+    reach = F.concat((F.unix_millis("_last") - F.unix_millis("_start") + gap_ms).cast("string"),
+                     F.lit(" milliseconds"))
+    return (partial.groupBy("mid", F.session_window("_start", reach).alias("s"))
+            .agg(F.sum("_n").cast("bigint").alias("events"))
             .select("mid", F.col("s.start").alias("session_start"),
                     F.col("s.end").alias("session_end"), "events"))
 

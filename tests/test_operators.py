@@ -87,3 +87,33 @@ def test_device_on_two_systems_counts_under_both(spark, tmp_path):
     base = write_tables(spark, tmp_path, app_log_raw=log_rows(lines))
     sw = [(r.mid, list(r.os_names), r.startups) for r in breakdowns.device_os_switches(spark, base).collect()]
     assert sw == [("m1", ["andriod", "ios"], 2)]
+
+
+def brute_sessions(events_, gap_s=300):
+    out = []
+    for mid in sorted({m for m, _ in events_}):
+        times = sorted(t for m, t in events_ if m == mid)
+        start, last, n = times[0], times[0], 1
+        for t in times[1:]:
+            if t - last > gap_s:
+                out.append((mid, start, last + gap_s, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        out.append((mid, start, last + gap_s, n))
+    return sorted(out)
+
+
+def test_sessions_across_hour_buckets_match_brute_force(spark):
+    from logbeam.plans.events import sessions
+    rng = random.Random(11)
+    evs = []
+    for mid in ("hot", "a", "b"):
+        t = 3600 * 5 - 200
+        for _ in range(400 if mid == "hot" else 40):
+            t += rng.choice([1, 30, 299, 300, 301, 600, 3599])
+            evs.append((mid, t))
+    evs += [("a", evs[-1][1])]  # a repeated event time
+    df = spark.createDataFrame(evs, "mid string, s long").select("mid", F.timestamp_seconds("s").alias("ts"))
+    got = sorted((r.mid, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.events)
+                 for r in sessions(df, bucket_ms=600_000).collect())
+    assert got == brute_sessions(evs)
