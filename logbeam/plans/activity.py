@@ -165,27 +165,19 @@ def channel_new_devices(spark: SparkSession, base: str) -> DataFrame:
     return first.groupBy("log_date", "ch").agg(F.count(F.lit(1)).alias("new_devices"))
 
 
-def approx_dau_by_area(spark: SparkSession, base: str, rsd: float = 0.01,
-                       exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct devices per date and area.
-
-    Large groups are estimated with a HyperLogLog++ sketch, whose size per
-    group is fixed (at rsd 0.01 the error is far inside 5%).  A sketch can be
-    off by one on a group of a dozen devices, which is already more than 5%,
-    so groups estimated below `exact_below` are counted exactly; their device
-    sets are small by definition.
+def approx_dau_by_area(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct devices per date and area, from HyperLogLog sketches.
+
+    Each group keeps one Apache DataSketches HLL sketch of 2^lg_k buckets (a
+    few kilobytes, whatever the number of devices), merged map-side before
+    the shuffle.  Small groups stay in the sketch's exact list and set modes,
+    so a group of a dozen devices is counted exactly; large groups have a
+    relative standard error near 0.8% at lg_k 14, far inside 5%.  Sketches
+    can also be stored and unioned across days or areas.
     """
     s = startups(spark, base)
-    est = (s.groupBy("log_date", "area")
-           .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_est")))
-    small = est.where(F.col("devices_est") < exact_below).select("log_date", "area")
-    exact = (s.join(small, [s["log_date"].eqNullSafe(small["log_date"]), s["area"].eqNullSafe(small["area"])],
-                    "left_semi")
-             .groupBy("log_date", "area").agg(F.count_distinct("mid").cast("double").alias("exact")))
-    joined = est.join(exact, [est["log_date"].eqNullSafe(exact["log_date"]),
-                              est["area"].eqNullSafe(exact["area"])], "left")
-    return joined.select(est["log_date"], est["area"],
-                         F.coalesce(exact["exact"], est["devices_est"]).alias("devices_est"))
+    return (s.groupBy("log_date", "area")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_k)).cast("double").alias("devices_est")))
 
 
 def late_dau_restatements(spark: SparkSession, base: str) -> DataFrame:
