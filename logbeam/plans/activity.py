@@ -51,22 +51,22 @@ def first_dates(starts: DataFrame) -> DataFrame:
     return starts.groupBy("mid").agg(F.min("log_date").alias("first_date"))
 
 
-def dau_total_by_date(spark: SparkSession, base: str) -> DataFrame:
+def dau_total_by_date(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Distinct devices with a valid startup per UTC date; 0 for empty dates in range."""
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     daily = s.groupBy("log_date").agg(F.count_distinct("mid").alias("dau"))
     return fill_gaps(date_spine(daily, "log_date"), daily, ["log_date"], ["dau"])
 
 
-def dau_hourly_first_seen(spark: SparkSession, base: str) -> DataFrame:
+def dau_hourly_first_seen(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Devices per hour of their first startup of the day; hours sum to the day's DAU."""
-    d = dau_detail(startups(spark, base))
+    d = dau_detail(startups(spark, base, starts))
     return d.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("n"))
 
 
-def write_dau_detail(spark: SparkSession, base: str, path: str) -> DataFrame:
+def write_dau_detail(spark: SparkSession, base: str, path: str, starts: DataFrame | None = None) -> DataFrame:
     """Build the device-day detail, store it partitioned by log_date and return the stored table."""
-    detail = dau_detail(startups(spark, base))
+    detail = dau_detail(startups(spark, base, starts))
     write_partitioned(detail, path, ["log_date"])
     return spark.read.schema(detail.schema).parquet(path)
 
@@ -92,9 +92,9 @@ def dau_dashboard_job(spark: SparkSession, base: str, date: str = DEFAULT_DATE)
     return hourly_today_vs_yesterday(stored, date)
 
 
-def new_devices_daily(spark: SparkSession, base: str) -> DataFrame:
+def new_devices_daily(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Devices first ever seen on each date; 0 for dates in range without any."""
-    per_mid = (startups(spark, base).groupBy("mid")
+    per_mid = (startups(spark, base, starts).groupBy("mid")
                .agg(F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date")))
     daily = (per_mid.groupBy(F.col("first_date").alias("log_date"))
              .agg(F.count(F.lit(1)).alias("new_devices")))
@@ -102,9 +102,10 @@ def new_devices_daily(spark: SparkSession, base: str) -> DataFrame:
     return fill_gaps(spine, daily, ["log_date"], ["new_devices"])
 
 
-def dashboard_totals(spark: SparkSession, base: str, date: str = DEFAULT_DATE) -> DataFrame:
+def dashboard_totals(spark: SparkSession, base: str, date: str = DEFAULT_DATE,
+                     starts: DataFrame | None = None) -> DataFrame:
     """Headline rows: ('dau', active devices) and ('newMid', new devices) for a date."""
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     day = F.to_date(F.lit(date))
     dau = s.where(F.col("log_date") == day).agg(F.count_distinct("mid").alias("value"))
     new = first_dates(s).where(F.col("first_date") == day).agg(F.count(F.lit(1)).alias("value"))
@@ -114,19 +115,19 @@ def dashboard_totals(spark: SparkSession, base: str, date: str = DEFAULT_DATE) -
                                     "value")))
 
 
-def dau_by_area_os_version(spark: SparkSession, base: str) -> DataFrame:
+def dau_by_area_os_version(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Device-days by area, OS and version of the device's first startup that day."""
-    d = dau_detail(startups(spark, base))
+    d = dau_detail(startups(spark, base, starts))
     return d.groupBy("log_date", "area", "os", "vs").agg(F.count(F.lit(1)).alias("devices"))
 
 
-def new_device_retention(spark: SparkSession, base: str) -> DataFrame:
+def new_device_retention(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Cohorts of new devices and how many return one and seven days later.
 
     One join of device-days to first dates, on mid; device-days hold at most
     one row per device and day, so a busy device does not skew it.
     """
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     days = device_days(s)
     firsts = first_dates(s)
     last_date = s.agg(F.max("log_date")).scalar()
@@ -142,14 +143,15 @@ def new_device_retention(spark: SparkSession, base: str) -> DataFrame:
         F.when(F.date_add("cohort_date", 7) <= last_date, F.col("d7")).alias("day7"))
 
 
-def weekly_active_devices(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+def weekly_active_devices(spark: SparkSession, base: str, days: int = 7,
+                          starts: DataFrame | None = None) -> DataFrame:
     """Distinct devices with a startup in the `days` days ending on each date.
 
     Each device-day is fanned out to the dates whose trailing week covers it
     (a fixed factor of `days`), then counted distinct per date; dates past the
     last log date fall away in the join to the date spine.
     """
-    active = device_days(startups(spark, base))
+    active = device_days(startups(spark, base, starts))
     spine = date_spine(active, "log_date", "as_of")
     covered = (active
                .select("mid", F.explode(F.sequence("log_date", F.date_add("log_date", days - 1)))
@@ -158,14 +160,14 @@ def weekly_active_devices(spark: SparkSession, base: str, days: int = 7) -> Data
     return fill_gaps(spine, counts, ["as_of"], ["devices"])
 
 
-def channel_new_devices(spark: SparkSession, base: str) -> DataFrame:
+def channel_new_devices(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """New devices per date and the channel of their first ever startup."""
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     first = first_per_key(s, ["mid"], ["ts", "line_id"], ["ch", "log_date"])
     return first.groupBy("log_date", "ch").agg(F.count(F.lit(1)).alias("new_devices"))
 
 
-def approx_dau_by_area(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+def approx_dau_by_area(spark: SparkSession, base: str, lg_k: int = 14, starts: DataFrame | None = None) -> DataFrame:
     """Estimated distinct devices per date and area, from HyperLogLog sketches.
 
     Each group keeps one Apache DataSketches HLL sketch of 2^lg_k buckets (a
@@ -175,14 +177,14 @@ def approx_dau_by_area(spark: SparkSession, base: str, lg_k: int = 14) -> DataFr
     relative standard error near 0.8% at lg_k 14, far inside 5%.  Sketches
     can also be stored and unioned across days or areas.
     """
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     return (s.groupBy("log_date", "area")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_k)).cast("double").alias("devices_est")))
 
 
-def late_dau_restatements(spark: SparkSession, base: str) -> DataFrame:
+def late_dau_restatements(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Per date: devices, those whose first arrival came after the day ended, max delay."""
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     arrivals = s.groupBy("log_date", "mid").agg(F.min("received_at").alias("first_arrival"))
     delay_ms = F.unix_millis("first_arrival") - F.unix_millis(day_start(F.date_add("log_date", 1)))
     late = delay_ms >= 0

@@ -17,16 +17,17 @@ from logbeam.sources.tables import read_table
 from logbeam.functions.applog import parse_app_lines, valid_of_type
 
 
-def area_valid_startups(spark: SparkSession, base: str, area: str = "beijing") -> DataFrame:
+def area_valid_startups(spark: SparkSession, base: str, area: str = "beijing",
+                        starts: DataFrame | None = None) -> DataFrame:
     """Valid startups of one area, by exact, case-sensitive match: the area jobs' input."""
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     return s.where(F.col("area") == area).select("line_id", "mid", "uid", "os", "area", "ts")
 
 
 def area_os_contains_devices(spark: SparkSession, base: str, area: str = "beijing",
-                             os: str | None = "ios") -> DataFrame:
+                             os: str | None = "ios", starts: DataFrame | None = None) -> DataFrame:
     """Startups whose area (and OS, when given) contain the given substrings."""
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     cond = F.col("area").contains(area)
     if os is not None:
         cond = cond & F.col("os").contains(os)
@@ -57,7 +58,8 @@ def parquet_table_writer(folder: str) -> Callable[[DataFrame, str], str]:
 
 
 def os_version_report_job(spark: SparkSession, base: str,
-                          writer: Callable[[DataFrame, str], str] | None = None) -> DataFrame:
+                          writer: Callable[[DataFrame, str], str] | None = None,
+                          starts: DataFrame | None = None) -> DataFrame:
     """Startup records per OS and per version within ios and andriod, as three tables.
 
     The log is scanned once: records are counted per (os, vs), a result small
@@ -65,7 +67,7 @@ def os_version_report_job(spark: SparkSession, base: str,
     replaced on every run.  Returns the tables read back with a `report` column.
     """
     writer = writer or parquet_table_writer(new_work_dir(spark, "os_version_report"))
-    counts = version_counts(startups(spark, base)).cache()
+    counts = version_counts(startups(spark, base, starts)).cache()
     try:
         paths = {name: writer(df, name) for name, df in os_version_reports(counts).items()}
     finally:
@@ -78,9 +80,9 @@ def os_version_report_job(spark: SparkSession, base: str,
     return out
 
 
-def device_os_switches(spark: SparkSession, base: str) -> DataFrame:
+def device_os_switches(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Devices reported under two or more OS names, with the names and startup count."""
-    s = startups(spark, base).where(F.col("os").isNotNull())
+    s = startups(spark, base, starts).where(F.col("os").isNotNull())
     per = s.groupBy("mid").agg(F.array_sort(F.collect_set("os")).alias("os_names"),
                                F.count(F.lit(1)).alias("startups"))
     return per.where(F.size("os_names") >= 2)
@@ -107,19 +109,19 @@ def drop_seen(starts: DataFrame, seen: DataFrame) -> DataFrame:
                       ["set_key", "mid"], "left_anti")
 
 
-def unseen_device_startups(spark: SparkSession, base: str) -> DataFrame:
+def unseen_device_startups(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Valid startups of devices not yet in the day's stored seen set."""
-    s = startups(spark, base)
+    s = startups(spark, base, starts)
     return drop_seen(s, read_table(spark, base, "seen_sets")).select("line_id", "mid", "log_date", "ts")
 
 
-def dedup_audit(spark: SparkSession, base: str) -> DataFrame:
+def dedup_audit(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Per day: startup rows, rows left after the seen filter, distinct devices left.
 
     One left join against the distinct seen pairs marks each row; one
     aggregate then counts all three stages.
     """
-    s = with_set_key(startups(spark, base))
+    s = with_set_key(startups(spark, base, starts))
     marks = seen_pairs(read_table(spark, base, "seen_sets")).select(
         "set_key", F.col("member").alias("mid"), F.lit(True).alias("_seen"))
     j = s.join(marks, ["set_key", "mid"], "left")
@@ -155,9 +157,9 @@ def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
             .select(name.alias("mid"), "cluster", "devices", "users"))
 
 
-def device_profile_latest(spark: SparkSession, base: str) -> DataFrame:
+def device_profile_latest(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """One profile row per device from its latest startup (batch form)."""
-    return device_profile(startups(spark, base))
+    return device_profile(startups(spark, base, starts))
 
 
 AREA_VALID_STARTUPS_SQL = with_app_lines("""

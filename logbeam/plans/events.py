@@ -14,20 +14,20 @@ ONLINE_SIZE, ONLINE_SLIDE, ONLINE_MIN_EVENTS = "50 seconds", "20 seconds", 2
 SESSION_GAP = "5 minutes"
 
 
-def event_type_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+def event_type_daily_counts(spark: SparkSession, base: str, evs: DataFrame | None = None) -> DataFrame:
     """Events per day and event type, as lines and as distinct devices."""
-    e = events(spark, base)
+    e = events(spark, base, evs)
     return e.groupBy("log_date", "evid").agg(F.count(F.lit(1)).alias("events"),
                                              F.count_distinct("mid").alias("devices"))
 
 
-def page_transition_counts(spark: SparkSession, base: str) -> DataFrame:
+def page_transition_counts(spark: SparkSession, base: str, evs: DataFrame | None = None) -> DataFrame:
     """Moves from each page to each next page, with the share of the page's moves.
 
     The share divides by a per-page total over the aggregated pairs, which are
     bounded by the number of page pairs, not by the number of events.
     """
-    e = events(spark, base).where(F.col("pgid").isNotNull() & F.col("npgid").isNotNull())
+    e = events(spark, base, evs).where(F.col("pgid").isNotNull() & F.col("npgid").isNotNull())
     pairs = e.groupBy("pgid", "npgid").agg(F.count(F.lit(1)).alias("moves"))
     total = F.sum("moves").over(Window.partitionBy("pgid"))
     return pairs.withColumn("share", F.col("moves") / total)
@@ -38,9 +38,9 @@ def item_clicks(e: DataFrame) -> DataFrame:
             .groupBy("log_date", "itemid").agg(F.count(F.lit(1)).alias("clicks")))
 
 
-def item_top_k_daily(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+def item_top_k_daily(spark: SparkSession, base: str, k: int = 10, evs: DataFrame | None = None) -> DataFrame:
     """The k most clicked items of each day, ties by smaller item id."""
-    ranked = top_k_per_group(item_clicks(events(spark, base)), ["log_date"],
+    ranked = top_k_per_group(item_clicks(events(spark, base, evs)), ["log_date"],
                              [F.desc("clicks"), F.asc("itemid")], k)
     return ranked.select("log_date", F.col("rank").cast("int"), "itemid", "clicks")
 
@@ -59,9 +59,9 @@ def online_devices(e: DataFrame, size: str = ONLINE_SIZE, slide: str = ONLINE_SL
     return device_window_counts(e, size, slide).where(F.col("n") >= min_events)
 
 
-def online_devices_detail(spark: SparkSession, base: str) -> DataFrame:
+def online_devices_detail(spark: SparkSession, base: str, evs: DataFrame | None = None) -> DataFrame:
     """Each device online in a 50 s / 20 s window, with its event count there."""
-    return online_devices(events(spark, base))
+    return online_devices(events(spark, base, evs))
 
 
 def online_counts(online: DataFrame) -> DataFrame:
@@ -95,9 +95,9 @@ def sessions(e: DataFrame, gap: str = SESSION_GAP, bucket_ms: int = 3_600_000) -
                     F.col("s.end").alias("session_end"), "events"))
 
 
-def online_sessions(spark: SparkSession, base: str) -> DataFrame:
+def online_sessions(spark: SparkSession, base: str, evs: DataFrame | None = None) -> DataFrame:
     """Device sessions of the whole event log (batch form)."""
-    return sessions(events(spark, base))
+    return sessions(events(spark, base, evs))
 
 
 def session_stats(sess: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def session_stats(sess: DataFrame) -> DataFrame:
                  F.avg("events").alias("avg_events"), F.avg(minutes).alias("avg_minutes")))
 
 
-def session_length_stats(spark: SparkSession, base: str) -> DataFrame:
-    return session_stats(sessions(events(spark, base)))
+def session_length_stats(spark: SparkSession, base: str, evs: DataFrame | None = None) -> DataFrame:
+    return session_stats(sessions(events(spark, base, evs)))
 
 
 EVENT_TYPE_DAILY_COUNTS_SQL = with_app_lines("""

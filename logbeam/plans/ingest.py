@@ -26,12 +26,16 @@ def app_log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "app_log_raw")
 
 
-def startups(spark: SparkSession, base: str) -> DataFrame:
-    return startup_rows(app_log(spark, base))
+def startups(spark: SparkSession, base: str, typed: DataFrame | None = None) -> DataFrame:
+    """Valid startup rows: `typed` when given (for example the table written by
+    `startup_log_parse`, read with partition pruning on log_date), otherwise
+    parsed from the raw collector lines."""
+    return typed if typed is not None else startup_rows(app_log(spark, base))
 
 
-def events(spark: SparkSession, base: str) -> DataFrame:
-    return event_rows(app_log(spark, base))
+def events(spark: SparkSession, base: str, typed: DataFrame | None = None) -> DataFrame:
+    """Valid event rows: `typed` when given, otherwise parsed from the raw lines."""
+    return typed if typed is not None else event_rows(app_log(spark, base))
 
 
 def quarantine(raw: DataFrame, path: str) -> None:

@@ -1,5 +1,7 @@
 """Edge cases of parsing and daily active devices, on tables the tests build."""
 
+import re
+
 from logbeam.functions.applog import startup_rows
 from logbeam.functions.timecols import derive_time_columns
 from logbeam.plans import activity, ingest
@@ -91,3 +93,20 @@ def test_events_of_startup_devices_are_not_startups(spark, tmp_path):
     lines = [event("mid_1", "2024-03-15 10:00:00"), startup("mid_1", "2024-03-15 10:00:05")]
     base = write_tables(spark, tmp_path, app_log_raw=log_rows(lines))
     assert ingest.startups(spark, base).count() == 1 and ingest.events(spark, base).count() == 1
+
+
+def test_reports_read_the_typed_table_the_same_way(spark, small_dir):
+    typed = ingest.startup_log_parse(spark, small_dir)
+    from_raw = sorted(map(tuple, activity.dau_by_area_os_version(spark, small_dir).collect()), key=repr)
+    from_typed = sorted(map(tuple, activity.dau_by_area_os_version(spark, small_dir, starts=typed).collect()),
+                        key=repr)
+    assert from_raw == from_typed
+
+
+def test_dashboard_reads_only_two_date_partitions(spark, small_dir, tmp_path):
+    stored = activity.write_dau_detail(spark, small_dir, str(tmp_path / "detail"))
+    chart = activity.hourly_today_vs_yesterday(stored, "2024-03-15")
+    chart.collect()
+    plan = chart._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*log_date#\d+ IN \(2024-03-15,2024-03-14\)", plan)
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
