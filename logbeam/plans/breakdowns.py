@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbeam.functions.applog import non_empty
@@ -162,6 +162,38 @@ def device_profile_latest(spark: SparkSession, base: str, starts: DataFrame | No
     return device_profile(startups(spark, base, starts))
 
 
+def version_adoption_daily(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
+    """Per day and app version: devices whose first startup that day ran the
+    version, and their share of the day's active devices, to follow upgrades."""
+    from logbeam.plans.activity import dau_detail
+    d = dau_detail(startups(spark, base, starts))
+    per = d.groupBy("log_date", "vs").agg(F.count(F.lit(1)).alias("devices"))
+    day_total = F.sum("devices").over(Window.partitionBy("log_date"))
+    return per.withColumn("share", F.col("devices") / day_total)
+
+
+def area_spelling_variants(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
+    """Areas written in more than one way that differ only in case or surrounding
+    spaces: each spelling with its startup lines and devices, under its
+    lower-case, trimmed form, so that area filters can be corrected."""
+    s = startups(spark, base, starts).where(F.col("area").isNotNull())
+    per = (s.groupBy(F.lower(F.trim("area")).alias("canonical"), "area")
+           .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("mid").alias("devices")))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
+    return per.withColumn("_k", spellings).where(F.col("_k") > 1).drop("_k")
+
+
+VERSION_ADOPTION_DAILY_SQL = with_app_lines("""
+SELECT log_date, vs, count(*) AS devices, count(*) / sum(count(*)) OVER (PARTITION BY log_date) AS share
+FROM detail GROUP BY log_date, vs""")
+
+AREA_SPELLING_VARIANTS_SQL = with_app_lines("""
+SELECT canonical, area, lines, devices FROM (
+  SELECT lower(trim(area)) AS canonical, area, count(*) AS lines, count(DISTINCT mid) AS devices,
+         count(*) OVER (PARTITION BY lower(trim(area))) AS k
+  FROM startups WHERE area IS NOT NULL GROUP BY 1, 2)
+WHERE k > 1""")
+
 AREA_VALID_STARTUPS_SQL = with_app_lines("""
 SELECT line_id, mid, uid, os, area, ts FROM startups WHERE area = 'beijing'""")
 

@@ -218,6 +218,29 @@ def read_online_counts(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("window_start", "window_end", "online")
 
 
+def start_online_sessions(lines: DataFrame, root: str, gap: str = "5 minutes", trigger: str = "10 seconds",
+                          lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
+    """Device sessions, each emitted once it has closed.
+
+    A session closes when the watermark passes its end (last event + gap); rows
+    behind the watermark are dropped, so the lateness must cover the topic's
+    delays.  Closed sessions are appended by the exactly-once file sink.
+    """
+    ev = valid_of_type(parse_app_lines(lines), "event").select("mid", "ts")
+    sess = (ev.withWatermark("ts", lateness)
+            .groupBy("mid", F.session_window("ts", gap).alias("s"))
+            .agg(F.count(F.lit(1)).alias("events"))
+            .select("mid", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                    "events"))
+    writer = sess.writeStream.format("parquet").option("path", f"{root}/sessions").outputMode("append")
+    return [start(writer, _chk(root, "sessions"), trigger)]
+
+
+def read_online_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("mid string, session_start timestamp, session_end timestamp, events bigint") \
+        .parquet(f"{root}/sessions")
+
+
 # ------------------------------------------------------------------ windows
 
 

@@ -27,6 +27,8 @@ BATCH = [
     (breakdowns.unseen_device_startups, breakdowns.UNSEEN_DEVICE_STARTUPS_SQL),
     (breakdowns.dedup_audit, breakdowns.DEDUP_AUDIT_SQL),
     (breakdowns.device_profile_latest, breakdowns.DEVICE_PROFILE_LATEST_SQL),
+    (breakdowns.version_adoption_daily, breakdowns.VERSION_ADOPTION_DAILY_SQL),
+    (breakdowns.area_spelling_variants, breakdowns.AREA_SPELLING_VARIANTS_SQL),
     (events.event_type_daily_counts, events.EVENT_TYPE_DAILY_COUNTS_SQL),
     (events.page_transition_counts, events.PAGE_TRANSITION_COUNTS_SQL),
     (events.item_top_k_daily, events.ITEM_TOP_K_DAILY_SQL),

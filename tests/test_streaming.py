@@ -124,3 +124,17 @@ def test_collector_stamps_archives_and_routes(spark, tmp_path):
     assert [r.topic for r in ledger] == ["startup", None, None]
     assert '"ts":1710496801000' in ledger[0].stamped and ledger[2].stamped == "{bad"
     assert spark.read.text(f"{root}/archive").count() == 3
+
+
+def test_sessions_are_emitted_once_closed(spark, tmp_path):
+    base, root = str(tmp_path / "in"), str(tmp_path / "sessions")
+    add_file(spark, base, log_rows([event("s", "2024-03-15 12:00:00"), event("s", "2024-03-15 12:05:00"),
+                                    event("s", "2024-03-15 12:10:01")]))
+    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute")
+    # a later event moves the watermark past the first session's end only
+    add_file(spark, base, renumber(log_rows([event("t", "2024-03-15 12:14:00")]), 10))
+    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute")
+    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute")
+    got = [(r.mid, r.session_start.replace(tzinfo=None), r.events)
+           for r in jobs.read_online_sessions(spark, root).collect()]
+    assert got == [("s", dt.datetime(2024, 3, 15, 12, 0), 2)]
