@@ -8,7 +8,6 @@ share of all lines costs one row per input partition in the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from logbeam.functions.timecols import date_of, day_start
 from logbeam.operators.dedup import first_per_key
 from logbeam.operators.spine import date_spine, fill_gaps, hour_spine
-from logbeam.plans.detail import add_seen, merge_detail, read_detail
+from logbeam.plans.detail import add_seen, merge_detail
 from logbeam.plans.ingest import startups
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.schemas import DETAIL_COLUMNS

@@ -7,14 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logbeam.functions.applog import non_empty
+from logbeam.functions.applog import non_empty, parse_app_lines
 from logbeam.operators.graph import connected_components
-from logbeam.plans.ingest import app_log, events, startups
-from logbeam.plans.activity import device_profile
+from logbeam.plans.activity import dau_detail, device_profile
+from logbeam.plans.ingest import app_log, startups
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.session import new_work_dir
 from logbeam.sources.tables import read_table
-from logbeam.functions.applog import parse_app_lines, valid_of_type
 
 
 def area_valid_startups(spark: SparkSession, base: str, area: str = "beijing",
@@ -165,7 +164,6 @@ def device_profile_latest(spark: SparkSession, base: str, starts: DataFrame | No
 def version_adoption_daily(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Per day and app version: devices whose first startup that day ran the
     version, and their share of the day's active devices, to follow upgrades."""
-    from logbeam.plans.activity import dau_detail
     d = dau_detail(startups(spark, base, starts))
     per = d.groupBy("log_date", "vs").agg(F.count(F.lit(1)).alias("devices"))
     day_total = F.sum("devices").over(Window.partitionBy("log_date"))

@@ -1,15 +1,20 @@
-"""Keyed stores on files: merge by key, add-only sets, last-write-wins metrics.
+"""Keyed stores on files: versioned batches, merges by key, add-only sets.
 
 These are the sinks of the streaming jobs and of the batch upserts.  Each
 write is idempotent, so a micro-batch replayed after a failure leaves the store
 as it was:
 
-* `merge_best` keeps, per key, the row with the smallest (or largest) order
-  tuple.  It rewrites only the partitions the incoming rows touch; the merged
-  rows are checkpointed first, so the overwrite never reads files it deletes.
+* `write_batch` appends a micro-batch's rows under its batch id (a replay
+  overwrites its own files).  The work per micro-batch is proportional to
+  the batch, not to the store.  `read_best` takes, per key, the row with the
+  smallest (or largest) order tuple over all stored versions, which is the
+  current value of a monotone aggregate (earliest startup, running count);
+  `read_latest` takes, per unit (a window), the rows of the latest batch that
+  wrote it.
+* `merge_best` rewrites the partitions an incoming batch load touches so that
+  they hold one best row per key (for batch upserts); the merged rows are
+  checkpointed first, so the overwrite never reads files it deletes.
 * `add_members` appends only members not yet present (null-safe keys).
-* `write_metric` / `latest_metric` store each batch's values under its batch
-  id; readers take the value of the latest batch per key.
 """
 
 from __future__ import annotations
@@ -76,6 +81,39 @@ def add_members(spark: SparkSession, path: str, incoming: DataFrame, keys: Seque
     w.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, or an empty one with `schema` when nothing was written yet."""
+    found = _exists(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store a micro-batch's rows under (partitions, batch_id); a replay of the
+    same batch overwrites exactly its own partitions."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by, "batch_id").parquet(path))
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+
+
+def read_best(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+              order: Sequence[str], largest: bool = False) -> DataFrame:
+    """Per key, the stored version with the smallest (or largest) `order` tuple."""
+    stored = read_stored(spark, path, _with_batch(schema)).drop("batch_id")
+    carry = [c for c in schema.names if c not in keys]
+    return best_per_key(stored, keys, order, carry, largest=largest).select(*schema.names)
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, unit: Sequence[str]) -> DataFrame:
+    """Rows of the latest batch that wrote each unit (for example a window)."""
+    stored = read_stored(spark, path, _with_batch(schema))
+    latest = stored.groupBy(*unit).agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(latest, [*unit, "batch_id"], "left_semi").select(*schema.names)
+
+
 def write_metric(df: DataFrame, path: str, batch_id: int) -> None:
     """Store a batch's metric rows under its batch id; a replay overwrites the same batch."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -2,28 +2,36 @@
 
 Each `start_*` function takes a streaming DataFrame, an output folder and a
 trigger, starts its queries and returns them; each `read_*` function reads the
-job's result from the output folder.  Stateful aggregates run in update mode
-and are drained by foreachBatch into keyed stores (see `logbeam.sinks.keyed`),
-so a replayed micro-batch changes nothing and the stores hold final values
-even for windows that are still open when a bounded replay ends.  Watermarks
-bound the state and drop rows later than the allowed lateness.
+job's result from the output folder.
+
+Stateful aggregates run in update mode: every micro-batch emits the current
+value of each key it touched, and foreachBatch stores those rows under the
+batch id (`sinks.keyed.write_batch`), so the work per micro-batch grows with
+the batch, not with the stored history, and a replayed batch overwrites its
+own files.  Readers take the best version per key; because the aggregates are
+monotone (earliest startup, running counts) that is the current value, also
+for windows still open when a bounded replay ends.  Sets that must hold each
+member once are fed by watermarked deduplication, which emits a member only
+the first time it is seen.  Watermarks bound the state and drop rows later
+than the allowed lateness.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from logbeam.functions.applog import (EVENT_FIELDS, STARTUP_FIELDS, is_parsed, non_empty,
                                       parse_app_lines, parse_object, valid_of_type)
 from logbeam.functions.text import words
-from logbeam.functions.timecols import date_of, hour_of
+from logbeam.functions.timecols import MS_PER_DAY, date_of, hour_of
+from logbeam.operators.dedup import best_per_key
+from logbeam.plans.detail import DETAIL_SCHEMA
 from logbeam.plans.windows import rank_words
-from logbeam.plans.detail import add_seen, merge_detail, read_detail
-from logbeam.session import cut_lineage
-from logbeam.sinks.keyed import add_members, latest_metric, merge_best, write_metric
+from logbeam.schemas import DETAIL_COLUMNS, struct
+from logbeam.sinks.keyed import read_best, read_latest, read_stored, write_batch
 from logbeam.streaming.runner import start
 
 # Lines reach the topic at most two days after their event time; the default
@@ -32,6 +40,8 @@ LINE_LATENESS = "3 days"
 # Rows of the text stream are at most two minutes out of order.
 TEXT_LATENESS = "3 minutes"
 
+S, L, TS, D = T.StringType(), T.LongType(), T.TimestampType(), T.DateType()
+
 
 def _chk(root: str, name: str) -> str:
     return f"{root}/_checkpoints/{name}"
@@ -44,7 +54,7 @@ def _foreach(df: DataFrame, fn, root: str, name: str, trigger: str, mode: str =
             fn(batch, batch_id)
         finally:
             batch.unpersist()
-    return start(df.writeStream.outputMode(mode).foreachBatch(run), _chk(root, name), trigger, None)
+    return start(df.writeStream.outputMode(mode).foreachBatch(run), _chk(root, name), trigger)
 
 
 def _quarantine(parsed: DataFrame, root: str, trigger: str) -> StreamingQuery:
@@ -58,36 +68,64 @@ def _window_cols(w: str = "w") -> list:
             date_of(F.col(f"{w}.start")).alias("window_date")]
 
 
+def _touched(spark: SparkSession, path: str, schema, batch: DataFrame, keys: list[str],
+             order: list[str], largest: bool) -> DataFrame:
+    """Current best rows of the windows a batch touched (date partitions pruned)."""
+    touched = batch.select("window_date", "window_start").distinct()
+    stored = read_stored(spark, path, T.StructType(list(schema.fields) + [T.StructField("batch_id", L)]))
+    versions = stored.join(touched, ["window_date", "window_start"], "left_semi").drop("batch_id")
+    carry = [c for c in schema.names if c not in keys]
+    return best_per_key(versions, keys, order, carry, largest=largest).select(*schema.names)
+
+
 # ------------------------------------------------------------------ DAU
 
+SEEN_SCHEMA = struct(("member", S), ("set_key", S))
+
 
 def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
                      lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
     """Daily active devices from the collector topic.
 
-    Rejected lines are quarantined.  Valid startups are reduced per UTC day and
-    device to the startup with the smallest (ts, line_id); each micro-batch
-    merges the changed device-days into the detail table (partitioned by
-    log_date) and adds the devices to that day's seen set.
+    Three queries share the source: rejected lines are quarantined; valid
+    startups are reduced per UTC day and device to the startup with the
+    smallest (ts, line_id), whose changes each micro-batch stores under
+    log_date; and a watermarked deduplication adds each device to its day's
+    seen set exactly once.
     """
-    spark = lines.sparkSession
     parsed = parse_app_lines(lines)
     starts = valid_of_type(parsed, "startup").select("line_id", "ts", *STARTUP_FIELDS)
     firsts = (starts.withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 day").alias("day"), "mid")
               .agg(F.min(F.struct("ts", "line_id", "uid", "os", "area", "ch", "vs")).alias("f")))
 
-    def sink(batch: DataFrame, _: int) -> None:
+    def detail_sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(date_of(F.col("day.start")).alias("log_date"), "mid", "f.*")
-        rows = rows.withColumn("log_hour", hour_of("ts"))
-        merge_detail(spark, f"{root}/detail", rows)
-        add_seen(spark, f"{root}/seen", rows)
+        rows = rows.withColumn("log_hour", hour_of("ts")).select(*DETAIL_SCHEMA.names)
+        write_batch(rows, f"{root}/detail", batch_id, ["log_date"])
 
-    return [_quarantine(parsed, root, trigger), _foreach(firsts, sink, root, "dau", trigger)]
+    day = F.timestamp_millis(F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(MS_PER_DAY)))
+    new_members = (starts.select(day.alias("day"), "mid").withWatermark("day", lateness)
+                   .dropDuplicates(["day", "mid"]))
+
+    def seen_sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col("mid").alias("member"),
+                            F.concat(F.lit("dau:"), date_of("day").cast("string")).alias("set_key"))
+        write_batch(rows, f"{root}/seen", batch_id, ["set_key"])
+
+    return [_quarantine(parsed, root, trigger),
+            _foreach(firsts, detail_sink, root, "dau", trigger),
+            _foreach(new_members, seen_sink, root, "seen", trigger, mode="append")]
 
 
 def read_dau_detail(spark: SparkSession, root: str) -> DataFrame:
-    return read_detail(spark, f"{root}/detail")
+    """One row per (log_date, mid): the earliest stored version."""
+    best = read_best(spark, f"{root}/detail", DETAIL_SCHEMA, ["log_date", "mid"], ["ts", "line_id"])
+    return best.select(*DETAIL_COLUMNS)
+
+
+def read_seen_sets(spark: SparkSession, root: str) -> DataFrame:
+    return read_stored(spark, f"{root}/seen", SEEN_SCHEMA).select("set_key", "member").distinct()
 
 
 # ------------------------------------------------------------------ area jobs
@@ -97,22 +135,26 @@ def start_region_device_os(lines: DataFrame, root: str, area: str = "beijing",
                            trigger: str = "5 seconds") -> list[StreamingQuery]:
     """All-time distinct devices per OS in one area, kept as (os, mid) member sets.
 
-    The state store drops pairs already seen, so each batch forwards only new
-    pairs; the sink adds them null-safely, so a replay adds nothing twice.
+    The state store drops pairs already seen, so each pair is emitted once, in
+    the micro-batch that first sees it, and stored under that batch.
     """
-    spark = lines.sparkSession
     starts = valid_of_type(parse_app_lines(lines), "startup").where(F.col("area") == area)
     pairs = starts.select("os", "mid").dropDuplicates(["os", "mid"])
 
-    def sink(batch: DataFrame, _: int) -> None:
-        add_members(spark, f"{root}/members", batch, ["os", "mid"])
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{root}/members", batch_id)
 
     return [_foreach(pairs, sink, root, "members", trigger, mode="append")]
 
 
 def read_region_device_os(spark: SparkSession, root: str) -> DataFrame:
-    members = spark.read.schema("os string, mid string").parquet(f"{root}/members")
-    return members.groupBy("os").agg(F.count(F.lit(1)).alias("devices"))
+    members = read_stored(spark, f"{root}/members", struct(("os", S), ("mid", S)))
+    return members.groupBy("os").agg(F.count_distinct("mid").alias("devices"))
+
+
+KEPT_SCHEMA = struct(("window_start", TS), ("window_end", TS), ("uid", S), ("ts", TS), ("line_id", L),
+                     ("os", S), ("window_date", D))
+PERIOD_COUNTS = struct(("window_start", TS), ("window_end", TS), ("os", S), ("users", L))
 
 
 def start_region_user_period(lines: DataFrame, root: str, area: str = "beijing",
@@ -120,9 +162,10 @@ def start_region_user_period(lines: DataFrame, root: str, area: str = "beijing",
                              lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
     """Distinct users of one area per period, split by the OS of each user's kept row.
 
-    Per (period, uid) the startup with the smallest (ts, line_id) is kept; the
-    kept rows are merged by key and the per-period counts of the touched days
-    are rewritten, so every period keeps its own counts.
+    Per (period, uid) the startup with the smallest (ts, line_id) is kept.
+    Each micro-batch stores its changed kept rows, then recounts the periods
+    it touched and stores those counts keyed by period; the latest count of a
+    period replaces earlier ones.
     """
     spark = lines.sparkSession
     starts = (valid_of_type(parse_app_lines(lines), "startup")
@@ -131,23 +174,19 @@ def start_region_user_period(lines: DataFrame, root: str, area: str = "beijing",
             .groupBy(F.window("ts", period).alias("w"), "uid")
             .agg(F.min(F.struct("ts", "line_id", "os")).alias("k")))
 
-    def sink(batch: DataFrame, _: int) -> None:
-        rows = batch.select(*_window_cols(), "uid", "k.*")
-        merge_best(spark, f"{root}/kept", rows, ["window_start", "uid"], ["ts", "line_id"],
-                   partition_by=["window_date"])
-        touched = rows.select("window_date").distinct()
-        stored = spark.read.schema(rows.schema).parquet(f"{root}/kept").join(touched, "window_date", "left_semi")
-        counts = cut_lineage(stored.groupBy("window_date", "window_start", "window_end", "os")
-                             .agg(F.count(F.lit(1)).alias("users")))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_date").parquet(f"{root}/counts"))
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*_window_cols(), "uid", "k.*").select(*KEPT_SCHEMA.names)
+        write_batch(rows, f"{root}/kept", batch_id, ["window_date"])
+        current = _touched(spark, f"{root}/kept", KEPT_SCHEMA, rows, ["window_start", "uid"],
+                           ["ts", "line_id"], largest=False)
+        counts = current.groupBy("window_start", "window_end", "os").agg(F.count(F.lit(1)).alias("users"))
+        write_batch(counts, f"{root}/counts", batch_id)
 
     return [_foreach(kept, sink, root, "periods", trigger)]
 
 
 def read_region_user_period(spark: SparkSession, root: str) -> DataFrame:
-    counts = spark.read.schema("window_start timestamp, window_end timestamp, os string, users bigint, "
-                               "window_date date").parquet(f"{root}/counts")
+    counts = read_latest(spark, f"{root}/counts", PERIOD_COUNTS, ["window_start"])
     total = F.sum("users").over(Window.partitionBy("window_start"))
     return counts.select("window_start", "window_end", "os", "users", total.alias("users_total"))
 
@@ -156,8 +195,9 @@ def start_region_os_share(lines: DataFrame, root: str, area: str = "beijing", os
                           trigger: str = "5 seconds") -> list[StreamingQuery]:
     """Running count of an area's startup records and the share from one OS.
 
-    A global aggregate in complete mode; every micro-batch writes its running
-    figures as a JSON text file under its batch id.
+    A global aggregate in complete mode (its state is one row); every
+    micro-batch writes its running figures as a JSON text file under its
+    batch id.
     """
     starts = valid_of_type(parse_app_lines(lines), "startup").where(F.col("area").contains(area))
     figures = starts.agg(F.count(F.lit(1)).alias("records"),
@@ -181,15 +221,18 @@ def read_region_os_share(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ events
 
+DEVICE_WINDOWS = struct(("window_start", TS), ("window_end", TS), ("mid", S), ("n", L), ("window_date", D))
+ONLINE_COUNTS = struct(("window_start", TS), ("window_end", TS), ("online", L))
+
 
 def start_online_devices(lines: DataFrame, root: str, size: str = "50 seconds",
                          slide: str = "20 seconds", min_events: int = 2, trigger: str = "10 seconds",
                          lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
     """Online devices per sliding window: devices with `min_events` event lines there.
 
-    Running counts per (window, device) are merged into a store; the online
-    count of every touched window is then written under the batch id, keyed by
-    window end, and the latest write per window wins.
+    Running counts per (window, device) are stored per micro-batch; the online
+    count of every window the batch touched is then recomputed and stored
+    keyed by window, and the latest write for a window wins.
     """
     spark = lines.sparkSession
     ev = valid_of_type(parse_app_lines(lines), "event").select("line_id", "ts", *EVENT_FIELDS)
@@ -198,24 +241,19 @@ def start_online_devices(lines: DataFrame, root: str, size: str = "50 seconds",
               .agg(F.count(F.lit(1)).alias("n")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*_window_cols(), "mid", "n")
-        merge_best(spark, f"{root}/device_windows", rows, ["window_start", "mid"], ["n"],
-                   partition_by=["window_date"], largest=True)
-        touched = rows.select("window_date", "window_start").distinct()
-        stored = (spark.read.schema(rows.schema).parquet(f"{root}/device_windows")
-                  .join(touched, ["window_date", "window_start"], "left_semi"))
-        online = (stored.where(F.col("n") >= min_events)
-                  .groupBy("window_end", "window_start").agg(F.count(F.lit(1)).alias("online")))
-        write_metric(online, f"{root}/online", batch_id)
+        rows = batch.select(*_window_cols(), "mid", "n").select(*DEVICE_WINDOWS.names)
+        write_batch(rows, f"{root}/device_windows", batch_id, ["window_date"])
+        current = _touched(spark, f"{root}/device_windows", DEVICE_WINDOWS, rows, ["window_start", "mid"],
+                           ["n"], largest=True)
+        online = (current.where(F.col("n") >= min_events)
+                  .groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("online")))
+        write_batch(online, f"{root}/online", batch_id)
 
     return [_foreach(counts, sink, root, "online", trigger)]
 
 
 def read_online_counts(spark: SparkSession, root: str) -> DataFrame:
-    schema = StructType([StructField("window_end", TimestampType()), StructField("window_start", TimestampType()),
-                         StructField("online", LongType())])
-    latest = latest_metric(spark, f"{root}/online", schema, ["window_end"], ["window_start", "online"])
-    return latest.select("window_start", "window_end", "online")
+    return read_latest(spark, f"{root}/online", ONLINE_COUNTS, ["window_end"])
 
 
 def start_online_sessions(lines: DataFrame, root: str, gap: str = "5 minutes", trigger: str = "10 seconds",
@@ -237,24 +275,30 @@ def start_online_sessions(lines: DataFrame, root: str, gap: str = "5 minutes", t
 
 
 def read_online_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("mid string, session_start timestamp, session_end timestamp, events bigint") \
-        .parquet(f"{root}/sessions")
+    return read_stored(spark, f"{root}/sessions",
+                       struct(("mid", S), ("session_start", TS), ("session_end", TS), ("events", L)))
 
 
 # ------------------------------------------------------------------ windows
 
+WORD_COUNTS = struct(("window_start", TS), ("window_end", TS), ("word", S), ("n", L), ("window_date", D))
+MESSAGE_COUNTS = struct(("window_start", TS), ("window_end", TS), ("value", S), ("n", L), ("window_date", D))
+RECORD_COUNTS = struct(("window_start", TS), ("window_end", TS), ("records", L), ("window_date", D))
 
-def _counts_job(counts: DataFrame, root: str, keys: list[str], value: str, trigger: str,
-                name: str) -> list[StreamingQuery]:
-    spark = counts.sparkSession
 
-    def sink(batch: DataFrame, _: int) -> None:
-        rows = batch.select(*_window_cols(), *[k for k in keys if k != "window_start"], value)
-        merge_best(spark, f"{root}/{name}", rows, keys, [value], partition_by=["window_date"], largest=True)
+def _counts_job(counts: DataFrame, root: str, schema, trigger: str, name: str) -> list[StreamingQuery]:
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*_window_cols(), *[c for c in batch.columns if c != "w"]).select(*schema.names)
+        write_batch(rows, f"{root}/{name}", batch_id, ["window_date"])
 
     return [_foreach(counts, sink, root, name, trigger)]
 
 
+def _read_counts(spark: SparkSession, root: str, name: str, schema, keys: list[str], value: str) -> DataFrame:
+    best = read_best(spark, f"{root}/{name}", schema, keys, [value], largest=True)
+    return best.drop("window_date")
+
+
 def start_word_counts(word_lines: DataFrame, root: str, size: str = "20 seconds",
                       slide: str = "10 seconds", trigger: str = "5 seconds",
                       lateness: str = TEXT_LATENESS) -> list[StreamingQuery]:
@@ -262,13 +306,11 @@ def start_word_counts(word_lines: DataFrame, root: str, size: str = "20 seconds"
     w = word_lines.select("ts", F.explode(words("value")).alias("word"))
     counts = (w.withWatermark("ts", lateness).groupBy(F.window("ts", size, slide).alias("w"), "word")
               .agg(F.count(F.lit(1)).alias("n")))
-    return _counts_job(counts, root, ["window_start", "word"], "n", trigger, "word_counts")
+    return _counts_job(counts, root, WORD_COUNTS, trigger, "word_counts")
 
 
 def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.schema("window_start timestamp, window_end timestamp, word string, n bigint, "
-                              "window_date date").parquet(f"{root}/word_counts")
-            .select("window_start", "window_end", "word", "n"))
+    return _read_counts(spark, root, "word_counts", WORD_COUNTS, ["window_start", "word"], "n")
 
 
 def read_top_words(spark: SparkSession, root: str, k: int = 3, closed_before=None) -> DataFrame:
@@ -290,13 +332,11 @@ def start_message_counts(word_lines: DataFrame, root: str, size: str = "9 second
     m = word_lines.where(F.col("value").isNotNull())
     counts = (m.withWatermark("ts", lateness).groupBy(F.window("ts", size, slide).alias("w"), "value")
               .agg(F.count(F.lit(1)).alias("n")))
-    return _counts_job(counts, root, ["window_start", "value"], "n", trigger, "message_counts")
+    return _counts_job(counts, root, MESSAGE_COUNTS, trigger, "message_counts")
 
 
 def read_message_counts(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.schema("window_start timestamp, window_end timestamp, value string, n bigint, "
-                              "window_date date").parquet(f"{root}/message_counts")
-            .select("window_start", "window_end", "value", "n"))
+    return _read_counts(spark, root, "message_counts", MESSAGE_COUNTS, ["window_start", "value"], "n")
 
 
 def start_record_counts(lines: DataFrame, root: str, size: str = "30 seconds", slide: str = "10 seconds",
@@ -305,12 +345,11 @@ def start_record_counts(lines: DataFrame, root: str, size: str = "30 seconds", s
     counts = (lines.withWatermark("received_at", lateness)
               .groupBy(F.window("received_at", size, slide).alias("w"))
               .agg(F.count(F.lit(1)).alias("records")))
-    return _counts_job(counts, root, ["window_start"], "records", trigger, "record_counts")
+    return _counts_job(counts, root, RECORD_COUNTS, trigger, "record_counts")
 
 
 def read_record_counts(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.schema("window_start timestamp, window_end timestamp, records bigint, window_date date")
-            .parquet(f"{root}/record_counts").select("window_start", "window_end", "records"))
+    return _read_counts(spark, root, "record_counts", RECORD_COUNTS, ["window_start"], "records")
 
 
 # ------------------------------------------------------------------ collector and feed

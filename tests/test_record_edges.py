@@ -1,6 +1,5 @@
 """Edge cases of the record, sales and window jobs, on tables the tests build."""
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
