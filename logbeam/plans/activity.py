@@ -46,7 +46,7 @@ def device_days(starts: DataFrame) -> DataFrame:
 
 
 def first_dates(starts: DataFrame) -> DataFrame:
-    """Each device's first date over the whole log."""
+    """Each device's first date over the whole log (from startups or device-days)."""
     return starts.groupBy("mid").agg(F.min("log_date").alias("first_date"))
 
 
@@ -54,7 +54,10 @@ def dau_total_by_date(spark: SparkSession, base: str, starts: DataFrame | None =
     """Distinct devices with a valid startup per UTC date; 0 for empty dates in range."""
     s = startups(spark, base, starts)
     daily = s.groupBy("log_date").agg(F.count_distinct("mid").alias("dau"))
-    return fill_gaps(date_spine(daily, "log_date"), daily, ["log_date"], ["dau"])
+    # the filter on the count keeps the spine on the daily aggregate (whose
+    # shuffle is shared) instead of letting the optimizer rescan the input
+    spine = date_spine(daily.where(F.col("dau") > 0), "log_date")
+    return fill_gaps(spine, daily, ["log_date"], ["dau"])
 
 
 def dau_hourly_first_seen(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
@@ -104,10 +107,10 @@ def new_devices_daily(spark: SparkSession, base: str, starts: DataFrame | None =
 def dashboard_totals(spark: SparkSession, base: str, date: str = DEFAULT_DATE,
                      starts: DataFrame | None = None) -> DataFrame:
     """Headline rows: ('dau', active devices) and ('newMid', new devices) for a date."""
-    s = startups(spark, base, starts)
+    days = device_days(startups(spark, base, starts))
     day = F.to_date(F.lit(date))
-    dau = s.where(F.col("log_date") == day).agg(F.count_distinct("mid").alias("value"))
-    new = first_dates(s).where(F.col("first_date") == day).agg(F.count(F.lit(1)).alias("value"))
+    dau = days.where(F.col("log_date") == day).agg(F.count(F.lit(1)).alias("value"))
+    new = first_dates(days).where(F.col("first_date") == day).agg(F.count(F.lit(1)).alias("value"))
     # Display labels of the two headline figures, as the dashboard shows them.
     return (dau.select(F.lit("dau").alias("id"), F.lit("新增日活").alias("name"), "value")
             .unionByName(new.select(F.lit("newMid").alias("id"), F.lit("新增设备").alias("name"),
@@ -126,10 +129,9 @@ def new_device_retention(spark: SparkSession, base: str, starts: DataFrame | Non
     One join of device-days to first dates, on mid; device-days hold at most
     one row per device and day, so a busy device does not skew it.
     """
-    s = startups(spark, base, starts)
-    days = device_days(s)
-    firsts = first_dates(s)
-    last_date = s.agg(F.max("log_date")).scalar()
+    days = device_days(startups(spark, base, starts))
+    firsts = first_dates(days)
+    last_date = days.agg(F.max("log_date")).scalar()
     lag = F.datediff("log_date", "first_date")
     out = (days.join(firsts, "mid")
            .groupBy(F.col("first_date").alias("cohort_date"))

@@ -12,7 +12,7 @@ from logbeam.operators.graph import connected_components
 from logbeam.plans.activity import dau_detail, device_profile
 from logbeam.plans.ingest import app_log, startups
 from logbeam.plans.sqlparts import with_app_lines
-from logbeam.session import new_work_dir
+from logbeam.session import cut_lineage, new_work_dir
 from logbeam.sources.tables import read_table
 
 
@@ -141,10 +141,11 @@ def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     p = parse_app_lines(app_log(spark, base))
     valid = p.where(F.col("parsed") & F.col("log_type").isin("startup", "event")
                     & non_empty(F.col("mid")))
-    mids = valid.select(F.concat(F.lit("m:"), "mid").alias("node")).distinct()
-    links = (valid.where(non_empty(F.col("uid")))
-             .select(F.concat(F.lit("m:"), "mid").alias("src"), F.concat(F.lit("u:"), "uid").alias("dst"))
-             .distinct())
+    # one parse of the log: distinct (mid, uid) pairs give both nodes and edges
+    pairs = cut_lineage(valid.select("mid", "uid").distinct())
+    mids = pairs.select(F.concat(F.lit("m:"), "mid").alias("node")).distinct()
+    links = (pairs.where(non_empty(F.col("uid")))
+             .select(F.concat(F.lit("m:"), "mid").alias("src"), F.concat(F.lit("u:"), "uid").alias("dst")))
     comp = connected_components(links, mids)
     is_mid = F.col("node").startswith("m:")
     name = F.substring("node", 3, 1 << 30)

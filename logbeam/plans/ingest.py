@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from logbeam.functions.applog import (event_rows, is_parsed, non_empty, parse_app_lines,
                                       parse_object, startup_rows)
@@ -92,25 +91,33 @@ def hourly_line_volume(spark: SparkSession, base: str) -> DataFrame:
 def log_quality_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily quality of the topic: rejects, missing ids and times, resends, late lines.
 
-    A resend is found by the 128-bit digest of the line text: lines are
-    partitioned by digest rather than by the text itself, so the shuffle moves
-    a fixed 16 bytes per line instead of the whole line.
+    A resend is a line whose exact text occurred at a smaller line_id.  Texts
+    are compared by their 128-bit digest, so the shuffle moves 16 bytes per
+    line, not the line.  The log is parsed once and aggregated per (day,
+    text), combining map-side, so a text sent a million times costs one row
+    per input partition; a text's first copy is then found among its days,
+    and a day's resends are its texts minus those first seen that day.
     """
     p = parse_app_lines(app_log(spark, base))
-    digest = F.unhex(F.md5(F.col("line")))
-    first_id = F.min("line_id").over(Window.partitionBy("_digest"))
-    rows = (p.withColumn("_digest", digest)
-            .withColumn("_repeat", F.col("line").isNotNull() & (F.col("line_id") > first_id)))
     parsed = F.col("parsed")
     late = parsed & F.col("ts_ms").isNotNull() & \
         (F.col("ts_ms") < F.unix_millis("received_at") - 3_600_000)
-    return (rows.groupBy(date_of("received_at").alias("log_date"))
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(~parsed).alias("unparseable"),
-                 F.count_if(parsed & ~non_empty(F.col("mid"))).alias("no_mid"),
-                 F.count_if(parsed & F.col("ts_ms").isNull()).alias("no_ts"),
-                 F.count_if(F.col("_repeat")).alias("repeats"),
-                 F.count_if(late).alias("late")))
+    per_text = (p.groupBy(date_of("received_at").alias("log_date"),
+                          F.unhex(F.md5(F.col("line"))).alias("_digest"))
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.count_if(~parsed).alias("unparseable"),
+                     F.count_if(parsed & ~non_empty(F.col("mid"))).alias("no_mid"),
+                     F.count_if(parsed & F.col("ts_ms").isNull()).alias("no_ts"),
+                     F.count_if(late).alias("late"),
+                     F.count("line").alias("_texts"),
+                     F.min("line_id").alias("_first_id")))
+    first_anywhere = F.min("_first_id").over(Window.partitionBy("_digest"))
+    is_first = F.col("_digest").isNotNull() & (F.col("_first_id") == first_anywhere)
+    return (per_text.withColumn("_is_first", is_first)
+            .groupBy("log_date")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("lines", "unparseable", "no_mid", "no_ts")],
+                 (F.sum("_texts") - F.count_if("_is_first")).cast("bigint").alias("repeats"),
+                 F.sum("late").cast("bigint").alias("late")))
 
 
 STARTUP_LOG_PARSE_SQL = with_app_lines("""

@@ -195,7 +195,7 @@ def phone_prefix_groups(spark: SparkSession, base: str, n: int = 3, out_dir: str
     p = people(spark, base).where(F.col("phone").isNotNull())
     keyed = p.select(F.substring("phone", 1, n).alias("prefix"), "address", "sex", "name")
     out_dir = out_dir or new_work_dir(spark, "phone_prefix_groups")
-    (keyed.repartition("prefix").sortWithinPartitions("prefix", "address", "sex", "name")
+    (keyed.hint("rebalance", "prefix").sortWithinPartitions("prefix", "address", "sex", "name")
      .write.mode("errorifexists").partitionBy("prefix").parquet(out_dir))
     stored = spark.read.schema(keyed.schema).parquet(out_dir)
     return stored.groupBy("prefix").agg(
