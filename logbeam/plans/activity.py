@@ -9,12 +9,12 @@ share of all lines costs one row per input partition in the shuffle.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbeam.functions.timecols import date_of, day_start
 from logbeam.operators.dedup import first_per_key
-from logbeam.operators.spine import date_spine, fill_gaps, hour_spine
+from logbeam.operators.spine import fill_date_gaps, fill_gaps, hour_spine
 from logbeam.plans.detail import add_seen, merge_detail
 from logbeam.plans.ingest import startups
 from logbeam.plans.sqlparts import with_app_lines
@@ -54,10 +54,7 @@ def dau_total_by_date(spark: SparkSession, base: str, starts: DataFrame | None =
     """Distinct devices with a valid startup per UTC date; 0 for empty dates in range."""
     s = startups(spark, base, starts)
     daily = s.groupBy("log_date").agg(F.count_distinct("mid").alias("dau"))
-    # the filter on the count keeps the spine on the daily aggregate (whose
-    # shuffle is shared) instead of letting the optimizer rescan the input
-    spine = date_spine(daily.where(F.col("dau") > 0), "log_date")
-    return fill_gaps(spine, daily, ["log_date"], ["dau"])
+    return fill_date_gaps(daily, "log_date", ["dau"])
 
 
 def dau_hourly_first_seen(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
@@ -98,23 +95,27 @@ def new_devices_daily(spark: SparkSession, base: str, starts: DataFrame | None =
     """Devices first ever seen on each date; 0 for dates in range without any."""
     per_mid = (startups(spark, base, starts).groupBy("mid")
                .agg(F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date")))
-    daily = (per_mid.groupBy(F.col("first_date").alias("log_date"))
-             .agg(F.count(F.lit(1)).alias("new_devices")))
-    spine = date_spine(per_mid, "first_date", "log_date", last_col="last_date")
-    return fill_gaps(spine, daily, ["log_date"], ["new_devices"])
+    # each device marks its first date (1 new device) and its last date (0), so
+    # the per-date frame spans the whole log and one pass feeds the gap fill
+    marks = per_mid.select(F.explode(F.array(
+        F.struct(F.col("first_date").alias("log_date"), F.lit(1).alias("new")),
+        F.struct(F.col("last_date").alias("log_date"), F.lit(0).alias("new")))).alias("m"))
+    daily = marks.groupBy("m.log_date").agg(F.sum("m.new").alias("new_devices"))
+    return fill_date_gaps(daily, "log_date", ["new_devices"])
 
 
 def dashboard_totals(spark: SparkSession, base: str, date: str = DEFAULT_DATE,
                      starts: DataFrame | None = None) -> DataFrame:
     """Headline rows: ('dau', active devices) and ('newMid', new devices) for a date."""
-    days = device_days(startups(spark, base, starts))
     day = F.to_date(F.lit(date))
-    dau = days.where(F.col("log_date") == day).agg(F.count(F.lit(1)).alias("value"))
-    new = first_dates(days).where(F.col("first_date") == day).agg(F.count(F.lit(1)).alias("value"))
+    per_mid = (startups(spark, base, starts).groupBy("mid")
+               .agg(F.min("log_date").alias("first_date"),
+                    F.max(F.col("log_date") == day).alias("active")))
+    totals = per_mid.agg(F.count_if("active").alias("dau"), F.count_if(F.col("first_date") == day).alias("new"))
     # Display labels of the two headline figures, as the dashboard shows them.
-    return (dau.select(F.lit("dau").alias("id"), F.lit("新增日活").alias("name"), "value")
-            .unionByName(new.select(F.lit("newMid").alias("id"), F.lit("新增设备").alias("name"),
-                                    "value")))
+    rows = F.array(F.struct(F.lit("dau").alias("id"), F.lit("新增日活").alias("name"), F.col("dau").alias("value")),
+                   F.struct(F.lit("newMid").alias("id"), F.lit("新增设备").alias("name"), F.col("new").alias("value")))
+    return totals.select(F.inline(rows))
 
 
 def dau_by_area_os_version(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
@@ -153,12 +154,15 @@ def weekly_active_devices(spark: SparkSession, base: str, days: int = 7,
     last log date fall away in the join to the date spine.
     """
     active = device_days(startups(spark, base, starts))
-    spine = date_spine(active, "log_date", "as_of")
-    covered = (active
-               .select("mid", F.explode(F.sequence("log_date", F.date_add("log_date", days - 1)))
-                       .alias("as_of")))
-    counts = covered.groupBy("as_of").agg(F.count_distinct("mid").alias("devices"))
-    return fill_gaps(spine, counts, ["as_of"], ["devices"])
+    covered = active.select("mid", "log_date", F.explode(
+        F.sequence("log_date", F.date_add("log_date", days - 1))).alias("as_of"))
+    counts = (covered.groupBy("as_of")
+              .agg(F.count_distinct("mid").alias("devices"),
+                   F.max(F.col("as_of") == F.col("log_date")).alias("_logged")))
+    # dates after the last log date are covered by the fan-out but not reported
+    last = F.max(F.when(F.col("_logged"), F.col("as_of"))).over(Window.partitionBy())
+    counts = counts.withColumn("_last", last).where(F.col("as_of") <= F.col("_last")).select("as_of", "devices")
+    return fill_date_gaps(counts, "as_of", ["devices"])
 
 
 def channel_new_devices(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:

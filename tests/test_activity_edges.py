@@ -110,3 +110,15 @@ def test_dashboard_reads_only_two_date_partitions(spark, small_dir, tmp_path):
     plan = chart._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*log_date#\d+ IN \(2024-03-15,2024-03-14\)", plan)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_gaps_of_several_days_are_filled(spark, tmp_path):
+    lines = [startup("a", "2024-03-01 10:00:00"), startup("b", "2024-03-10 10:00:00"),
+             startup("a", "2024-03-10 11:00:00")]
+    base = write_tables(spark, tmp_path, app_log_raw=log_rows(lines))
+    dau = [(str(r.log_date), r.dau) for r in activity.dau_total_by_date(spark, base).orderBy("log_date").collect()]
+    assert dau == [("2024-03-01", 1)] + [(f"2024-03-{d:02d}", 0) for d in range(2, 10)] + [("2024-03-10", 2)]
+    new = {str(r.log_date): r.new_devices for r in activity.new_devices_daily(spark, base).collect()}
+    assert len(new) == 10 and new["2024-03-01"] == 1 and new["2024-03-10"] == 1 and sum(new.values()) == 2
+    week = {str(r.as_of): r.devices for r in activity.weekly_active_devices(spark, base).collect()}
+    assert len(week) == 10 and week["2024-03-07"] == 1 and week["2024-03-08"] == 0 and week["2024-03-10"] == 2
