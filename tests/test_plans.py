@@ -18,8 +18,14 @@ REPORTS = [ingest.hourly_line_volume, ingest.log_quality_daily, activity.dau_tot
 
 
 def final_plan(df) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    """The physical plan, planned without adaptive execution so that every scan
+    and subquery is printed once."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 @pytest.mark.parametrize("job", REPORTS, ids=[j.__name__ for j in REPORTS])
