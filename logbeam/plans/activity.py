@@ -85,6 +85,15 @@ def hourly_today_vs_yesterday(detail: DataFrame, date: str) -> DataFrame:
     return fill_gaps(hour_spine(spark), per_hour, ["hour"], ["today", "yesterday"])
 
 
+def hour_count_map(detail: DataFrame, date: str) -> DataFrame:
+    """One row (log_date, hours) where hours maps 'HH' to first-seen devices of
+    that hour, for responses that expect a sparse hour map."""
+    day = detail.where(F.col("log_date") == F.to_date(F.lit(date)))
+    per_hour = day.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("n"))
+    return per_hour.groupBy("log_date").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("log_hour", "n")))).alias("hours"))
+
+
 def dau_dashboard_job(spark: SparkSession, base: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Dashboard chart: hourly first-seen devices for `date` beside the previous day."""
     stored = write_dau_detail(spark, base, new_work_dir(spark, "dau_detail") + "/detail")

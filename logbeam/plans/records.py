@@ -176,6 +176,11 @@ def person_etl_job(spark: SparkSession, base: str, lines: DataFrame | None = Non
     return spark.table(table)
 
 
+def person_addresses(lines: DataFrame) -> DataFrame:
+    """(address, name) of every parsed person line."""
+    return parse_people(lines).where("parsed").select("address", "name")
+
+
 def people_lookup(spark: SparkSession, base: str, phone_part: str = "135", sex: str = "F",
                   address: str = "town_shankou") -> DataFrame:
     """Three lookups over parsed people: phone substring, sex, address (exact)."""

@@ -34,3 +34,14 @@ def write_snapshot(df: DataFrame, path: str, by: Sequence[str] | None = None) ->
     if by:
         w = w.partitionBy(*by)
     w.parquet(path)
+
+
+def preview(df: DataFrame, n: int = 20) -> None:
+    """Print the first `n` rows of a table."""
+    df.show(n, truncate=False)
+
+
+def preview_stream(stream: DataFrame, checkpoint: str, n: int = 20, mode: str = "append"):
+    """Print the first `n` rows of every micro-batch; returns the running query."""
+    return (stream.writeStream.format("console").option("numRows", str(n)).option("truncate", "false")
+            .option("checkpointLocation", checkpoint).outputMode(mode).start())

@@ -37,11 +37,15 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
 
 
 def kafka_lines(spark: SparkSession, brokers: str, topic: str, offsets: str = "latest") -> DataFrame:
-    """A topic as a stream of (line_id, received_at, line); needs the Kafka connector."""
+    """A topic as a stream of (line_id, received_at, line); needs the Kafka connector.
+
+    Offsets are only unique within a topic partition, so line_id packs the
+    partition into the high bits: partition * 2^40 + offset.
+    """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
            .option("subscribe", topic).option("startingOffsets", offsets).load())
-    return raw.selectExpr("offset AS line_id", "timestamp AS received_at",
-                          "CAST(value AS STRING) AS line")
+    return raw.selectExpr("shiftleft(CAST(partition AS BIGINT), 40) + offset AS line_id",
+                          "timestamp AS received_at", "CAST(value AS STRING) AS line")
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -49,3 +53,13 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     raw = (spark.readStream.format("socket").option("host", host).option("port", port)
            .option("includeTimestamp", "true").load())
     return raw.selectExpr("timestamp AS ts", "value")
+
+
+def sql_over_view(df: DataFrame, name: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Register `df` as a temporary view and run parameterised Spark SQL over it.
+
+    Parameters are bound by name (`:as_of` in the text, {"as_of": ...} in
+    `args`), so values are never spliced into the statement.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql, args or {})

@@ -125,3 +125,19 @@ def test_top_scores_ranks_repeated_rows(spark, tmp_path):
     assert top == [(1, "x", 90), (2, "x", 90), (3, "b", 80), (4, "c", 80), (5, "d", 70)]
     avg = {r.banji: r.average for r in records.class_score_job(spark, base).collect()}
     assert avg["b"] is None and abs(avg["a"] - 470 / 6) < 1e-9
+
+
+def test_sql_over_a_view_binds_parameters(spark):
+    from logbeam.sources.files import sql_over_view
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    out = sql_over_view(df, "kv", "SELECT k FROM kv WHERE v >= :lo", {"lo": 2}).collect()
+    assert [r.k for r in out] == ["b"]
+
+
+def test_hour_map_holds_only_hours_with_devices(spark, small_dir):
+    from logbeam.plans import activity as act
+    detail = act.dau_detail(act.startups(spark, small_dir))
+    row = act.hour_count_map(detail, "2024-03-15").collect()
+    hourly = {r.log_hour: r.n for r in act.dau_hourly_first_seen(spark, small_dir).collect()
+              if str(r.log_date) == "2024-03-15"}
+    assert (dict(row[0].hours) if row else {}) == hourly
