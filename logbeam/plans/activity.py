@@ -19,8 +19,9 @@ from logbeam.plans.detail import add_seen, merge_detail
 from logbeam.plans.ingest import startups
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.schemas import DETAIL_COLUMNS
-from logbeam.session import new_work_dir
+from logbeam.session import cut_lineage, new_work_dir
 from logbeam.sinks.files import append_csv, write_partitioned
+from logbeam.sinks.keyed import read_stored
 from logbeam.sources.tables import read_table
 
 DEFAULT_DATE = "2024-03-15"
@@ -258,6 +259,50 @@ def merge_seen_sets(spark: SparkSession, path: str, starts: DataFrame) -> None:
     add_seen(spark, path, device_days(starts))
 
 
+PROFILE_FIELDS = ["uid", "os", "area", "ch", "vs"]
+
+
+def _profile_parts(starts: DataFrame) -> DataFrame:
+    """Per device: latest startup (by ts, then line_id), first and last seen, count,
+    and the largest line_id counted."""
+    return (starts.groupBy("mid")
+            .agg(F.max(F.struct("ts", "line_id", *PROFILE_FIELDS)).alias("latest"),
+                 F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+                 F.count(F.lit(1)).alias("startups"), F.max("line_id").alias("max_line_id")))
+
+
+def upsert_profiles(spark: SparkSession, path: str, starts: DataFrame) -> None:
+    """Merge a load of startups into the stored profile table at `path`, by mid.
+
+    Lines carry increasing topic positions, so a line at or below a device's
+    largest counted line_id was merged before: skipping those makes a rerun of
+    a load leave the table unchanged, while later lines (including late ones,
+    which get new positions) are added.  The merged table is checkpointed
+    before it replaces the stored one.
+    """
+    parts_schema = _profile_parts(starts).schema
+    stored = read_stored(spark, path, parts_schema)
+    seen = stored.select("mid", F.col("max_line_id").alias("_done"))
+    fresh = (starts.join(seen, "mid", "left")
+             .where(F.col("_done").isNull() | (F.col("line_id") > F.col("_done"))).drop("_done"))
+    both = stored.unionByName(_profile_parts(fresh))
+    merged = (both.groupBy("mid")
+              .agg(F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"),
+                   F.max("last_seen").alias("last_seen"), F.sum("startups").cast("bigint").alias("startups"),
+                   F.max("max_line_id").alias("max_line_id")))
+    cut_lineage(merged).write.mode("overwrite").parquet(path)
+
+
+def profile_schema(starts: DataFrame):
+    return _profile_parts(starts).schema
+
+
+def read_profiles(spark: SparkSession, path: str, schema) -> DataFrame:
+    p = read_stored(spark, path, schema)
+    return p.select("mid", *[F.col(f"latest.{c}").alias(c) for c in PROFILE_FIELDS],
+                    "first_seen", "last_seen", "startups")
+
+
 def device_profile(starts: DataFrame) -> DataFrame:
     """Latest profile per device: fields of its latest startup, first and last seen, count."""
     latest = (starts.groupBy("mid")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logbeam.functions.applog import non_empty, parse_app_lines
 from logbeam.operators.graph import connected_components
-from logbeam.plans.activity import dau_detail, device_profile
+from logbeam.plans.activity import dau_detail, profile_schema, read_profiles, upsert_profiles
 from logbeam.plans.ingest import app_log, startups
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.session import cut_lineage, new_work_dir
@@ -157,9 +157,14 @@ def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
             .select(name.alias("mid"), "cluster", "devices", "users"))
 
 
-def device_profile_latest(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
-    """One profile row per device from its latest startup (batch form)."""
-    return device_profile(startups(spark, base, starts))
+def device_profile_latest(spark: SparkSession, base: str, starts: DataFrame | None = None,
+                          path: str | None = None) -> DataFrame:
+    """One profile row per device from its latest startup, upserted into the
+    stored profile table at `path` (a fresh table by default) and read back."""
+    s = startups(spark, base, starts)
+    path = path or new_work_dir(spark, "device_profiles")
+    upsert_profiles(spark, path, s)
+    return read_profiles(spark, path, profile_schema(s))
 
 
 def version_adoption_daily(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:

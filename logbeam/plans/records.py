@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logbeam.functions.applog import is_parsed
 from logbeam.functions.text import access_page, digits_value, normalise_phone
 from logbeam.operators.graph import connected_components
+from logbeam.operators.numbering import number_rows
 from logbeam.operators.topk import top_k, top_k_per_group
 from logbeam.schemas import CORRUPT_COLUMN, PERSON, PERSON_KEYS
 from logbeam.session import new_work_dir
@@ -245,6 +246,17 @@ def page_visits(hits: DataFrame) -> DataFrame:
     return hits.where("accepted").groupBy("page").agg(F.count(F.lit(1)).alias("visits"))
 
 
+def append_numbered(spark: SparkSession, rows: DataFrame, path: str, order: list) -> None:
+    """Append rows to a table that numbers its rows: ids continue after the
+    largest id already stored, in `order`, without gaps."""
+    from logbeam.sinks.keyed import read_stored
+    from pyspark.sql.types import LongType, StructField, StructType
+    stored = read_stored(spark, path, StructType([StructField("id", LongType())]))
+    start = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = number_rows(rows, order, "id").withColumn("id", F.col("id") + F.lit(start))
+    numbered.select("id", *rows.columns).write.mode("append").parquet(path)
+
+
 def page_visit_job(spark: SparkSession, base: str, out_dir: str | None = None,
                    table_writer: Callable[[DataFrame], None] | None = None,
                    table_reader: Callable[[], DataFrame] | None = None) -> DataFrame:
@@ -259,7 +271,7 @@ def page_visit_job(spark: SparkSession, base: str, out_dir: str | None = None,
     write_text(hits.where(~F.col("accepted")).select("line"), f"{out_dir}/rejects")
     visits = page_visits(hits).select(F.col("page").alias("url"), F.col("visits").alias("num"))
     if table_writer is None:
-        visits.write.mode("append").parquet(f"{out_dir}/page_table")
+        append_numbered(spark, visits, f"{out_dir}/page_table", [F.col("url")])
         back = spark.read.parquet(f"{out_dir}/page_table")
     else:
         table_writer(visits)

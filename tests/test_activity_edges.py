@@ -122,3 +122,19 @@ def test_gaps_of_several_days_are_filled(spark, tmp_path):
     assert len(new) == 10 and new["2024-03-01"] == 1 and new["2024-03-10"] == 1 and sum(new.values()) == 2
     week = {str(r.as_of): r.devices for r in activity.weekly_active_devices(spark, base).collect()}
     assert len(week) == 10 and week["2024-03-07"] == 1 and week["2024-03-08"] == 0 and week["2024-03-10"] == 2
+
+
+def test_profile_upsert_reruns_and_late_lines(spark, tmp_path):
+    lines = [startup("m1", "2024-03-15 10:00:00", os="ios", vs="1"),
+             startup("m1", "2024-03-15 12:00:00", os="andriod", vs="2"),
+             startup("m2", "2024-03-15 11:00:00"),
+             startup("m1", "2024-03-15 09:00:00", vs="0")]  # late: earlier ts, later position
+    base = write_tables(spark, tmp_path, app_log_raw=log_rows(lines))
+    starts = ingest.startups(spark, base)
+    path = str(tmp_path / "profiles")
+    first, rest = starts.where("line_id < 2"), starts.where("line_id >= 2")
+    for load in (first, rest, rest, first):
+        activity.upsert_profiles(spark, path, load)
+    got = {r.mid: (r.os, r.vs, r.startups, r.first_seen.hour, r.last_seen.hour)
+           for r in activity.read_profiles(spark, path, activity.profile_schema(starts)).collect()}
+    assert got == {"m1": ("andriod", "2", 3, 9, 12), "m2": ("ios", "1.0", 1, 11, 11)}

@@ -141,3 +141,38 @@ def test_hour_map_holds_only_hours_with_devices(spark, small_dir):
     hourly = {r.log_hour: r.n for r in act.dau_hourly_first_seen(spark, small_dir).collect()
               if str(r.log_date) == "2024-03-15"}
     assert (dict(row[0].hours) if row else {}) == hourly
+
+
+def test_page_table_numbers_appended_rows(spark, tmp_path):
+    from logbeam.plans.records import append_numbered
+    path = str(tmp_path / "pages")
+    append_numbered(spark, spark.createDataFrame([("b", 1), ("a", 2)], "url string, num bigint"), path, [F.col("url")])
+    append_numbered(spark, spark.createDataFrame([("c", 5)], "url string, num bigint"), path, [F.col("url")])
+    assert sorted((r.id, r.url) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_readers_of_delimited_json_and_text_files(spark, tmp_path):
+    from logbeam.schemas import ACTIVITY, CALL
+    from logbeam.sources.files import read_delimited, read_json_lines, read_lines
+    from logbeam.plans import activity
+    tsv, csv, js, txt = (str(tmp_path / n) for n in ("calls.tsv", "act.csv", "scores.json", "people.txt"))
+    with open(tsv, "w") as f:
+        f.write('15600000001\t13500000002\t20240315080000\t0042\n13500000001\t"x\t20240315080001\t 7\n')
+    with open(csv, "w") as f:
+        f.write("mid_1,20240331\nmid_1,20240330\n,20240330\nmid_2,\n")
+    with open(js, "w") as f:
+        f.write('{"banji": "a", "name": "n1", "chengji": 90}\n{"chengji": 70, "name": "n2", "banji": "a"}\n')
+    with open(txt, "w") as f:
+        f.write('{"name": "p", "sex": "F", "phone": "135", "address": "x "}\n{"name": \n')
+    calls = read_delimited(spark, tsv, CALL, "\t")
+    hits = records.call_record_job(spark, None, source=calls, writer=records.snapshot_writer(str(tmp_path / "o")))
+    assert [tuple(r) for r in hits.collect()] == [("15600000001", "13500000002", "20240315080000", "0042")]
+    assert calls.where("call2 = '\"x'").count() == 1  # quotes are plain text
+    weekly = activity.weekly_active_job(spark, None, as_of="2024-03-31", min_logins=2,
+                                        activity=read_delimited(spark, csv, ACTIVITY, ","),
+                                        out_dir=str(tmp_path / "w"))
+    assert [(r.id, r.num) for r in weekly.collect()] == [("mid_1", 2)]
+    avg = records.class_score_job(spark, None, scores=read_json_lines(spark, js)).collect()
+    assert [(r.banji, r.average) for r in avg] == [("a", 80.0)]
+    people = records.person_etl_job(spark, None, lines=read_lines(spark, txt), out_dir=str(tmp_path / "etl"))
+    assert [tuple(r) for r in people.collect()] == [("p", "F", "135", "x ")]
