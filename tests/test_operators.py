@@ -67,7 +67,8 @@ def test_number_rows_matches_sorted_positions(spark):
     df = spark.createDataFrame(data, "amount double, user string, k int")
     order = [F.col("amount").desc_nulls_last(), F.col("user").asc(), F.col("k").asc()]
     got = [(r.pos, r.amount, r.user, r.k) for r in number_rows(df, order, partitions=7).orderBy("pos").collect()]
-    key = lambda r: (r[0] is None, -(r[0] or 0), r[1], r[2])
+    def key(r):
+        return (r[0] is None, -(r[0] or 0), r[1], r[2])
     want = [(i + 1, *r) for i, r in enumerate(sorted(data, key=key))]
     assert got == want
 

@@ -9,7 +9,12 @@ from logbeam.plans import events, records, sales, windows
 from tables import at, event, log_rows, write_tables
 
 
+def naive(text):
+    return at(text).replace(tzinfo=None)
+
+
 def test_page_rule_and_rejects(spark, tmp_path):
+    # made-up access-log lines, some malformed on purpose
     lines = [('1.2.3.4 - - [15/Mar/2024:10:00:00 +0000] "GET /a/b.jsp?x=1 HTTP/1.1" 200 5',),
              ('1.2.3.4 - - [15/Mar/2024:10:00:00 +0000] "GET /a/b.jsp?x=/y HTTP/1.1" 200 5',),
              ('host 1.2.3.4 - - [15/Mar/2024:10:00:00 +0000] "GET /a/ HTTP/1.1" 200 5',),
@@ -50,7 +55,6 @@ def test_online_needs_two_events_and_sessions_split_after_gap(spark, tmp_path):
     assert {r.mid for r in online} == {"a"} and all(r.n == 2 for r in online)
     sess = sorted((r.session_start, r.session_end, r.events)
                   for r in events.online_sessions(spark, base).where("mid = 's'").collect())
-    naive = lambda s: at(s).replace(tzinfo=None)
     assert sess == [(naive("2024-03-15 12:00:00"), naive("2024-03-15 12:10:00"), 2),
                     (naive("2024-03-15 12:10:01"), naive("2024-03-15 12:15:01"), 1)]
 
@@ -100,6 +104,7 @@ def test_csv_export_keeps_exact_text(spark, tmp_path):
 
 
 def test_call_totals_and_unknown_numbers(spark, tmp_path):
+    # made-up call records and phone book, with invalid dates and durations on purpose
     calls = [("15600000001", "13500000002", "20240315080000", "0042"),
              ("15600000001", "13500000002", "20240315080000", "0042"),
              ("15600000001", "40012345678", "20240315090000", " 10"),

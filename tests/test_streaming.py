@@ -37,6 +37,7 @@ def test_dau_stream_across_batches_and_restart(spark, tmp_path):
     add_file(spark, base, first)
     drain(spark, base, jobs.start_dau_stream, root)
     # the earlier startup of m1 arrives in a later batch, with a resent copy of m2
+    # and a line broken on purpose
     second = renumber(log_rows([startup("m1", "2024-03-15 08:10:00", vs="early"),
                                 startup("m2", "2024-03-15 10:00:00"), "{broken"]), 10)
     add_file(spark, base, second)
@@ -93,6 +94,10 @@ def test_share_is_null_without_records(spark, tmp_path):
     assert (r.records, r.os_records, r.share) == (0, 0, None)
 
 
+def naive(text):
+    return at(text).replace(tzinfo=None)
+
+
 def test_online_counts_over_batches_keep_the_latest_write(spark, tmp_path):
     base, root = str(tmp_path / "in"), str(tmp_path / "online")
     add_file(spark, base, log_rows([event("a", "2024-03-15 10:00:01"), event("b", "2024-03-15 10:00:02")]))
@@ -100,7 +105,6 @@ def test_online_counts_over_batches_keep_the_latest_write(spark, tmp_path):
                                              event("a", "2024-03-15 10:00:04")]), 10))
     drain(spark, base, jobs.start_online_devices, root)
     got = {r.window_start.replace(tzinfo=None): r.online for r in jobs.read_online_counts(spark, root).collect()}
-    naive = lambda s: at(s).replace(tzinfo=None)
     assert got == {naive("2024-03-15 09:59:20"): 2, naive("2024-03-15 09:59:40"): 2,
                    naive("2024-03-15 10:00:00"): 2}
 
@@ -116,6 +120,7 @@ def test_word_stream_counts_late_rows(spark, tmp_path):
 
 def test_collector_stamps_archives_and_routes(spark, tmp_path):
     base, root = str(tmp_path / "in"), str(tmp_path / "collector")
+    # the last line is broken on purpose
     add_file(spark, base, log_rows([startup("m1", "2024-03-15 10:00:00"), '{"type":"event","mid":"m1"}', "{bad"],
                                    received="2024-03-15 10:00:01"))
     drain(spark, base, jobs.start_log_collector, root)
