@@ -143,3 +143,43 @@ def test_sessions_are_emitted_once_closed(spark, tmp_path):
     got = [(r.mid, r.session_start.replace(tzinfo=None), r.events)
            for r in jobs.read_online_sessions(spark, root).collect()]
     assert got == [("s", dt.datetime(2024, 3, 15, 12, 0), 2)]
+
+
+def split_into_files(spark, base, folder, name, schema, order_col, parts=4):
+    """Copy a stored table into `parts` files by arrival order, one micro-batch each."""
+    from pyspark.sql import Window
+    rows = spark.read.parquet(f"{base}/{name}.parquet")
+    ranked = rows.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
+    for i in range(1, parts + 1):
+        part = ranked.where(F.col("_part") == i).drop("_part")
+        spark.createDataFrame(part.collect(), schema).coalesce(1).write.mode("append") \
+            .parquet(f"{folder}/{name}.parquet")
+
+
+def test_streams_over_several_batches_equal_batch_jobs(spark, small_dir, tmp_path):
+    from logbeam.plans import events, windows
+    from logbeam.plans.activity import dau_detail, startups
+    base = str(tmp_path / "in")
+    split_into_files(spark, small_dir, base, TABLE, APP_LOG_RAW, "line_id")
+    split_into_files(spark, small_dir, base, "word_lines", WORD_LINE, "ts")
+
+    dau_root, online_root, period_root = (str(tmp_path / n) for n in ("dau", "online", "period"))
+    drain(spark, base, jobs.start_dau_stream, dau_root)
+    drain(spark, base, jobs.start_online_devices, online_root)
+    drain(spark, base, jobs.start_region_user_period, period_root)
+    words_root = str(tmp_path / "words")
+    drain(spark, base, jobs.start_word_counts, words_root, schema=WORD_LINE, name="word_lines")
+
+    def same(a, b):
+        return sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+    assert same(jobs.read_dau_detail(spark, dau_root), dau_detail(startups(spark, small_dir)))
+    assert same(jobs.read_online_counts(spark, online_root),
+                events.online_counts(events.online_devices_detail(spark, small_dir)))
+    assert same(jobs.read_word_counts(spark, words_root), windows.word_window_counts(spark, small_dir))
+    periods = jobs.read_region_user_period(spark, period_root).collect()
+    totals = {}
+    for r in periods:
+        totals.setdefault(r.window_start, [0, r.users_total])[0] += r.users
+    assert all(parts == total for parts, total in totals.values())
+    assert spark.read.parquet(f"{dau_root}/detail").select("batch_id").distinct().count() > 1
