@@ -3,8 +3,8 @@
 Rows are range-partitioned on the order and sorted within partitions; every
 row then gets its index within its partition.  Partition sizes (one row per
 partition) give each partition's starting offset, which is joined back as a
-broadcast whose size is the number of partitions.  Equal sort keys land in the
-same range partition, so numbering is consistent with the order.
+broadcast whose size is the number of partitions.  Rows tied on the order are
+numbered in an arbitrary but fixed order, and may spread over partitions.
 """
 
 from __future__ import annotations
@@ -23,7 +23,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "pos",
                 partitions: int | None = None) -> DataFrame:
     """Add `name`: 1, 2, ... in `order` over the whole DataFrame."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # a seeded random tie-break lets rows with equal sort keys spread over
+    # several range partitions instead of one; it is stable on recomputation
+    # because the input is read in the same order
+    keyed = df.withColumn("_tie", F.rand(17))
+    full = [*order, F.col("_tie")]
+    ranged = keyed.repartitionByRange(n, *full).sortWithinPartitions(*full)
     # monotonically_increasing_id packs (partition id, index in partition); it is
     # evaluated in the same stage as the sort, and the result is materialised so
     # that the sampled range bounds cannot change on recomputation.
@@ -34,4 +39,4 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "pos",
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
                            .alias("_offset"))
     out = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, F.col("_offset") + idx + 1).drop("_mid", "_part", "_offset")
+    return out.withColumn(name, F.col("_offset") + idx + 1).drop("_mid", "_part", "_offset", "_tie")

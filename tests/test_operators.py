@@ -118,3 +118,10 @@ def test_sessions_across_hour_buckets_match_brute_force(spark):
     got = sorted((r.mid, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.events)
                  for r in sessions(df, bucket_ms=600_000).collect())
     assert got == brute_sessions(evs)
+
+
+def test_number_rows_spreads_a_hot_key(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 3 == 0).cast("int").alias("hot"), F.col("id"))
+    out = number_rows(df.select(F.lit(1).alias("k"), "id"), [F.col("k")], partitions=6)
+    parts = out.groupBy(F.spark_partition_id()).count().count()
+    assert sorted(r.pos for r in out.collect()) == list(range(1, 3001)) and parts > 1
