@@ -82,7 +82,8 @@ def sessions(e: DataFrame, gap: str = SESSION_GAP, bucket_ms: int = 3_600_000) -
     edges, each partial session taking part as a window from its first event
     to its last event plus the gap.
     """
-    gap_ms = F.unix_millis(F.lit("1970-01-01 00:00:00").cast("timestamp") + F.expr(f"INTERVAL {gap}"))
+    origin = F.timestamp_millis(F.lit(0))
+    gap_ms = F.unix_millis(origin + F.expr(f"INTERVAL {gap}")) - F.unix_millis(origin)
     bucket = F.floor(F.unix_millis("ts") / bucket_ms)
     partial = (e.groupBy("mid", bucket.alias("_bucket"), F.session_window("ts", gap).alias("_s"))
                .agg(F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last"))
