@@ -79,6 +79,24 @@ def os_version_report_job(spark: SparkSession, base: str,
     return out
 
 
+def running_os_share(starts: DataFrame, area: str = "beijing", os: str = "ios",
+                     period: str = "1 hour") -> DataFrame:
+    """History of an area's running record count and one OS's share of it.
+
+    Records are counted per period first; the running totals are cumulative
+    sums over the periods (one row per period, not per record), as the
+    streaming share job reports them batch by batch.  The share is null while
+    the running count is 0.
+    """
+    rows = starts.where(F.col("area").contains(area))
+    per = (rows.groupBy(F.window("ts", period).alias("w"))
+           .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("os").contains(os)).alias("n_os"))
+           .select(F.col("w.end").alias("as_of"), "n", "n_os"))
+    upto = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    out = per.select("as_of", F.sum("n").over(upto).alias("records"), F.sum("n_os").over(upto).alias("os_records"))
+    return out.withColumn("share", F.try_divide(F.col("os_records").cast("double"), F.col("records")))
+
+
 def device_os_switches(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Devices reported under two or more OS names, with the names and startup count."""
     s = startups(spark, base, starts).where(F.col("os").isNotNull())

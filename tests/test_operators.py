@@ -125,3 +125,13 @@ def test_number_rows_spreads_a_hot_key(spark):
     out = number_rows(df.select(F.lit(1).alias("k"), "id"), [F.col("k")], partitions=6)
     parts = out.groupBy(F.spark_partition_id()).count().count()
     assert sorted(r.pos for r in out.collect()) == list(range(1, 3001)) and parts > 1
+
+
+def test_running_os_share_history(spark, tmp_path):
+    lines = [startup("m1", "2024-03-15 10:10:00", os="ios"), startup("m2", "2024-03-15 10:20:00", os="andriod"),
+             startup("m3", "2024-03-15 12:00:00", os="andriod"), startup("m4", "2024-03-15 12:30:00", os="andriod",
+                                                                         area="hubei")]
+    base = write_tables(spark, tmp_path, app_log_raw=log_rows(lines))
+    hist = breakdowns.running_os_share(activity.startups(spark, base)).orderBy("as_of").collect()
+    assert [(r.as_of.hour, r.records, r.os_records, round(r.share, 3)) for r in hist] == [
+        (11, 2, 1, 0.5), (13, 3, 1, 0.333)]
