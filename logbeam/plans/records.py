@@ -3,6 +3,7 @@ and web access logs."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -171,7 +172,7 @@ def person_etl_job(spark: SparkSession, base: str, lines: DataFrame | None = Non
     write_text(parsed.where(~F.col("parsed")).select(F.coalesce("line", F.lit(""))), f"{out_dir}/rejects")
     export = parsed.where("parsed").select("name", "sex", "phone", "address")
     export.write.mode("errorifexists").options(**CSV_EXACT).csv(f"{out_dir}/people_csv")
-    table = table or "people_" + out_dir.rstrip("/").rsplit("/", 1)[-1][:12]
+    table = table or f"people_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {table} (name STRING, sex STRING, phone STRING, address STRING) "
               f"USING csv OPTIONS (header 'false', nullValue '\\\\N') LOCATION '{out_dir}/people_csv'")
     return spark.table(table)

@@ -11,7 +11,7 @@ REPORTS = [ingest.hourly_line_volume, ingest.log_quality_daily, activity.dau_tot
            activity.dau_hourly_first_seen, activity.new_devices_daily, activity.dashboard_totals,
            activity.dau_by_area_os_version, activity.weekly_active_devices, activity.channel_new_devices,
            activity.approx_dau_by_area, activity.late_dau_restatements, breakdowns.device_os_switches,
-           breakdowns.unseen_device_startups, breakdowns.dedup_audit, breakdowns.device_profile_latest,
+           breakdowns.unseen_device_startups, breakdowns.dedup_audit,
            breakdowns.version_adoption_daily, events.event_type_daily_counts, events.page_transition_counts,
            events.item_top_k_daily, events.online_devices_detail, events.online_sessions,
            events.session_length_stats]
