@@ -74,8 +74,3 @@ def event_rows(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     rows = derive_time_columns(rows, "ts", tz)
     return rows.select("line_id", "received_at", *EVENT_FIELDS, "pgid", "npgid", "itemid",
                        "ts", "log_date")
-
-
-def rejected_lines(raw: DataFrame, line: str = "line") -> DataFrame:
-    """Lines that are not one JSON object, with their position and text."""
-    return raw.where(~is_parsed(parse_object(line)))

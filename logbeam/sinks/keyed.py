@@ -112,19 +112,3 @@ def read_latest(spark: SparkSession, path: str, schema: StructType, unit: Sequen
     stored = read_stored(spark, path, _with_batch(schema))
     latest = stored.groupBy(*unit).agg(F.max("batch_id").alias("batch_id"))
     return stored.join(latest, [*unit, "batch_id"], "left_semi").select(*schema.names)
-
-
-def write_metric(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store a batch's metric rows under its batch id; a replay overwrites the same batch."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def latest_metric(spark: SparkSession, path: str, schema, keys: Sequence[str],
-                  values: Sequence[str]) -> DataFrame:
-    """Per key, the values written by the latest batch."""
-    with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    stored = spark.read.schema(with_batch).parquet(path)
-    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -181,3 +181,13 @@ def test_readers_of_delimited_json_and_text_files(spark, tmp_path):
     assert [(r.banji, r.average) for r in avg] == [("a", 80.0)]
     people = records.person_etl_job(spark, None, lines=read_lines(spark, txt), out_dir=str(tmp_path / "etl"))
     assert [tuple(r) for r in people.collect()] == [("p", "F", "135", "x ")]
+
+
+def test_person_addresses_and_preview(spark, tmp_path, capsys):
+    from logbeam.sinks.files import preview
+    # made-up person lines, one broken on purpose
+    lines = spark.createDataFrame([('{"name": "a", "address": "x"}',), ('{"name": ',)], "line string")
+    out = records.person_addresses(lines)
+    assert [tuple(r) for r in out.collect()] == [("x", "a")]
+    preview(out, 5)
+    assert "address" in capsys.readouterr().out
