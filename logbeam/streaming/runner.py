@@ -33,3 +33,12 @@ def finish(queries: Iterable[StreamingQuery], timeout: float | None = None) -> N
         err = q.exception()
         if err is not None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
+
+
+def current_watermark(query: StreamingQuery) -> str | None:
+    """The event-time watermark of a running query, as reported by its last
+    progress (ISO-8601 text), or None before the first watermark.  Windows that
+    end at or before it are closed."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    return None if mark in (None, "1970-01-01T00:00:00.000Z") else mark

@@ -183,3 +183,18 @@ def test_streams_over_several_batches_equal_batch_jobs(spark, small_dir, tmp_pat
         totals.setdefault(r.window_start, [0, r.users_total])[0] += r.users
     assert all(parts == total for parts, total in totals.values())
     assert spark.read.parquet(f"{dau_root}/detail").select("batch_id").distinct().count() > 1
+
+
+def test_top_words_of_closed_windows_only(spark, tmp_path):
+    from logbeam.streaming.runner import current_watermark
+    base, root = str(tmp_path / "in"), str(tmp_path / "words")
+    add_file(spark, base, [(at("2024-03-15 10:00:05"), "a b a"), (at("2024-03-15 10:10:00"), "c")],
+             WORD_LINE, "word_lines")
+    lines = stream_table(spark, base, "word_lines", WORD_LINE)
+    queries = jobs.start_word_counts(lines, root, trigger=AVAILABLE_NOW, lateness="1 minute")
+    finish(queries)
+    mark = current_watermark(queries[0])
+    assert mark is not None and mark.startswith("2024-03-15T10:09:00")
+    closed = jobs.read_top_words(spark, root, closed_before=mark.replace("T", " ").rstrip("Z"))
+    assert {r.word for r in closed.collect()} == {"a", "b"}
+    assert {r.word for r in jobs.read_top_words(spark, root).collect()} == {"a", "b", "c"}
