@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logbeam.functions.applog import (event_rows, is_parsed, non_empty, parse_app_lines,
-                                      parse_object, startup_rows)
-from logbeam.functions.timecols import date_of, truncate_hour
+from logbeam.functions.applog import event_rows, non_empty, parse_app_lines, startup_rows
+from logbeam.functions.timecols import date_of, derive_time_columns, truncate_hour
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.session import new_work_dir
 from logbeam.sinks.files import write_partitioned
@@ -37,34 +36,52 @@ def events(spark: SparkSession, base: str, typed: DataFrame | None = None) -> Da
     return typed if typed is not None else event_rows(app_log(spark, base))
 
 
-def quarantine(raw: DataFrame, path: str) -> None:
-    """Set aside lines that are not one JSON object, with line_id and text."""
-    (raw.where(~is_parsed(parse_object("line"))).select("line_id", "received_at", "line")
-        .write.mode("append").parquet(path))
+def typed_lines(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Every collector line once, typed, with its `kind`: 'startup' and 'event'
+    for valid records, 'other' for other parsed objects, 'rejected' for lines
+    that are not one JSON object (these keep their text; the others do not)."""
+    p = derive_time_columns(parse_app_lines(raw), "ts", tz)
+    valid = F.col("parsed") & non_empty(F.col("mid"))
+    kind = (F.when(~F.col("parsed"), F.lit("rejected"))
+            .when(valid & (F.col("log_type") == "startup"), F.lit("startup"))
+            .when(valid & (F.col("log_type") == "event"), F.lit("event"))
+            .otherwise(F.lit("other")))
+    return p.select("line_id", "received_at", F.when(~F.col("parsed"), F.col("line")).alias("line"),
+                    "log_type", "mid", "uid", "os", "appid", "area", "ch", "vs", "evid", "pgid", "npgid",
+                    "itemid", "ts", "log_hour", "log_hour_minute", kind.alias("kind"), "log_date")
+
+
+def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Parse the collector topic once and store it partitioned by (kind, log_date).
+
+    Startups and events are the typed tables the reports can read with
+    partition pruning; `kind=rejected` is the quarantine of unparseable lines
+    with their line_id and text.  Returns the stored table.
+    """
+    lines = typed_lines(app_log(spark, base))
+    write_partitioned(lines, out_dir, ["kind", "log_date"])
+    return spark.read.schema(lines.schema).parquet(out_dir)
 
 
 def startup_log_parse(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Typed startup rows, written partitioned by log_date; rejects quarantined.
+    """Typed startup rows, stored partitioned by log_date; rejects quarantined.
 
-    Returns the written table read back, so the result is what downstream jobs
-    will see.
+    Runs the single ingest pass and returns its startup partitions, so the
+    result is what downstream jobs will read.
     """
-    out_dir = out_dir or new_work_dir(spark, "startup_log_parse")
-    raw = app_log(spark, base)
-    quarantine(raw, f"{out_dir}/rejects")
-    rows = startup_rows(raw).select(*STARTUP_COLUMNS)
-    write_partitioned(rows, f"{out_dir}/startups", ["log_date"])
-    return spark.read.schema(rows.schema).parquet(f"{out_dir}/startups").select(*STARTUP_COLUMNS)
+    stored = ingest_lines(spark, base, out_dir or new_work_dir(spark, "collector_lines"))
+    return stored.where(F.col("kind") == "startup").select(*STARTUP_COLUMNS)
 
 
 def event_log_parse(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Typed event rows keeping page and item fields, written partitioned by log_date."""
-    out_dir = out_dir or new_work_dir(spark, "event_log_parse")
-    raw = app_log(spark, base)
-    quarantine(raw, f"{out_dir}/rejects")
-    rows = event_rows(raw).select(*EVENT_COLUMNS)
-    write_partitioned(rows, f"{out_dir}/events", ["log_date"])
-    return spark.read.schema(rows.schema).parquet(f"{out_dir}/events").select(*EVENT_COLUMNS)
+    """Typed event rows keeping page and item fields, stored partitioned by log_date."""
+    stored = ingest_lines(spark, base, out_dir or new_work_dir(spark, "collector_lines"))
+    return stored.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
+
+
+def rejected_lines(stored: DataFrame) -> DataFrame:
+    """The quarantine of an ingested table: line_id, arrival and text of rejected lines."""
+    return stored.where(F.col("kind") == "rejected").select("line_id", "received_at", "line")
 
 
 def raw_line_contains(spark: SparkSession, base: str,

@@ -138,3 +138,22 @@ def test_profile_upsert_reruns_and_late_lines(spark, tmp_path):
     got = {r.mid: (r.os, r.vs, r.startups, r.first_seen.hour, r.last_seen.hour)
            for r in activity.read_profiles(spark, path, activity.profile_schema(starts)).collect()}
     assert got == {"m1": ("andriod", "2", 3, 9, 12), "m2": ("ios", "1.0", 1, 11, 11)}
+
+
+def test_single_ingest_pass_feeds_reports_and_quarantine(spark, odd_dir, tmp_path):
+    from logbeam.plans import events
+    stored = ingest.ingest_lines(spark, odd_dir, str(tmp_path / "lines"))
+    rejects = ingest.rejected_lines(stored)
+    raw = ingest.app_log(spark, odd_dir)
+    assert rejects.count() == raw.count() - stored.where("kind <> 'rejected'").count()
+    assert rejects.where("line IS NOT NULL").count() == raw.where("line IS NOT NULL").count() - \
+        stored.where("kind <> 'rejected'").count()
+    starts = stored.where("kind = 'startup'")
+    evs = stored.where("kind = 'event'")
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+    assert rows(activity.dau_total_by_date(spark, odd_dir, starts=starts)) == \
+        rows(activity.dau_total_by_date(spark, odd_dir))
+    assert rows(events.event_type_daily_counts(spark, odd_dir, evs=evs)) == \
+        rows(events.event_type_daily_counts(spark, odd_dir))
