@@ -135,3 +135,32 @@ def test_running_os_share_history(spark, tmp_path):
     hist = breakdowns.running_os_share(activity.startups(spark, base)).orderBy("as_of").collect()
     assert [(r.as_of.hour, r.records, r.os_records, round(r.share, 3)) for r in hist] == [
         (11, 2, 1, 0.5), (13, 3, 1, 0.333)]
+
+
+def test_graph_queries_on_stored_tables_match_union_find(spark, odd_dir):
+    from oracle import duckdb_rows
+    from logbeam.plans.sqlparts import with_app_lines
+    _, calls = duckdb_rows(odd_dir, "SELECT call1, call2 FROM call_records")
+    want = union_find(calls)
+    sizes = {}
+    for n, root in want.items():
+        sizes[root] = sizes.get(root, 0) + 1
+    got = {r.number: (r.component, r.size) for r in records.call_graph_components(spark, odd_dir).collect()}
+    assert got == {n: (root, sizes[root]) for n, root in want.items()}
+
+    _, pairs = duckdb_rows(odd_dir, with_app_lines("""
+        SELECT DISTINCT mid, uid FROM app_lines
+        WHERE parsed AND log_type IN ('startup', 'event') AND mid IS NOT NULL AND mid <> ''"""))
+    edges = [("m:" + m, "u:" + u) for m, u in pairs if u]
+    labels = union_find(edges, ["m:" + m for m, _ in pairs])
+    members = {}
+    for node, root in labels.items():
+        members.setdefault(root, []).append(node)
+    expect = {}
+    for nodes in members.values():
+        mids = sorted(n[2:] for n in nodes if n.startswith("m:"))
+        users = sum(1 for n in nodes if n.startswith("u:"))
+        for m in mids:
+            expect[m] = (mids[0], len(mids), users)
+    got = {r.mid: (r.cluster, r.devices, r.users) for r in breakdowns.identity_clusters(spark, odd_dir).collect()}
+    assert got == expect
