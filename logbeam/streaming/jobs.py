@@ -48,13 +48,43 @@ def _chk(root: str, name: str) -> str:
 
 
 def _foreach(df: DataFrame, fn, root: str, name: str, trigger: str, mode: str = "update") -> StreamingQuery:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fn(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return start(df.writeStream.outputMode(mode).foreachBatch(run), _chk(root, name), trigger)
+    """Drain a streaming DataFrame through `fn(batch, batch_id)`.  Each sink
+    reads its micro-batch once; anything it needs afterwards it reads back
+    from what it stored, so the batch is not cached."""
+    return start(df.writeStream.outputMode(mode).foreachBatch(fn), _chk(root, name), trigger)
+
+
+def _valid(lines: DataFrame, kind: str) -> DataFrame:
+    """Valid startups or events of a stream: raw collector lines are parsed
+    here; rows of the ingest stream (with a `kind` column) are already typed."""
+    if "kind" in lines.columns:
+        return lines.where(F.col("kind") == kind)
+    return valid_of_type(parse_app_lines(lines), kind)
+
+
+def start_ingest(lines: DataFrame, root: str, trigger: str = "5 seconds") -> list[StreamingQuery]:
+    """Parse the collector topic once, as a stream, into `<root>/lines`,
+    partitioned by kind (startup, event, other, rejected) and log_date.
+
+    The file sink commits each micro-batch exactly once; other streaming jobs
+    read the folder as a stream of typed rows (`typed_line_stream`) instead of
+    parsing the topic again, and `kind=rejected` is the quarantine.
+    """
+    from logbeam.plans.ingest import typed_lines
+    writer = (typed_lines(lines).writeStream.format("parquet").option("path", f"{root}/lines")
+              .partitionBy("kind", "log_date").outputMode("append"))
+    return [start(writer, _chk(root, "ingest"), trigger)]
+
+
+def typed_line_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ingest stream's typed rows, read back as a stream."""
+    from logbeam.plans.ingest import typed_lines
+    from logbeam.schemas import APP_LOG_RAW
+    schema = typed_lines(spark.createDataFrame([], APP_LOG_RAW)).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{root}/lines")
 
 
 def _quarantine(parsed: DataFrame, root: str, trigger: str) -> StreamingQuery:
@@ -68,11 +98,16 @@ def _window_cols(w: str = "w") -> list:
             date_of(F.col(f"{w}.start")).alias("window_date")]
 
 
-def _touched(spark: SparkSession, path: str, schema, batch: DataFrame, keys: list[str],
+def _touched(spark: SparkSession, path: str, schema, batch_id: int, keys: list[str],
              order: list[str], largest: bool) -> DataFrame:
-    """Current best rows of the windows a batch touched (date partitions pruned)."""
-    touched = batch.select("window_date", "window_start").distinct()
+    """Current best rows of the windows that micro-batch `batch_id` wrote.
+
+    The touched windows are read back from the batch's own files (pruned by
+    batch_id), so the micro-batch itself is not evaluated twice; their
+    versions are then read with the date partitions pruned.
+    """
     stored = read_stored(spark, path, T.StructType(list(schema.fields) + [T.StructField("batch_id", L)]))
+    touched = stored.where(F.col("batch_id") == batch_id).select("window_date", "window_start").distinct()
     versions = stored.join(touched, ["window_date", "window_start"], "left_semi").drop("batch_id")
     carry = [c for c in schema.names if c not in keys]
     return best_per_key(versions, keys, order, carry, largest=largest).select(*schema.names)
@@ -87,14 +122,14 @@ def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
                      lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
     """Daily active devices from the collector topic.
 
-    Three queries share the source: rejected lines are quarantined; valid
-    startups are reduced per UTC day and device to the startup with the
+    Valid startups are reduced per UTC day and device to the startup with the
     smallest (ts, line_id), whose changes each micro-batch stores under
-    log_date; and a watermarked deduplication adds each device to its day's
-    seen set exactly once.
+    log_date, and a watermarked deduplication adds each device to its day's
+    seen set exactly once.  Given raw collector lines, a third query
+    quarantines rejected lines; given the ingest stream's typed rows, the
+    topic is not parsed again (the ingest stream keeps the rejects).
     """
-    parsed = parse_app_lines(lines)
-    starts = valid_of_type(parsed, "startup").select("line_id", "ts", *STARTUP_FIELDS)
+    starts = _valid(lines, "startup").select("line_id", "ts", *STARTUP_FIELDS)
     firsts = (starts.withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 day").alias("day"), "mid")
               .agg(F.min(F.struct("ts", "line_id", "uid", "os", "area", "ch", "vs")).alias("f")))
@@ -113,9 +148,11 @@ def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
                             F.concat(F.lit("dau:"), date_of("day").cast("string")).alias("set_key"))
         write_batch(rows, f"{root}/seen", batch_id, ["set_key"])
 
-    return [_quarantine(parsed, root, trigger),
-            _foreach(firsts, detail_sink, root, "dau", trigger),
-            _foreach(new_members, seen_sink, root, "seen", trigger, mode="append")]
+    queries = [_foreach(firsts, detail_sink, root, "dau", trigger),
+               _foreach(new_members, seen_sink, root, "seen", trigger, mode="append")]
+    if "kind" not in lines.columns:
+        queries.append(_quarantine(parse_app_lines(lines), root, trigger))
+    return queries
 
 
 def read_dau_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +175,7 @@ def start_region_device_os(lines: DataFrame, root: str, area: str = "beijing",
     The state store drops pairs already seen, so each pair is emitted once, in
     the micro-batch that first sees it, and stored under that batch.
     """
-    starts = valid_of_type(parse_app_lines(lines), "startup").where(F.col("area") == area)
+    starts = _valid(lines, "startup").where(F.col("area") == area)
     pairs = starts.select("os", "mid").dropDuplicates(["os", "mid"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -168,8 +205,7 @@ def start_region_user_period(lines: DataFrame, root: str, area: str = "beijing",
     period replaces earlier ones.
     """
     spark = lines.sparkSession
-    starts = (valid_of_type(parse_app_lines(lines), "startup")
-              .where((F.col("area") == area) & non_empty(F.col("uid"))))
+    starts = _valid(lines, "startup").where((F.col("area") == area) & non_empty(F.col("uid")))
     kept = (starts.withWatermark("ts", lateness)
             .groupBy(F.window("ts", period).alias("w"), "uid")
             .agg(F.min(F.struct("ts", "line_id", "os")).alias("k")))
@@ -177,7 +213,7 @@ def start_region_user_period(lines: DataFrame, root: str, area: str = "beijing",
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*_window_cols(), "uid", "k.*").select(*KEPT_SCHEMA.names)
         write_batch(rows, f"{root}/kept", batch_id, ["window_date"])
-        current = _touched(spark, f"{root}/kept", KEPT_SCHEMA, rows, ["window_start", "uid"],
+        current = _touched(spark, f"{root}/kept", KEPT_SCHEMA, batch_id, ["window_start", "uid"],
                            ["ts", "line_id"], largest=False)
         counts = current.groupBy("window_start", "window_end", "os").agg(F.count(F.lit(1)).alias("users"))
         write_batch(counts, f"{root}/counts", batch_id)
@@ -199,7 +235,7 @@ def start_region_os_share(lines: DataFrame, root: str, area: str = "beijing", os
     micro-batch writes its running figures as a JSON text file under its
     batch id.
     """
-    starts = valid_of_type(parse_app_lines(lines), "startup").where(F.col("area").contains(area))
+    starts = _valid(lines, "startup").where(F.col("area").contains(area))
     figures = starts.agg(F.count(F.lit(1)).alias("records"),
                          F.count_if(F.col("os").contains(os)).alias("os_records"))
 
@@ -235,7 +271,7 @@ def start_online_devices(lines: DataFrame, root: str, size: str = "50 seconds",
     keyed by window, and the latest write for a window wins.
     """
     spark = lines.sparkSession
-    ev = valid_of_type(parse_app_lines(lines), "event").select("line_id", "ts", *EVENT_FIELDS)
+    ev = _valid(lines, "event").select("line_id", "ts", *EVENT_FIELDS)
     counts = (ev.withWatermark("ts", lateness)
               .groupBy(F.window("ts", size, slide).alias("w"), "mid")
               .agg(F.count(F.lit(1)).alias("n")))
@@ -243,7 +279,7 @@ def start_online_devices(lines: DataFrame, root: str, size: str = "50 seconds",
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*_window_cols(), "mid", "n").select(*DEVICE_WINDOWS.names)
         write_batch(rows, f"{root}/device_windows", batch_id, ["window_date"])
-        current = _touched(spark, f"{root}/device_windows", DEVICE_WINDOWS, rows, ["window_start", "mid"],
+        current = _touched(spark, f"{root}/device_windows", DEVICE_WINDOWS, batch_id, ["window_start", "mid"],
                            ["n"], largest=True)
         online = (current.where(F.col("n") >= min_events)
                   .groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("online")))
@@ -264,7 +300,7 @@ def start_online_sessions(lines: DataFrame, root: str, gap: str = "5 minutes", t
     behind the watermark are dropped, so the lateness must cover the topic's
     delays.  Closed sessions are appended by the exactly-once file sink.
     """
-    ev = valid_of_type(parse_app_lines(lines), "event").select("mid", "ts")
+    ev = _valid(lines, "event").select("mid", "ts")
     sess = (ev.withWatermark("ts", lateness)
             .groupBy("mid", F.session_window("ts", gap).alias("s"))
             .agg(F.count(F.lit(1)).alias("events"))

@@ -198,3 +198,17 @@ def test_top_words_of_closed_windows_only(spark, tmp_path):
     closed = jobs.read_top_words(spark, root, closed_before=mark.replace("T", " ").rstrip("Z"))
     assert {r.word for r in closed.collect()} == {"a", "b"}
     assert {r.word for r in jobs.read_top_words(spark, root).collect()} == {"a", "b", "c"}
+
+
+def test_jobs_read_the_ingest_stream_without_parsing_again(spark, small_dir, tmp_path):
+    from logbeam.plans.activity import dau_detail, startups
+    ingest_root, dau_root = str(tmp_path / "ingest"), str(tmp_path / "dau")
+    drain(spark, small_dir, jobs.start_ingest, ingest_root)
+    typed = jobs.typed_line_stream(spark, ingest_root)
+    finish(jobs.start_dau_stream(typed, dau_root, trigger=AVAILABLE_NOW))
+    got = sorted(map(tuple, jobs.read_dau_detail(spark, dau_root).collect()), key=repr)
+    want = sorted(map(tuple, dau_detail(startups(spark, small_dir)).collect()), key=repr)
+    assert got == want
+    rejected = spark.read.parquet(f"{ingest_root}/lines").where("kind = 'rejected'").count()
+    raw = spark.read.parquet(f"{small_dir}/app_log_raw.parquet")
+    assert rejected == raw.count() - spark.read.parquet(f"{ingest_root}/lines").where("kind <> 'rejected'").count()
