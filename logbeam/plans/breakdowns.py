@@ -47,17 +47,19 @@ def os_version_reports(counts: DataFrame) -> dict[str, DataFrame]:
     return {"os": os_table, **per_os}
 
 
-def parquet_table_writer(folder: str) -> Callable[[DataFrame, str], str]:
-    """A writer that replaces `<folder>/<table>` on every call, like a JDBC overwrite."""
-    def write(df: DataFrame, table: str) -> str:
+def parquet_table_writer(folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A writer that replaces `<folder>/<table>` on every call and returns the
+    stored table; `sinks.jdbc.jdbc_table_writer(url, "overwrite")` does the
+    same against a database."""
+    def write(df: DataFrame, table: str) -> DataFrame:
         path = f"{folder}/{table}"
         df.write.mode("overwrite").parquet(path)
-        return path
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     return write
 
 
 def os_version_report_job(spark: SparkSession, base: str,
-                          writer: Callable[[DataFrame, str], str] | None = None,
+                          writer: Callable[[DataFrame, str], DataFrame] | None = None,
                           starts: DataFrame | None = None) -> DataFrame:
     """Startup records per OS and per version within ios and andriod, as three tables.
 
@@ -68,13 +70,12 @@ def os_version_report_job(spark: SparkSession, base: str,
     writer = writer or parquet_table_writer(new_work_dir(spark, "os_version_report"))
     counts = version_counts(startups(spark, base, starts)).cache()
     try:
-        paths = {name: writer(df, name) for name, df in os_version_reports(counts).items()}
+        stored = {name: writer(df, name) for name, df in os_version_reports(counts).items()}
     finally:
         counts.unpersist()
     out = None
-    for name, path in paths.items():
-        t = spark.read.parquet(path).select(F.lit(name).alias("report"), "name",
-                                            F.col("num").cast("bigint"))
+    for name, table in stored.items():
+        t = table.select(F.lit(name).alias("report"), "name", F.col("num").cast("bigint"))
         out = t if out is None else out.unionByName(t)
     return out
 

@@ -19,7 +19,8 @@ from logbeam.session import new_work_dir
 from logbeam.sinks.files import append_csv, write_snapshot, write_text
 from logbeam.sources.tables import read_table
 
-TableWriter = Callable[[DataFrame, str], str]
+# Writes a result table under a name and returns the stored table.
+TableWriter = Callable[[DataFrame, str], DataFrame]
 
 # ---------------------------------------------------------------- calls
 
@@ -37,11 +38,12 @@ def contact_directory(contacts: DataFrame) -> DataFrame:
 
 
 def snapshot_writer(folder: str) -> TableWriter:
-    """Writes `<folder>/<table>` as a new table, failing if it already exists."""
-    def write(df: DataFrame, table: str) -> str:
+    """Writes `<folder>/<table>` as a new table, failing if it already exists;
+    `sinks.jdbc.jdbc_table_writer(url)` does the same against a database."""
+    def write(df: DataFrame, table: str) -> DataFrame:
         path = f"{folder}/{table}"
         write_snapshot(df, path)
-        return path
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     return write
 
 
@@ -55,7 +57,7 @@ def call_record_job(spark: SparkSession, base: str, prefix: str = "156",
     src = source if source is not None else calls(spark, base)
     hits = src.where(F.col("call1").startswith(prefix)).select("call1", "call2", "ctime", "duration")
     writer = writer or snapshot_writer(new_work_dir(spark, "call_record_job"))
-    return spark.read.parquet(writer(hits, "calls_by_prefix"))
+    return writer(hits, "calls_by_prefix")
 
 
 def calls_at_second(spark: SparkSession, base: str, ctime: str = "20240315120000",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 
@@ -16,3 +18,13 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str, properties: dict
     if column_types:
         w = w.option("createTableColumnTypes", column_types)
     w.jdbc(url, table, properties=dict(properties or {}))
+
+
+def jdbc_table_writer(url: str, mode: str = "errorifexists", properties: dict | None = None,
+                      column_types: str | None = None) -> Callable[[DataFrame, str], DataFrame]:
+    """A table writer for the jobs that store result tables: writes `df` to the
+    database table and returns that table read back."""
+    def write(df: DataFrame, table: str) -> DataFrame:
+        write_jdbc(df, url, table, mode, properties, column_types=column_types)
+        return df.sparkSession.read.jdbc(url, table, properties=dict(properties or {}))
+    return write

@@ -451,7 +451,7 @@ def read_collector_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_feed(lines: DataFrame) -> DataFrame:
     """'mid,ts' text values of valid startups, ts in epoch milliseconds."""
-    starts = valid_of_type(parse_app_lines(lines), "startup")
+    starts = _valid(lines, "startup")
     return starts.select("line_id", F.lit(None).cast("string").alias("key"),
                          F.concat_ws(",", "mid", F.unix_millis("ts").cast("string")).alias("value"))
 
