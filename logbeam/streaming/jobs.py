@@ -130,6 +130,9 @@ def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
     topic is not parsed again (the ingest stream keeps the rejects).
     """
     starts = _valid(lines, "startup").select("line_id", "ts", *STARTUP_FIELDS)
+    # per micro-batch audit in the query progress: startup rows that reached
+    # the job, before the day's deduplication
+    starts = starts.observe("dau_audit", F.count(F.lit(1)).alias("startup_rows"))
     firsts = (starts.withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 day").alias("day"), "mid")
               .agg(F.min(F.struct("ts", "line_id", "uid", "os", "area", "ch", "vs")).alias("f")))
@@ -155,6 +158,13 @@ def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
     return queries
 
 
+def dau_audit(query: StreamingQuery) -> dict:
+    """The last micro-batch's audit of the DAU detail query: startup rows in."""
+    progress = query.lastProgress or {}
+    row = (progress.get("observedMetrics") or {}).get("dau_audit")
+    return row.asDict() if hasattr(row, "asDict") else dict(row or {})
+
+
 def read_dau_detail(spark: SparkSession, root: str) -> DataFrame:
     """One row per (log_date, mid): the earliest stored version."""
     best = read_best(spark, f"{root}/detail", DETAIL_SCHEMA, ["log_date", "mid"], ["ts", "line_id"])
