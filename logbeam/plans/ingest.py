@@ -63,6 +63,12 @@ def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     return spark.read.schema(lines.schema).parquet(out_dir)
 
 
+def collector_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every collector line once, typed and classified by kind, as stored by the
+    single ingest pass (a fresh table under the work folder by default)."""
+    return ingest_lines(spark, base, out_dir or new_work_dir(spark, "collector_lines"))
+
+
 def startup_log_parse(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Typed startup rows, stored partitioned by log_date; rejects quarantined.
 
@@ -144,6 +150,17 @@ FROM startups""")
 EVENT_LOG_PARSE_SQL = with_app_lines("""
 SELECT line_id, mid, uid, os, appid, area, evid, pgid, npgid, itemid, ts, log_date FROM events""")
 
+COLLECTOR_LINES_SQL = with_app_lines("""
+SELECT line_id, received_at, CASE WHEN NOT parsed THEN line END AS line, log_type, mid, uid, os, appid,
+       area, ch, vs, evid, pgid, npgid, itemid, ts, strftime(ts, '%H') AS log_hour,
+       strftime(ts, '%H:%M') AS log_hour_minute,
+       CASE WHEN NOT parsed THEN 'rejected'
+            WHEN mid IS NOT NULL AND mid <> '' AND log_type = 'startup' THEN 'startup'
+            WHEN mid IS NOT NULL AND mid <> '' AND log_type = 'event' THEN 'event'
+            ELSE 'other' END AS kind,
+       CAST(ts AS DATE) AS log_date
+FROM app_lines""")
+
 RAW_LINE_CONTAINS_SQL = """
 SELECT line_id, line FROM app_log_raw
 WHERE contains(line, 'startup') AND contains(line, 'ios')"""

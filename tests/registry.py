@@ -6,6 +6,7 @@ from logbeam.streaming import replay
 BATCH = [
     (ingest.startup_log_parse, ingest.STARTUP_LOG_PARSE_SQL),
     (ingest.event_log_parse, ingest.EVENT_LOG_PARSE_SQL),
+    (ingest.collector_lines, ingest.COLLECTOR_LINES_SQL),
     (ingest.raw_line_contains, ingest.RAW_LINE_CONTAINS_SQL),
     (ingest.hourly_line_volume, ingest.HOURLY_LINE_VOLUME_SQL),
     (ingest.log_quality_daily, ingest.LOG_QUALITY_DAILY_SQL),
