@@ -47,11 +47,25 @@ def _chk(root: str, name: str) -> str:
     return f"{root}/_checkpoints/{name}"
 
 
-def _foreach(df: DataFrame, fn, root: str, name: str, trigger: str, mode: str = "update") -> StreamingQuery:
-    """Drain a streaming DataFrame through `fn(batch, batch_id)`.  Each sink
-    reads its micro-batch once; anything it needs afterwards it reads back
-    from what it stored, so the batch is not cached."""
-    return start(df.writeStream.outputMode(mode).foreachBatch(fn), _chk(root, name), trigger)
+def _foreach(df: DataFrame, fn, root: str, name: str, trigger: str, mode: str = "update",
+             reuse: bool = False) -> StreamingQuery:
+    """Drain a streaming DataFrame through `fn(batch, batch_id)`.
+
+    Stateful sinks read their micro-batch once and read anything else back
+    from what they stored, so their batch is not cached.  Stateless sinks that
+    write one batch several times (`reuse`) cache it, so the source is not
+    read and parsed again for every write.
+    """
+    if not reuse:
+        return start(df.writeStream.outputMode(mode).foreachBatch(fn), _chk(root, name), trigger)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return start(df.writeStream.outputMode(mode).foreachBatch(run), _chk(root, name), trigger)
 
 
 def _valid(lines: DataFrame, kind: str) -> DataFrame:
@@ -130,9 +144,6 @@ def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
     topic is not parsed again (the ingest stream keeps the rejects).
     """
     starts = _valid(lines, "startup").select("line_id", "ts", *STARTUP_FIELDS)
-    # per micro-batch audit in the query progress: startup rows that reached
-    # the job, before the day's deduplication
-    starts = starts.observe("dau_audit", F.count(F.lit(1)).alias("startup_rows"))
     firsts = (starts.withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 day").alias("day"), "mid")
               .agg(F.min(F.struct("ts", "line_id", "uid", "os", "area", "ch", "vs")).alias("f")))
@@ -158,13 +169,6 @@ def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
     return queries
 
 
-def dau_audit(query: StreamingQuery) -> dict:
-    """The last micro-batch's audit of the DAU detail query: startup rows in."""
-    progress = query.lastProgress or {}
-    row = (progress.get("observedMetrics") or {}).get("dau_audit")
-    return row.asDict() if hasattr(row, "asDict") else dict(row or {})
-
-
 def read_dau_detail(spark: SparkSession, root: str) -> DataFrame:
     """One row per (log_date, mid): the earliest stored version."""
     best = read_best(spark, f"{root}/detail", DETAIL_SCHEMA, ["log_date", "mid"], ["ts", "line_id"])
@@ -450,7 +454,7 @@ def start_log_collector(lines: DataFrame, root: str, routes: dict[str, str] | No
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("log_date", "batch_id").parquet(f"{root}/ledger"))
 
-    return [_foreach(stamped, sink, root, "collector", trigger, mode="append")]
+    return [_foreach(stamped, sink, root, "collector", trigger, mode="append", reuse=True)]
 
 
 def read_collector_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -212,13 +212,3 @@ def test_jobs_read_the_ingest_stream_without_parsing_again(spark, small_dir, tmp
     rejected = spark.read.parquet(f"{ingest_root}/lines").where("kind = 'rejected'").count()
     raw = spark.read.parquet(f"{small_dir}/app_log_raw.parquet")
     assert rejected == raw.count() - spark.read.parquet(f"{ingest_root}/lines").where("kind <> 'rejected'").count()
-
-
-def test_dau_stream_reports_its_audit(spark, tmp_path):
-    base, root = str(tmp_path / "in"), str(tmp_path / "out")
-    add_file(spark, base, log_rows([startup("m1", "2024-03-15 10:00:00"), startup("m1", "2024-03-15 10:05:00"),
-                                    event("m1", "2024-03-15 10:06:00")]))
-    queries = jobs.start_dau_stream(stream_table(spark, base, TABLE, APP_LOG_RAW), root, trigger=AVAILABLE_NOW)
-    finish(queries)
-    audits = [(p.get("observedMetrics") or {}).get("dau_audit") for p in queries[0].recentProgress]
-    assert {"startup_rows": 2} in [a.asDict() for a in audits if a]
