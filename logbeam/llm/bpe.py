@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from logbeam.llm.store import bound_batches
 from logbeam.sources.tables import read_table
 
 TABLE_WORDS = 1 << 18
@@ -110,6 +111,7 @@ def encode(docs: DataFrame, content: str, text: str = "text", most: int = TABLE_
     `content` is a tokenizer file's content.  Null and empty texts have no ids.
     Other columns stay, but for one named `ids`, which is replaced.
     """
+    bound_batches(docs.sparkSession)
     special = [t.content for t in _tokenizer(content).get_added_tokens_decoder().values()]
     others = [c for c in docs.columns if c not in (text, "ids")]
     pieces = docs.select(*[F.col(f"`{c}`") for c in others], split_pieces(F.col(text), special).alias("pieces"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam.llm.sampling import sample_by_class
+from logbeam.llm.store import bound_batches
 from logbeam.llm.text import fold, runs, text_bytes
 from logbeam.sources.tables import read_table
 
@@ -97,6 +98,7 @@ def fit_quality(texts: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
     About `per_class` labelled rows of each class are used.  None if a class has
     no rows, in which case nothing can be told apart.
     """
+    bound_batches(texts.sparkSession)
     chosen, counts = sample_by_class(labels.select("doc_id", "label"), "label", "doc_id", per_class)
     if not counts.get(0) or not counts.get(1):
         return None

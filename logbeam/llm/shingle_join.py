@@ -23,10 +23,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.llm.store import small_side, store
+from logbeam.llm.store import bound_batches, small_side, store
 from logbeam.llm.text import mix, powers, runs, split_words
 from logbeam.operators.graph import connected_components
 from logbeam.sources.tables import read_table
@@ -34,8 +34,9 @@ from logbeam.sources.tables import read_table
 WORDS = 5
 SIMILARITY = Fraction(3, 4)
 SLOT_BITS = 22
+SKETCH_BITS = 1024
 _PARTS = 64
-_POSTING = np.dtype([("shingle", "<u4"), ("size", "<u4"), ("group", "<i8")])
+_POSTING = np.dtype([("shingle", "<u4"), ("late", "<u1"), ("group", "<i8")])
 
 
 def shingles(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -115,14 +116,20 @@ def _group(size: int, prefix: np.ndarray) -> int:
     return int(mix(prefix.sum(dtype=np.uint64, keepdims=True) + np.uint64(size))[0].astype(np.int64))
 
 
+def _sketch(own: np.ndarray) -> np.ndarray:
+    flips = np.bincount((own >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(bool)).view(np.int64)
+
+
 def _describe(shared, similarity):
     def describe(batches):
         for run in runs(batches):
             rows = [(len(own), _group(len(own), prefix), int(mix(own).sum(dtype=np.uint64).astype(np.int64)),
-                     int(mix(own ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64).astype(np.int64)))
+                     int(mix(own ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64).astype(np.int64)), _sketch(own))
                     for own, prefix in _prefixes(run, shared.value, similarity)]
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-            yield pa.RecordBatch.from_arrays([run.column("doc_id"), *columns], ["doc_id", "n_shingles", "group", "set_a", "set_b"])
+            *numbers, bits = zip(*rows)
+            columns = [*[pa.array(c, pa.int64()) for c in numbers], pa.array(bits, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([run.column("doc_id"), *columns], ["doc_id", "n_shingles", "group", "set_a", "set_b", "bits"])
     return describe
 
 
@@ -138,7 +145,10 @@ def _postings(shared, similarity, buckets):
                         rows = np.empty(len(prefix), np.dtype([("bucket", "<i4"), ("posting", _POSTING)]))
                         rows["bucket"] = (prefix >> np.uint64(32)) % np.uint64(buckets)
                         rows["posting"]["shingle"] = prefix & np.uint64(0xFFFFFFFF)
-                        rows["posting"]["size"], rows["posting"]["group"] = len(own), group
+                        rows["posting"]["group"] = group
+                        # from here on, a set of the same size or larger can no longer share enough
+                        left = len(own) - np.arange(len(prefix))
+                        rows["posting"]["late"] = left * (similarity + 1).numerator < 2 * similarity.numerator * len(own)
                         parts.append(rows)
             if parts:
                 rows = np.concatenate(parts)
@@ -149,23 +159,36 @@ def _postings(shared, similarity, buckets):
     return postings
 
 
-def _meet(similarity):
-    def meet(table: pa.Table) -> pa.Table:
-        """Lists of groups that share a prefix shingle, each distinct list once."""
-        rows = np.concatenate([np.frombuffer(p.as_py(), _POSTING) for p in table["postings"]])
-        rows = rows[np.lexsort((rows["group"], rows["shingle"]))]
-        fresh = np.ones(len(rows), bool)
-        fresh[1:] = (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["group"][1:] != rows["group"][:-1])
-        rows = rows[fresh]
-        starts = np.flatnonzero(np.concatenate([[True], rows["shingle"][1:] != rows["shingle"][:-1]]))
-        sizes = np.diff(np.append(starts, len(rows)))
-        lists = set()
-        for a, n in zip(starts[sizes > 1], sizes[sizes > 1]):
-            size = rows["size"][a:a + n]
-            if n > 2 or min(size) >= similarity * int(max(size)):
-                lists.add(rows["group"][a:a + n].tobytes())
-        return pa.table({"groups": pa.array([np.frombuffer(x, np.int64) for x in lists], pa.list_(pa.int64()))})
-    return meet
+def _meet(table: pa.Table) -> pa.Table:
+    """Lists of groups that share a prefix shingle, each distinct list once.
+
+    The first `early` groups of a list can pair with all others; the rest hold the
+    shingle too late to pair among themselves.
+    """
+    rows = np.concatenate([np.frombuffer(p.as_py(), _POSTING) for p in table["postings"]])
+    rows = rows[np.lexsort((rows["group"], rows["late"], rows["shingle"]))]
+    fresh = np.ones(len(rows), bool)
+    fresh[1:] = (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["group"][1:] != rows["group"][:-1])
+    rows = rows[fresh]
+    starts = np.flatnonzero(np.concatenate([[True], rows["shingle"][1:] != rows["shingle"][:-1]]))
+    sizes = np.diff(np.append(starts, len(rows)))
+    early = np.add.reduceat(1 - rows["late"].astype(np.int64), starts)
+    chosen = (sizes > 1) & (early > 0)
+    lists = {(int(e), rows["group"][a:a + n].tobytes()) for a, n, e in zip(starts[chosen], sizes[chosen], early[chosen])}
+    return pa.table({"early": pa.array([e for e, _ in lists], pa.int32()),
+                     "groups": pa.array([np.frombuffer(x, np.int64) for _, x in lists], pa.list_(pa.int64()))})
+
+
+def _may_match(a: str, b: str, similarity: Fraction) -> Column:
+    """False if two sets cannot be similar enough, going by sizes and bit sketches.
+
+    Each shingle flips one bit of its set's sketch, so two sets differ in at least
+    as many shingles as their sketches do in bits.
+    """
+    sizes = [F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")]
+    apart = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    up, down = similarity.numerator, similarity.denominator
+    return (down * F.least(*sizes) >= up * F.greatest(*sizes)) & ((up + down) * apart <= (down - up) * (sizes[0] + sizes[1]))
 
 
 def _whole_sets(batches):
@@ -183,20 +206,20 @@ def _similar(similarity):
                 a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
                 both = np.concatenate([a, b])
                 both.sort()
-                common = int((both[1:] == both[:-1]).sum())
+                common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(similarity.denominator * common >= similarity.numerator * (len(a) + len(b) - common))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
     return similar
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (src, dst) whose whole sets are similar enough."""
-    first = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("set_a"))
-    second = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("set_b"))
-    limit = float(similarity) - 1e-9
-    close = F.least(F.length("set_a"), F.length("set_b")) >= limit * F.greatest(F.length("set_a"), F.length("set_b"))
-    both = pairs.join(first, "src").join(second, "dst").where(close).select("src", "dst", "set_a", "set_b")
-    return store(both.mapInArrow(_similar(similarity), "src long, dst long"), "shingle-links")
+def _verify(pairs: DataFrame, docs: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs (src, dst) of documents whose whole sets are similar enough."""
+    pairs = store(pairs, "shingle-pairs")
+    ends = store(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "shingle-ends")
+    texts = docs.join(small_side(ends), "doc_id").select("doc_id", "text")
+    sets = store(texts.mapInArrow(_whole_sets, "doc_id long, shingles binary"), "shingle-whole")
+    both = pairs.join(sets.toDF("src", "set_a"), "src").join(sets.toDF("dst", "set_b"), "dst")
+    return store(both.select("src", "dst", "set_a", "set_b").mapInArrow(_similar(similarity), "src long, dst long"), "shingle-links")
 
 
 def near_duplicates(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
@@ -206,46 +229,47 @@ def near_duplicates(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataF
     component_id is the smallest doc_id that links reach.  Null texts and texts
     without words are linked with nothing.  Equal rows give equal rows.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels, total = _frequencies(docs)
     shared = docs.sparkSession.sparkContext.broadcast(levels)
     buckets = max(256, total // 4_000_000)
-    rows = store(docs.mapInArrow(_describe(shared, similarity), "doc_id long, n_shingles long, `group` long, set_a long, set_b long"),
-                 "shingle-sets")
-    # one document stands for all with the same set
+    rows = store(docs.mapInArrow(_describe(shared, similarity), (
+        "doc_id long, n_shingles long, `group` long, set_a long, set_b long, bits array<long>")), "shingle-sets")
+    # one document stands for all with the same set, and one set for its group
     same = ["n_shingles", "set_a", "set_b"]
-    sets = store(rows.where("n_shingles > 0").groupBy(*same, "group").agg(F.min("doc_id").alias("member")), "shingle-members")
-    groups = sets.groupBy("group").agg(F.min("member").alias("head"), F.count(F.lit(1)).alias("members"))
+    sets = store(rows.where("n_shingles > 0").groupBy(*same, "group").agg(
+        F.min("doc_id").alias("member"), F.first("bits").alias("bits")), "shingle-members")
+    heads = store(sets.groupBy("group").agg(F.min(F.struct("member", "n_shingles", "bits")).alias("head"),
+                                            F.count(F.lit(1)).alias("members")), "shingle-groups")
     met = docs.mapInArrow(_postings(shared, similarity, buckets), "bucket int, postings binary").groupBy("bucket").applyInArrow(
-        _meet(similarity), "groups array<long>")
+        _meet, "early int, groups array<long>")
     lists = store(met.distinct(), "shingle-lists")
 
     # compare each list's groups with its first, and each group's members with its head
-    stars = lists.select(F.element_at("groups", 1).alias("a"), F.explode(F.slice("groups", 2, F.size("groups") - 1)).alias("b")).distinct()
-    heads = groups.select("group", "head")
-    across = stars.join(heads.toDF("a", "src"), "a").join(heads.toDF("b", "dst"), "b").select("src", "dst")
-    crowded = sets.join(groups.where("members > 1").select("group", "head"), "group").select("group", "head", "member")
-    within = crowded.where("head != member").select(F.col("head").alias("src"), F.col("member").alias("dst"))
-    pairs = store(across.unionByName(within), "shingle-pairs")
-    wanted = (lists.select(F.explode("groups").alias("group")).distinct().join(sets, "group").select("member")
-              .unionByName(crowded.select("member")).distinct().withColumnRenamed("member", "doc_id"))
-    texts = docs.join(small_side(store(wanted, "shingle-wanted")), "doc_id").select("doc_id", "text")
-    whole = store(texts.mapInArrow(_whole_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-whole")
-    links = _verify(pairs, whole, similarity)
+    stars = lists.select(F.element_at("groups", 1).alias("first"),
+                         F.explode(F.slice("groups", 2, F.size("groups") - 1)).alias("other")).distinct()
+    a, b = heads.select(F.col("group").alias("first"), F.col("head").alias("a")), heads.select(F.col("group").alias("other"), F.col("head").alias("b"))
+    across = stars.join(a, "first").join(b, "other").where(_may_match("a", "b", similarity))
+    crowded = sets.alias("b").join(heads.where("members > 1").select("group", F.col("head").alias("a")), "group")
+    within = crowded.where((F.col("a.member") != F.col("b.member")) & _may_match("a", "b", similarity))
+    ends = [F.col("a.member").alias("src"), F.col("b.member").alias("dst")]
+    links = _verify(across.select(*ends).unionByName(within.select(*ends)), docs, similarity)
     parts = connected_components(links).toDF("member", "part")
 
     # what a list still keeps apart is compared pair by pair
-    longer = lists.where(F.size("groups") > 2).select(F.xxhash64("groups").alias("list"), F.explode("groups").alias("group"))
-    listed = longer.join(sets, "group").select("list", "member", "n_shingles").unionByName(
-        sets.join(groups.where("members > 2").select("group"), "group").select(F.col("group").alias("list"), "member", "n_shingles"))
-    listed = listed.join(parts, "member", "left").withColumn("part", F.coalesce("part", "member"))
+    longer = lists.where(F.size("groups") > 2).select(F.xxhash64("groups", "early").alias("list"), "early",
+                                                      F.posexplode("groups").alias("at", "group"))
+    longer = longer.select("list", "group", (F.col("at") >= F.col("early")).alias("late"))
+    large = heads.where("members > 2").select(F.col("group").alias("list"), "group", F.lit(False).alias("late"))
+    listed = longer.unionByName(large).join(sets, "group").join(parts, "member", "left").select(
+        "list", "late", "member", "n_shingles", "bits", F.coalesce("part", "member").alias("part"))
     apart = listed.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("list")
-    open_rows = store(listed.join(apart, "list"), "shingle-open")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    near = F.least("a.n_shingles", "b.n_shingles") >= (float(similarity) - 1e-9) * F.greatest("a.n_shingles", "b.n_shingles")
+    still = store(listed.join(apart, "list"), "shingle-open")
+    a, b = still.alias("a"), still.alias("b")
     rest = a.join(b, (F.col("a.list") == F.col("b.list")) & (F.col("a.member") < F.col("b.member")) & (
-        F.col("a.part") != F.col("b.part")) & near).select(F.col("a.member").alias("src"), F.col("b.member").alias("dst")).distinct()
-    more = _verify(rest, whole, similarity)
+        F.col("a.part") != F.col("b.part")) & ~(F.col("a.late") & F.col("b.late")) & _may_match("a", "b", similarity))
+    more = _verify(rest.select(*ends).distinct(), docs, similarity)
     if more.limit(1).count():
         parts = connected_components(links.unionByName(more)).toDF("member", "part")
 

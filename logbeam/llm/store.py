@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam.session import new_work_dir
@@ -22,3 +22,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """Mark a stored, narrow table for broadcast if it has at most `rows` rows; beyond that it is shuffled."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def bound_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Let Python workers get texts a few megabytes at a time.
+
+    By default a batch may hold 10,000 texts, which is too much for workers that
+    share an executor's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
