@@ -2,32 +2,43 @@
 
 A line is *parsed* when it is one JSON object.  Key order and unknown keys do
 not matter.  The effective time `ts` is the object's epoch-millisecond `ts`, or
-the arrival time when the object has none.  A *valid* startup or event has the
-matching `type` and a non-empty `mid`.
+the arrival time when the object has none or one beyond the year 9999.  A *valid*
+startup or event has the matching `type` and a non-empty string `mid`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from logbeam.functions.timecols import derive_time_columns
-from logbeam.schemas import APP_OBJECT, CORRUPT_COLUMN
+from logbeam.schemas import APP_OBJECT
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_MARK = "_end_of_line"
+_LATEST_MS = 253402300799999  # the last millisecond of the year 9999
 
 STARTUP_FIELDS = ["mid", "uid", "os", "appid", "area", "ch", "vs"]
 EVENT_FIELDS = ["mid", "uid", "os", "appid", "area", "evid"]
 
 
-def parse_object(line: Column | str) -> Column:
-    """The line as a struct of text fields; null or flagged corrupt if not one object."""
-    return F.from_json(F.col(line) if isinstance(line, str) else line, APP_OBJECT, _OPTIONS)
+def parse_object(line: Column | str, schema: StructType = APP_OBJECT) -> Column:
+    """The line as a struct with the fields of `schema`; null unless it is one JSON object.
 
-
-def is_parsed(obj: Column) -> Column:
-    """True when the parsed struct came from one JSON object."""
-    return obj.isNotNull() & obj[CORRUPT_COLUMN].isNull()
+    A JSON reader stops after the first value and ignores what follows.  So the
+    line is read as the only element of a list, and behind it must come a mark
+    made from the line's own hash, which no line can hold itself.
+    """
+    text = F.col(line) if isinstance(line, str) else line
+    mark = F.xxhash64(text, F.lit(5)).cast("string")
+    wrapped = F.concat(F.lit("[["), text, F.lit('],[{"%s":"' % _MARK), mark, F.lit('"}]]'))
+    fields = StructType([*schema.fields, StructField(_MARK, StringType())])
+    read = F.from_json(wrapped, ArrayType(ArrayType(fields)), {"allowSingleQuotes": "false"})
+    # the generator-free form of "let": one element, read once, then checked
+    found = F.transform(F.array(read), lambda r: F.when(
+        (F.size(r) == 2) & (F.size(F.get(r, F.lit(0))) == 1) & (F.get(F.get(r, F.lit(1)), F.lit(0))[_MARK] == mark),
+        F.get(F.get(r, F.lit(0)), F.lit(0))))
+    return F.get(found, F.lit(0))
 
 
 def non_empty(c: Column) -> Column:
@@ -45,10 +56,13 @@ def parse_app_lines(df: DataFrame, line: str = "line", received_at: str = "recei
     out = df.select("*", F.explode(F.array(obj)).alias("_obj"))
     o = F.col("_obj")
     ts_ms = o["ts"].try_cast("bigint")
+    ts_ms = F.when(F.abs(ts_ms) <= _LATEST_MS, ts_ms)
+    mid = F.when(F.schema_of_variant(o["mid"]) == "STRING", o["mid"].try_cast("string"))
     cols = {
-        "parsed": is_parsed(o),
+        "parsed": o.isNotNull(),
         "log_type": o["type"],
-        **{k: o[k] for k in ["mid", "uid", "os", "appid", "area", "ch", "vs", "evid", "msg"]},
+        "mid": mid,
+        **{k: o[k] for k in ["uid", "os", "appid", "area", "ch", "vs", "evid", "msg"]},
         **{k: o[k].try_cast("int") for k in ["pgid", "npgid", "itemid"]},
         "ts_ms": ts_ms,
         "ts": F.coalesce(F.timestamp_millis(ts_ms), F.col(received_at)),

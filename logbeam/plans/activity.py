@@ -263,42 +263,49 @@ PROFILE_FIELDS = ["uid", "os", "area", "ch", "vs"]
 
 
 def _profile_parts(starts: DataFrame) -> DataFrame:
-    """Per device: latest startup (by ts, then line_id), first and last seen, count,
-    and the largest line_id counted."""
+    """Per device: latest startup (by ts, then line_id), first and last seen, count."""
     return (starts.groupBy("mid")
             .agg(F.max(F.struct("ts", "line_id", *PROFILE_FIELDS)).alias("latest"),
                  F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
-                 F.count(F.lit(1)).alias("startups"), F.max("line_id").alias("max_line_id")))
+                 F.count(F.lit(1)).alias("startups")))
+
+
+def _positions(starts: DataFrame) -> DataFrame:
+    """The largest line_id per topic partition, which line_id holds in its high bits."""
+    return starts.groupBy(F.shiftright("line_id", 40).alias("part")).agg(F.max("line_id").alias("done"))
 
 
 def upsert_profiles(spark: SparkSession, path: str, starts: DataFrame) -> None:
     """Merge a load of startups into the stored profile table at `path`, by mid.
 
-    Lines carry increasing topic positions, so a line at or below a device's
-    largest counted line_id was merged before: skipping those makes a rerun of
-    a load leave the table unchanged, while later lines (including late ones,
-    which get new positions) are added.  The merged table is checkpointed
-    before it replaces the stored one.
+    Positions grow within a topic partition, so a line at or below the largest
+    merged one of its partition was merged before: skipping those makes a rerun
+    of a load leave the table unchanged, while later lines (including late ones,
+    which get new positions) are added, whichever partition they came through.
+    Loads must follow each partition in order.  The positions are stored beside
+    the profiles as rows without a device, one per topic partition.  The merged
+    table is checkpointed before it replaces the stored one.
     """
-    parts_schema = _profile_parts(starts).schema
-    stored = read_stored(spark, path, parts_schema)
-    seen = stored.select("mid", F.col("max_line_id").alias("_done"))
-    fresh = (starts.join(seen, "mid", "left")
-             .where(F.col("_done").isNull() | (F.col("line_id") > F.col("_done"))).drop("_done"))
-    both = stored.unionByName(_profile_parts(fresh))
+    stored = read_stored(spark, path, profile_schema(starts))
+    done = stored.where("part is not null").select("part", "done")
+    seen = F.broadcast(done.select(F.col("part").alias("_part"), F.col("done").alias("_done")))
+    fresh = (starts.join(seen, F.shiftright("line_id", 40) == F.col("_part"), "left")
+             .where(F.col("_done").isNull() | (F.col("line_id") > F.col("_done"))).drop("_part", "_done"))
+    both = stored.where("part is null").drop("part", "done").unionByName(_profile_parts(fresh))
     merged = (both.groupBy("mid")
               .agg(F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"),
-                   F.max("last_seen").alias("last_seen"), F.sum("startups").cast("bigint").alias("startups"),
-                   F.max("max_line_id").alias("max_line_id")))
+                   F.max("last_seen").alias("last_seen"), F.sum("startups").cast("bigint").alias("startups")))
+    positions = done.unionByName(_positions(fresh)).groupBy("part").agg(F.max("done").alias("done"))
+    merged = merged.unionByName(positions, allowMissingColumns=True)
     cut_lineage(merged).write.mode("overwrite").parquet(path)
 
 
 def profile_schema(starts: DataFrame):
-    return _profile_parts(starts).schema
+    return _profile_parts(starts).unionByName(_positions(starts), allowMissingColumns=True).schema
 
 
 def read_profiles(spark: SparkSession, path: str, schema) -> DataFrame:
-    p = read_stored(spark, path, schema)
+    p = read_stored(spark, path, schema).where("part is null")
     return p.select("mid", *[F.col(f"latest.{c}").alias(c) for c in PROFILE_FIELDS],
                     "first_seen", "last_seen", "startups")
 

@@ -9,12 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logbeam.functions.applog import is_parsed
+from logbeam.functions.applog import parse_object
 from logbeam.functions.text import access_page, digits_value, normalise_phone
 from logbeam.operators.graph import connected_components
 from logbeam.operators.numbering import number_rows
 from logbeam.operators.topk import top_k, top_k_per_group
-from logbeam.schemas import CORRUPT_COLUMN, PERSON, PERSON_KEYS
+from logbeam.schemas import PERSON, PERSON_KEYS
 from logbeam.session import new_work_dir
 from logbeam.sinks.files import append_csv, write_snapshot, write_text
 from logbeam.sources.tables import read_table
@@ -143,10 +143,8 @@ def unknown_number_calls(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_people(lines: DataFrame, line: str = "line") -> DataFrame:
     """Person rows of lines that are one JSON object, and a `parsed` flag."""
-    obj = F.from_json(F.col(line), PERSON,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    return lines.withColumn("_p", obj).select(
-        line, is_parsed(F.col("_p")).alias("parsed"), *[F.col(f"_p.{k}").alias(k) for k in PERSON_KEYS])
+    return lines.select(line, F.explode(F.array(parse_object(line, PERSON))).alias("_p")).select(
+        line, F.col("_p").isNotNull().alias("parsed"), *[F.col(f"_p.{k}").alias(k) for k in PERSON_KEYS])
 
 
 def people(spark: SparkSession, base: str) -> DataFrame:

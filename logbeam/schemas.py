@@ -14,18 +14,18 @@ APP_LOG_RAW = struct(("line_id", L), ("received_at", T.TimestampType()), ("line"
 
 # Every key an app object may carry.  All are read as text so that a value of an
 # unexpected JSON type never makes a well-formed object unreadable; numbers are
-# converted afterwards with try_cast.
+# converted afterwards with try_cast.  Only the device id keeps its JSON type,
+# because an id that is not a string is not valid.
 APP_OBJECT_KEYS = ["type", "mid", "uid", "os", "appid", "area", "ch", "vs", "ts",
                    "evid", "pgid", "npgid", "itemid", "msg"]
-CORRUPT_COLUMN = "_corrupt_record"
-APP_OBJECT = struct(*[(k, S) for k in APP_OBJECT_KEYS], (CORRUPT_COLUMN, S))
+APP_OBJECT = struct(*[(k, T.VariantType() if k == "mid" else S) for k in APP_OBJECT_KEYS])
 
 ACTIVITY = struct(("id", S), ("time", L))
 SEEN_SET = struct(("set_key", S), ("member", S))
 CALL = struct(("call1", S), ("call2", S), ("ctime", S), ("duration", S))
 CONTACT = struct(("name", S), ("tel", S))
 PERSON_KEYS = ["address", "name", "phone", "sex"]
-PERSON = struct(*[(k, S) for k in PERSON_KEYS], (CORRUPT_COLUMN, S))
+PERSON = struct(*[(k, S) for k in PERSON_KEYS])
 SCORE = struct(("banji", S), ("name", S), ("chengji", L))
 TEXT_LINE = struct(("line", S))
 WORD_LINE = struct(("ts", T.TimestampType()), ("value", S))

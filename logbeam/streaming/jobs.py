@@ -10,10 +10,11 @@ batch id (`sinks.keyed.write_batch`), so the work per micro-batch grows with
 the batch, not with the stored history, and a replayed batch overwrites its
 own files.  Readers take the best version per key; because the aggregates are
 monotone (earliest startup, running counts) that is the current value, also
-for windows still open when a bounded replay ends.  Sets that must hold each
-member once are fed by watermarked deduplication, which emits a member only
-the first time it is seen.  Watermarks bound the state and drop rows later
-than the allowed lateness.
+for windows still open when a bounded replay ends.
+
+Jobs that must count every row keep no state: a watermark would follow the
+fastest clock and drop what ordinary devices send afterwards.  They reduce each micro-batch by itself
+and store partial results; readers take the earliest or add counts up.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from logbeam.functions.applog import (EVENT_FIELDS, STARTUP_FIELDS, is_parsed, non_empty,
+from logbeam.functions.applog import (STARTUP_FIELDS, non_empty,
                                       parse_app_lines, parse_object, valid_of_type)
 from logbeam.functions.text import words
 from logbeam.functions.timecols import MS_PER_DAY, date_of, hour_of
@@ -31,7 +32,7 @@ from logbeam.operators.dedup import best_per_key
 from logbeam.plans.detail import DETAIL_SCHEMA
 from logbeam.plans.windows import rank_words
 from logbeam.schemas import DETAIL_COLUMNS, struct
-from logbeam.sinks.keyed import read_best, read_latest, read_stored, write_batch
+from logbeam.sinks.keyed import add_members, read_best, read_latest, read_stored, write_batch
 from logbeam.streaming.runner import start
 
 # Lines reach the topic at most two days after their event time; the default
@@ -112,9 +113,8 @@ def _window_cols(w: str = "w") -> list:
             date_of(F.col(f"{w}.start")).alias("window_date")]
 
 
-def _touched(spark: SparkSession, path: str, schema, batch_id: int, keys: list[str],
-             order: list[str], largest: bool) -> DataFrame:
-    """Current best rows of the windows that micro-batch `batch_id` wrote.
+def _touched(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
+    """All stored rows of the windows that micro-batch `batch_id` wrote.
 
     The touched windows are read back from the batch's own files (pruned by
     batch_id), so the micro-batch itself is not evaluated twice; their
@@ -122,9 +122,7 @@ def _touched(spark: SparkSession, path: str, schema, batch_id: int, keys: list[s
     """
     stored = read_stored(spark, path, T.StructType(list(schema.fields) + [T.StructField("batch_id", L)]))
     touched = stored.where(F.col("batch_id") == batch_id).select("window_date", "window_start").distinct()
-    versions = stored.join(touched, ["window_date", "window_start"], "left_semi").drop("batch_id")
-    carry = [c for c in schema.names if c not in keys]
-    return best_per_key(versions, keys, order, carry, largest=largest).select(*schema.names)
+    return stored.join(touched, ["window_date", "window_start"], "left_semi").drop("batch_id")
 
 
 # ------------------------------------------------------------------ DAU
@@ -139,28 +137,32 @@ def start_dau_stream(lines: DataFrame, root: str, trigger: str = "5 seconds",
     Valid startups are reduced per UTC day and device to the startup with the
     smallest (ts, line_id), whose changes each micro-batch stores under
     log_date, and a watermarked deduplication adds each device to its day's
-    seen set exactly once.  Given raw collector lines, a third query
-    quarantines rejected lines; given the ingest stream's typed rows, the
-    topic is not parsed again (the ingest stream keeps the rejects).
+    seen set.  The watermark follows event time, but never runs ahead of a line's
+    arrival: a device whose clock is fast cannot make ordinary lines late.  Given raw
+    collector lines, a third query quarantines rejected lines; given the ingest
+    stream's typed rows, the topic is not parsed again (the ingest stream keeps
+    the rejects).
     """
-    starts = _valid(lines, "startup").select("line_id", "ts", *STARTUP_FIELDS)
-    firsts = (starts.withWatermark("ts", lateness)
-              .groupBy(F.window("ts", "1 day").alias("day"), "mid")
+    starts = _valid(lines, "startup").select("line_id", "ts", *STARTUP_FIELDS, date_of("ts").alias("day"),
+                                             F.least("ts", "received_at").alias("clock"))
+    firsts = (starts.withWatermark("clock", lateness)
+              .groupBy(F.window("clock", "1 day").alias("w"), "day", "mid")
               .agg(F.min(F.struct("ts", "line_id", "uid", "os", "area", "ch", "vs")).alias("f")))
 
     def detail_sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(date_of(F.col("day.start")).alias("log_date"), "mid", "f.*")
+        rows = (batch.groupBy(F.col("day").alias("log_date"), "mid").agg(F.min("f").alias("f"))
+                .select("log_date", "mid", "f.*"))
         rows = rows.withColumn("log_hour", hour_of("ts")).select(*DETAIL_SCHEMA.names)
         write_batch(rows, f"{root}/detail", batch_id, ["log_date"])
 
-    day = F.timestamp_millis(F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(MS_PER_DAY)))
-    new_members = (starts.select(day.alias("day"), "mid").withWatermark("day", lateness)
-                   .dropDuplicates(["day", "mid"]))
+    opened = F.timestamp_millis(F.unix_millis("clock") - F.pmod(F.unix_millis("clock"), F.lit(MS_PER_DAY)))
+    new_members = (starts.select(opened.alias("opened"), "day", "mid").withWatermark("opened", lateness)
+                   .dropDuplicates(["opened", "day", "mid"]))
 
     def seen_sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("mid").alias("member"),
-                            F.concat(F.lit("dau:"), date_of("day").cast("string")).alias("set_key"))
-        write_batch(rows, f"{root}/seen", batch_id, ["set_key"])
+                            F.concat(F.lit("dau:"), F.col("day").cast("string")).alias("set_key"))
+        add_members(rows.sparkSession, f"{root}/seen", rows, ["set_key", "member"], ["set_key"])
 
     queries = [_foreach(firsts, detail_sink, root, "dau", trigger),
                _foreach(new_members, seen_sink, root, "seen", trigger, mode="append")]
@@ -209,30 +211,28 @@ PERIOD_COUNTS = struct(("window_start", TS), ("window_end", TS), ("os", S), ("us
 
 
 def start_region_user_period(lines: DataFrame, root: str, area: str = "beijing",
-                             period: str = "7 seconds", trigger: str = "7 seconds",
-                             lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
+                             period: str = "7 seconds", trigger: str = "7 seconds") -> list[StreamingQuery]:
     """Distinct users of one area per period, split by the OS of each user's kept row.
 
     Per (period, uid) the startup with the smallest (ts, line_id) is kept.
-    Each micro-batch stores its changed kept rows, then recounts the periods
+    Each micro-batch stores its own kept rows, then recounts the periods
     it touched and stores those counts keyed by period; the latest count of a
     period replaces earlier ones.
     """
     spark = lines.sparkSession
     starts = _valid(lines, "startup").where((F.col("area") == area) & non_empty(F.col("uid")))
-    kept = (starts.withWatermark("ts", lateness)
-            .groupBy(F.window("ts", period).alias("w"), "uid")
-            .agg(F.min(F.struct("ts", "line_id", "os")).alias("k")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*_window_cols(), "uid", "k.*").select(*KEPT_SCHEMA.names)
+        kept = (batch.groupBy(F.window("ts", period).alias("w"), "uid")
+                .agg(F.min(F.struct("ts", "line_id", "os")).alias("k")))
+        rows = kept.select(*_window_cols(), "uid", "k.*").select(*KEPT_SCHEMA.names)
         write_batch(rows, f"{root}/kept", batch_id, ["window_date"])
-        current = _touched(spark, f"{root}/kept", KEPT_SCHEMA, batch_id, ["window_start", "uid"],
-                           ["ts", "line_id"], largest=False)
+        current = best_per_key(_touched(spark, f"{root}/kept", KEPT_SCHEMA, batch_id), ["window_start", "uid"],
+                               ["ts", "line_id"], ["window_end", "os"])
         counts = current.groupBy("window_start", "window_end", "os").agg(F.count(F.lit(1)).alias("users"))
         write_batch(counts, f"{root}/counts", batch_id)
 
-    return [_foreach(kept, sink, root, "periods", trigger)]
+    return [_foreach(starts.select("ts", "line_id", "uid", "os"), sink, root, "periods", trigger, mode="append")]
 
 
 def read_region_user_period(spark: SparkSession, root: str) -> DataFrame:
@@ -276,30 +276,28 @@ ONLINE_COUNTS = struct(("window_start", TS), ("window_end", TS), ("online", L))
 
 
 def start_online_devices(lines: DataFrame, root: str, size: str = "50 seconds",
-                         slide: str = "20 seconds", min_events: int = 2, trigger: str = "10 seconds",
-                         lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
+                         slide: str = "20 seconds", min_events: int = 2,
+                         trigger: str = "10 seconds") -> list[StreamingQuery]:
     """Online devices per sliding window: devices with `min_events` event lines there.
 
-    Running counts per (window, device) are stored per micro-batch; the online
+    Counts per (window, device) are stored per micro-batch and added up; the online
     count of every window the batch touched is then recomputed and stored
     keyed by window, and the latest write for a window wins.
     """
     spark = lines.sparkSession
-    ev = _valid(lines, "event").select("line_id", "ts", *EVENT_FIELDS)
-    counts = (ev.withWatermark("ts", lateness)
-              .groupBy(F.window("ts", size, slide).alias("w"), "mid")
-              .agg(F.count(F.lit(1)).alias("n")))
+    ev = _valid(lines, "event").select("ts", "mid")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*_window_cols(), "mid", "n").select(*DEVICE_WINDOWS.names)
+        counts = batch.groupBy(F.window("ts", size, slide).alias("w"), "mid").agg(F.count(F.lit(1)).alias("n"))
+        rows = counts.select(*_window_cols(), "mid", "n").select(*DEVICE_WINDOWS.names)
         write_batch(rows, f"{root}/device_windows", batch_id, ["window_date"])
-        current = _touched(spark, f"{root}/device_windows", DEVICE_WINDOWS, batch_id, ["window_start", "mid"],
-                           ["n"], largest=True)
+        current = (_touched(spark, f"{root}/device_windows", DEVICE_WINDOWS, batch_id)
+                   .groupBy("window_start", "window_end", "mid").agg(F.sum("n").alias("n")))
         online = (current.where(F.col("n") >= min_events)
                   .groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("online")))
         write_batch(online, f"{root}/online", batch_id)
 
-    return [_foreach(counts, sink, root, "online", trigger)]
+    return [_foreach(ev, sink, root, "online", trigger, mode="append")]
 
 
 def read_online_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -390,16 +388,22 @@ def read_message_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_record_counts(lines: DataFrame, root: str, size: str = "30 seconds", slide: str = "10 seconds",
-                        trigger: str = "1 second", lateness: str = "1 minute") -> list[StreamingQuery]:
-    """Raw topic records per sliding window of arrival time, broken lines included."""
-    counts = (lines.withWatermark("received_at", lateness)
-              .groupBy(F.window("received_at", size, slide).alias("w"))
-              .agg(F.count(F.lit(1)).alias("records")))
-    return _counts_job(counts, root, RECORD_COUNTS, trigger, "record_counts")
+                        trigger: str = "1 second") -> list[StreamingQuery]:
+    """Raw topic records per sliding window of arrival time, broken lines included.
+
+    Each micro-batch stores its own counts, so records of a lagging topic
+    partition count however late they are.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("received_at", size, slide).alias("w")).agg(F.count(F.lit(1)).alias("records"))
+        write_batch(counts.select(*_window_cols(), "records"), f"{root}/record_counts", batch_id, ["window_date"])
+
+    return [_foreach(lines.select("received_at"), sink, root, "record_counts", trigger, mode="append")]
 
 
 def read_record_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _read_counts(spark, root, "record_counts", RECORD_COUNTS, ["window_start"], "records")
+    stored = read_stored(spark, f"{root}/record_counts", RECORD_COUNTS)
+    return stored.groupBy("window_start", "window_end").agg(F.sum("records").alias("records"))
 
 
 # ------------------------------------------------------------------ collector and feed
@@ -408,16 +412,19 @@ def read_record_counts(spark: SparkSession, root: str) -> DataFrame:
 def stamp_lines(lines: DataFrame, routes: dict[str, str] | None = None) -> DataFrame:
     """Stamp each parsed line's ts with its arrival time and pick its topic.
 
-    Unparseable lines keep their text and get no stamp.  `routes` maps a record
+    All other text stays as it came.  Unparseable lines keep their text and get no stamp.  `routes` maps a record
     type to a topic; other types are archived only.
     """
     routes = {"startup": "startup"} if routes is None else routes
     obj = parse_object("line")
-    fields = F.from_json("line", "map<string,variant>")
-    ms = F.unix_millis("received_at")
-    stamped = F.to_json(F.map_concat(F.map_filter(fields, lambda k, v: k != "ts"),
-                                     F.create_map(F.lit("ts"), F.parse_json(ms.cast("string")))))
-    parsed = is_parsed(obj)
+    ms = F.unix_millis("received_at").cast("string")
+    own = r'"ts"\s*:\s*(-?[0-9.eE+-]+|"[^"\\]*"|null|true|false)'
+    # one plain ts is replaced where it stands; else the stamp goes last, where it wins over an earlier ts
+    body = F.regexp_replace("line", r"\s*\}\s*$", "")
+    last = F.concat(body, F.when(body.rlike(r"^\s*\{$"), "").otherwise(","), F.lit('"ts":'), ms, F.lit("}"))
+    single = (F.regexp_count("line", F.lit(r'"ts"')) == 1) & obj["ts"].isNotNull() & F.col("line").rlike(own)
+    stamped = F.when(single, F.regexp_replace("line", F.lit(own), F.concat(F.lit('"ts":'), ms))).otherwise(last)
+    parsed = obj.isNotNull()
     topic = F.lit(None).cast("string")
     for record_type, name in routes.items():
         topic = F.when(parsed & (obj["type"] == record_type), F.lit(name)).otherwise(topic)

@@ -212,3 +212,23 @@ def test_jobs_read_the_ingest_stream_without_parsing_again(spark, small_dir, tmp
     rejected = spark.read.parquet(f"{ingest_root}/lines").where("kind = 'rejected'").count()
     raw = spark.read.parquet(f"{small_dir}/app_log_raw.parquet")
     assert rejected == raw.count() - spark.read.parquet(f"{ingest_root}/lines").where("kind <> 'rejected'").count()
+
+
+def test_future_dated_line_does_not_empty_the_streams(spark, tmp_path):
+    """Made-up devices; one of them has a clock that runs a year ahead."""
+    first = [startup("fast", "2025-03-10 10:00:00"), startup("a", "2024-03-10 10:00:00"),
+             event("fast", "2025-03-10 10:00:00"), event("a", "2024-03-10 10:00:00")]
+    later = [startup("b", "2024-03-10 10:05:00"), startup("c", "2024-03-10 10:06:00"),
+             event("b", "2024-03-10 10:05:01"), event("b", "2024-03-10 10:05:02")]
+    src = str(tmp_path / "topic")
+    root = str(tmp_path / "out")
+    for n, lines in enumerate((first, later)):
+        rows = [(n * 100 + i, at("2024-03-10 11:00:00"), line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, APP_LOG_RAW).coalesce(1).write.mode("append").parquet(src)
+        topic = spark.readStream.schema(APP_LOG_RAW).parquet(src)
+        finish(jobs.start_dau_stream(topic, f"{root}/dau", AVAILABLE_NOW))
+        finish(jobs.start_region_user_period(topic, f"{root}/period", trigger=AVAILABLE_NOW))
+        finish(jobs.start_online_devices(topic, f"{root}/online", trigger=AVAILABLE_NOW))
+    assert {r.mid for r in jobs.read_dau_detail(spark, f"{root}/dau").collect()} == {"fast", "a", "b", "c"}
+    assert jobs.read_region_user_period(spark, f"{root}/period").count() == 4
+    assert jobs.read_online_counts(spark, f"{root}/online").count() > 0
