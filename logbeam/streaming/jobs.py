@@ -418,12 +418,12 @@ def stamp_lines(lines: DataFrame, routes: dict[str, str] | None = None) -> DataF
     routes = {"startup": "startup"} if routes is None else routes
     obj = parse_object("line")
     ms = F.unix_millis("received_at").cast("string")
-    own = r'"ts"\s*:\s*(-?[0-9.eE+-]+|"[^"\\]*"|null|true|false)'
-    # one plain ts is replaced where it stands; else the stamp goes last, where it wins over an earlier ts
-    body = F.regexp_replace("line", r"\s*\}\s*$", "")
-    last = F.concat(body, F.when(body.rlike(r"^\s*\{$"), "").otherwise(","), F.lit('"ts":'), ms, F.lit("}"))
-    single = (F.regexp_count("line", F.lit(r'"ts"')) == 1) & obj["ts"].isNotNull() & F.col("line").rlike(own)
-    stamped = F.when(single, F.regexp_replace("line", F.lit(own), F.concat(F.lit('"ts":'), ms))).otherwise(last)
+    # a plain ts is taken out and the stamp goes last; should the line hold several, the last one wins
+    own = r'"ts"\s*:\s*(?:-?[0-9.eE+-]+|"[^"\\]*"|null|true|false)'
+    single = (F.regexp_count("line", F.lit(r'"ts"')) == 1) & obj["ts"].isNotNull()
+    rest = F.when(single, F.regexp_replace("line", rf"{own}\s*,\s*|,\s*{own}|{own}", "")).otherwise(F.col("line"))
+    body = F.regexp_replace(rest, r"\s*\}\s*$", "")
+    stamped = F.concat(body, F.when(body.rlike(r"^\s*\{$"), "").otherwise(","), F.lit('"ts":'), ms, F.lit("}"))
     parsed = obj.isNotNull()
     topic = F.lit(None).cast("string")
     for record_type, name in routes.items():

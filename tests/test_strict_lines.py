@@ -38,7 +38,7 @@ def test_stamp_changes_nothing_else(spark):
              '{"a":{"ts":5},"ts":7}', "{}"]
     got = [r.stamped for r in stamp_lines(_log(spark, lines)).orderBy("line_id").collect()]
     ms = "1710068400000"
-    assert got == [lines[0].replace('"ts":1,', f'"ts":{ms},'), '{"mid":"a","mid":"b","ts":%s}' % ms,
+    assert got == [lines[0].replace('"ts":1,', "")[:-1] + f',"ts":{ms}}}', '{"mid":"a","mid":"b","ts":%s}' % ms,
                    '{"a":{"ts":5},"ts":7,"ts":%s}' % ms, '{"ts":%s}' % ms]
 
 
