@@ -24,7 +24,7 @@ from logbeam.llm.store import store
 from logbeam.operators.numbering import number_rows
 from logbeam.sources.tables import read_table
 
-BLOCK = 32
+BLOCK = 256
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 _UNIT = float(1 << 52)
@@ -99,14 +99,16 @@ def mix_sources(sized: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COP
     rows = rows.withColumn("whole", F.floor("due")).withColumn("chance", F.col("due") - F.col("whole"))
     item = F.struct((-F.col("size")).alias("order"), F.xxhash64("doc_id", F.lit(29)).alias("draw"), "doc_id", "source", "size",
                     "source_size", "target", "whole", "chance")
-    rows = store(rows.select(item.alias("item")), "mix-due")
+    rows = rows.select(item.alias("item"))
     settled = [rows.where(F.col("item.chance") == 0)]
     still = rows.where(F.col("item.chance") > 0)
-    # block counts n/32, n/32^2, ..., 1; a block's remains go to one block of the next level
-    depth = max(1, math.ceil(math.log(max(still.count(), 2), block)))
+    # each level has as many times fewer blocks as the one before; the last has one per source
+    n = max(still.count(), 2)
+    depth = max(1, round(math.log(n, block)))
+    fan_in = math.ceil(n ** (1 / depth))
     for level in range(depth - 1, -1, -1):
         # large documents come first, so that the one left open tends to be small
-        at = F.pmod(F.col("item.draw"), F.lit(block ** level))
+        at = F.pmod(F.col("item.draw"), F.lit(fan_in ** level))
         blocks = still.groupBy(F.col("item.source").alias("_source"), at.alias("_block")).agg(
             F.array_sort(F.collect_list("item")).alias("items"))
         after = store(blocks.select(_settle(F.col("items"), level).alias("s")), "mix-level")
