@@ -59,7 +59,9 @@ def split_pieces(text: Column, special: list[str]) -> Column:
 
 
 def _encode_words(tokenizer, words: pa.Array) -> list[np.ndarray]:
-    return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]
+    """The ids of each word, a few thousand words at a time because the tokenizer's results are large."""
+    return [np.array(e.ids, np.uint32) for a in range(0, len(words), 4096)
+            for e in tokenizer.encode_batch(words[a:a + 4096].to_pylist(), add_special_tokens=False)]
 
 
 def _flat(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,7 @@ def encode(docs: DataFrame, content: str, text: str = "text", most: int = TABLE_
     `content` is a tokenizer file's content.  Null and empty texts have no ids.
     Other columns stay, but for one named `ids`, which is replaced.
     """
-    bound_batches(docs.sparkSession)
+    bound_batches(docs.sparkSession, "2m")  # lists of words take several times the room of their text
     special = [t.content for t in _tokenizer(content).get_added_tokens_decoder().values()]
     others = [c for c in docs.columns if c not in (text, "ids")]
     pieces = docs.select(*[F.col(f"`{c}`") for c in others], split_pieces(F.col(text), special).alias("pieces"))
