@@ -57,10 +57,6 @@ def is_true(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def select_where(df: DataFrame, cond: Column) -> DataFrame:
-    return df.where(cond)
-
-
 def update_where(df: DataFrame, cond: Column, values: Mapping[str, Any],
                  skip_nulls: bool = False) -> DataFrame:
     """Set `values` on rows where `cond` is true; all other rows unchanged.

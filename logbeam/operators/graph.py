@@ -68,6 +68,21 @@ def _is_star_forest(e: DataFrame) -> bool:
     return per.join(leaves, "lo").limit(1).count() == 0
 
 
+def join_component_stats(nodes: DataFrame, stats: DataFrame, size: str, share: int = 1000) -> DataFrame:
+    """Join `stats`, one row per component with its number of nodes in `size`, to `nodes` by label.
+
+    Fewer than `share` components can hold more than 1/`share` of all nodes each.
+    Their rows are broadcast, so the nodes of a giant component stay where they
+    are instead of meeting in one task; only the other nodes are shuffled.
+    """
+    stats = cut_lineage(stats)
+    total = stats.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    is_large = F.col(size) * share > total
+    large, others = F.broadcast(stats.where(is_large)), stats.where(~is_large)
+    rest = nodes.join(large.select("label"), "label", "left_anti")
+    return nodes.join(large, "label").unionByName(rest.join(others, "label"))
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                          max_rounds: int = 200) -> DataFrame:
     """(node, label) for every node; label is the smallest node id in its component.

@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def date_spine(df: DataFrame, date_col: str, name: str | None = None,
-               last_col: str | None = None) -> DataFrame:
-    """Every date from the smallest `date_col` to the largest `last_col` (default
-    `date_col`) of `df`, inclusive.
-
-    The bounds are a global aggregate (one row), exploded into a sequence.  The
-    spine has one row per calendar day, so it stays small at any data size.
-    Pass an already aggregated `df` (one row per date or per key): the spine
-    then shares that aggregate's shuffle instead of scanning the input again.
-    """
-    name = name or date_col
-    bounds = df.agg(F.min(date_col).alias("lo"), F.max(last_col or date_col).alias("hi"))
-    return (bounds.where(F.col("lo").isNotNull())
-            .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias(name)))
-
-
 def fill_date_gaps(daily: DataFrame, date_col: str, value_cols: list[str]) -> DataFrame:
     """Extend a per-date frame to every date between its first and last date.
 

@@ -95,10 +95,17 @@ def hour_count_map(detail: DataFrame, date: str) -> DataFrame:
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("log_hour", "n")))).alias("hours"))
 
 
-def dau_dashboard_job(spark: SparkSession, base: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """Dashboard chart: hourly first-seen devices for `date` beside the previous day."""
-    stored = write_dau_detail(spark, base, new_work_dir(spark, "dau_detail") + "/detail")
-    return hourly_today_vs_yesterday(stored, date)
+def dau_dashboard_job(spark: SparkSession, base: str, date: str = DEFAULT_DATE,
+                      detail: DataFrame | None = None) -> DataFrame:
+    """Dashboard chart: hourly first-seen devices for `date` beside the previous day.
+
+    A dashboard that refreshes often passes the stored `detail` (see
+    `write_dau_detail`), of which two date partitions are read.  Without it the
+    detail is first built from the log.
+    """
+    if detail is None:
+        detail = write_dau_detail(spark, base, new_work_dir(spark, "dau_detail") + "/detail")
+    return hourly_today_vs_yesterday(detail, date)
 
 
 def new_devices_daily(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
@@ -137,22 +144,23 @@ def dau_by_area_os_version(spark: SparkSession, base: str, starts: DataFrame | N
 def new_device_retention(spark: SparkSession, base: str, starts: DataFrame | None = None) -> DataFrame:
     """Cohorts of new devices and how many return one and seven days later.
 
-    One join of device-days to first dates, on mid; device-days hold at most
-    one row per device and day, so a busy device does not skew it.
+    One pass: device-days hold at most one row per device and day, so the window
+    that finds a device's first date stays small, however busy the device is.
     """
     days = device_days(startups(spark, base, starts))
-    firsts = first_dates(days)
-    last_date = days.agg(F.max("log_date")).scalar()
-    lag = F.datediff("log_date", "first_date")
-    out = (days.join(firsts, "mid")
-           .groupBy(F.col("first_date").alias("cohort_date"))
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    lag = F.datediff("log_date", "cohort_date")
+    out = (days.withColumn("cohort_date", first).groupBy("cohort_date")
            .agg(F.count_if(lag == 0).alias("cohort"),
                 F.count_if(lag == 1).alias("d1"),
-                F.count_if(lag == 7).alias("d7")))
+                F.count_if(lag == 7).alias("d7"),
+                F.max("log_date").alias("_last")))
+    # one row per date is left here
+    out = out.withColumn("_last", F.max("_last").over(Window.partitionBy()))
     return out.select(
         "cohort_date", "cohort",
-        F.when(F.date_add("cohort_date", 1) <= last_date, F.col("d1")).alias("day1"),
-        F.when(F.date_add("cohort_date", 7) <= last_date, F.col("d7")).alias("day7"))
+        F.when(F.date_add("cohort_date", 1) <= F.col("_last"), F.col("d1")).alias("day1"),
+        F.when(F.date_add("cohort_date", 7) <= F.col("_last"), F.col("d7")).alias("day7"))
 
 
 def weekly_active_devices(spark: SparkSession, base: str, days: int = 7,
@@ -310,16 +318,6 @@ def read_profiles(spark: SparkSession, path: str, schema) -> DataFrame:
                     "first_seen", "last_seen", "startups")
 
 
-def device_profile(starts: DataFrame) -> DataFrame:
-    """Latest profile per device: fields of its latest startup, first and last seen, count."""
-    latest = (starts.groupBy("mid")
-              .agg(F.max(F.struct("ts", "line_id", "uid", "os", "area", "ch", "vs")).alias("_l"),
-                   F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
-                   F.count(F.lit(1)).alias("startups")))
-    return latest.select("mid", *[F.col(f"_l.{c}").alias(c) for c in ["uid", "os", "area", "ch", "vs"]],
-                         "first_seen", "last_seen", "startups")
-
-
 DAU_TOTAL_BY_DATE_SQL = with_app_lines("""
 SELECT s.log_date, coalesce(d.dau, 0) AS dau FROM date_spine s
 LEFT JOIN (SELECT log_date, count(DISTINCT mid) AS dau FROM startups GROUP BY 1) d USING (log_date)""")

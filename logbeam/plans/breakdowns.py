@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbeam.functions.applog import non_empty, parse_app_lines
-from logbeam.operators.graph import connected_components
+from logbeam.operators.graph import connected_components, join_component_stats
 from logbeam.plans.activity import dau_detail, profile_schema, read_profiles, upsert_profiles
 from logbeam.plans.ingest import app_log, startups
 from logbeam.plans.sqlparts import with_app_lines
@@ -172,8 +172,8 @@ def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
              .agg(F.min(F.when(is_mid, name)).alias("cluster"),
                   F.count_if(is_mid).alias("devices"),
                   F.count_if(~is_mid).alias("users")))
-    return (comp.where(is_mid).join(stats, "label")
-            .select(name.alias("mid"), "cluster", "devices", "users"))
+    return join_component_stats(comp.where(is_mid), stats, "devices").select(
+        name.alias("mid"), "cluster", "devices", "users")
 
 
 def device_profile_latest(spark: SparkSession, base: str, starts: DataFrame | None = None,

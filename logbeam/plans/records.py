@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logbeam.functions.applog import parse_object
 from logbeam.functions.text import access_page, digits_value, normalise_phone
-from logbeam.operators.graph import connected_components
+from logbeam.operators.graph import connected_components, join_component_stats
 from logbeam.operators.numbering import number_rows
 from logbeam.operators.topk import top_k, top_k_per_group
 from logbeam.schemas import PERSON, PERSON_KEYS
@@ -116,8 +116,8 @@ def call_graph_components(spark: SparkSession, base: str) -> DataFrame:
     c = calls(spark, base).select(F.col("call1").alias("src"), F.col("call2").alias("dst"))
     comp = connected_components(c)
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "label").select(F.col("node").alias("number"),
-                                            F.col("label").alias("component"), "size")
+    return join_component_stats(comp, sizes, "size").select(
+        F.col("node").alias("number"), F.col("label").alias("component"), "size")
 
 
 def contact_directory_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -151,10 +151,13 @@ def people(spark: SparkSession, base: str) -> DataFrame:
     return parse_people(read_table(spark, base, "people_lines")).where("parsed")
 
 
-# Delimited export that reads back exactly: surrounding spaces kept, nulls
-# written as \N (the Hive convention) so that they differ from empty strings.
-CSV_EXACT = {"header": "false", "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+# Delimited export that reads back exactly: spaces and line breaks within values
+# stay, quotes are doubled, and nulls are empty where empty strings are quoted.
+CSV_EXACT = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "escape": '"', "lineSep": "\n"}
+# Spark's reader turns values equal to its null marker into nulls, empty strings
+# too by default; U+FFFF is not a character, so no text consists of it.
+CSV_EXACT_READ = CSV_EXACT | {"multiLine": "true", "nullValue": "\uffff"}
 
 
 def person_etl_job(spark: SparkSession, base: str, lines: DataFrame | None = None,
@@ -162,8 +165,7 @@ def person_etl_job(spark: SparkSession, base: str, lines: DataFrame | None = Non
     """Back up raw person lines, parse them, export CSV and declare a table over it.
 
     `lines` may come from `sources.files.read_lines`.  Rejected lines are set
-    aside.  The export keeps surrounding spaces and writes nulls as a null marker, so the
-    external table reads back the exact text and nulls.
+    aside.  The external table reads back the exact text and nulls.
     """
     out_dir = out_dir or new_work_dir(spark, "person_etl")
     raw = lines if lines is not None else read_table(spark, base, "people_lines")
@@ -173,8 +175,7 @@ def person_etl_job(spark: SparkSession, base: str, lines: DataFrame | None = Non
     export = parsed.where("parsed").select("name", "sex", "phone", "address")
     export.write.mode("errorifexists").options(**CSV_EXACT).csv(f"{out_dir}/people_csv")
     table = table or f"people_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {table} (name STRING, sex STRING, phone STRING, address STRING) "
-              f"USING csv OPTIONS (header 'false', nullValue '\\\\N') LOCATION '{out_dir}/people_csv'")
+    spark.catalog.createTable(table, f"{out_dir}/people_csv", "csv", export.schema, **CSV_EXACT_READ)
     return spark.table(table)
 
 
@@ -185,11 +186,14 @@ def person_addresses(lines: DataFrame) -> DataFrame:
 
 def people_lookup(spark: SparkSession, base: str, phone_part: str = "135", sex: str = "F",
                   address: str = "town_shankou") -> DataFrame:
-    """Three lookups over parsed people: phone substring, sex, address (exact)."""
-    p = people(spark, base).select("name", "sex", "phone", "address")
-    return (p.where(F.col("phone").contains(phone_part)).select(F.lit("phone").alias("lookup"), "*")
-            .unionByName(p.where(F.col("sex") == sex).select(F.lit("sex").alias("lookup"), "*"))
-            .unionByName(p.where(F.col("address") == address).select(F.lit("address").alias("lookup"), "*")))
+    """Three lookups over parsed people: phone substring, sex, address (exact).
+
+    A person comes out once per lookup that finds them, from one pass over the lines.
+    """
+    found = F.array_compact(F.array(F.when(F.col("phone").contains(phone_part), "phone"),
+                                    F.when(F.col("sex") == sex, "sex"),
+                                    F.when(F.col("address") == address, "address")))
+    return people(spark, base).select(F.explode(found).alias("lookup"), "name", "sex", "phone", "address")
 
 
 def phone_prefix_groups(spark: SparkSession, base: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
@@ -202,8 +206,10 @@ def phone_prefix_groups(spark: SparkSession, base: str, n: int = 3, out_dir: str
     p = people(spark, base).where(F.col("phone").isNotNull())
     keyed = p.select(F.substring("phone", 1, n).alias("prefix"), "address", "sex", "name")
     out_dir = out_dir or new_work_dir(spark, "phone_prefix_groups")
-    (keyed.hint("rebalance", "prefix").sortWithinPartitions("prefix", "address", "sex", "name")
-     .write.mode("errorifexists").partitionBy("prefix").parquet(out_dir))
+    # folder names cannot tell an empty prefix from a missing one, so the prefix is also kept as data
+    (keyed.withColumn("part", F.col("prefix")).hint("rebalance", "part")
+     .sortWithinPartitions("part", "address", "sex", "name")
+     .write.mode("errorifexists").partitionBy("part").parquet(out_dir))
     stored = spark.read.schema(keyed.schema).parquet(out_dir)
     return stored.groupBy("prefix").agg(
         F.sort_array(F.collect_list(F.struct("address", "sex", "name"))).alias("people"))

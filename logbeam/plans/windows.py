@@ -56,18 +56,6 @@ def word_window_counts(spark: SparkSession, base: str) -> DataFrame:
     return word_counts(read_table(spark, base, "word_lines"))
 
 
-def top_words(spark: SparkSession, base: str) -> DataFrame:
-    return rank_words(word_counts(read_table(spark, base, "word_lines")))
-
-
-def message_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    return message_counts(read_table(spark, base, "word_lines"))
-
-
-def record_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    return record_counts(read_table(spark, base, "app_log_raw"))
-
-
 def _window_sql(table: str, ts: str, size: int, slide: int, cols: str, where: str = "TRUE") -> str:
     """Rows expanded to each sliding window they fall in, for the reference SQL."""
     reach = -(-size // slide)

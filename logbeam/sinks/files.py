@@ -19,8 +19,9 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
 
 def append_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Append headerless CSV, as a downstream loader expects."""
-    df.write.mode("append").option("header", "false").option("sep", sep).csv(path)
+    """Append headerless CSV, as a downstream loader expects; spaces around values stay."""
+    (df.write.mode("append").option("header", "false").option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_text(df: DataFrame, path: str, mode: str = "append") -> None:

@@ -33,7 +33,9 @@ from logbeam.session import cut_lineage
 def _exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # any other fault must not pass for an empty store
+            raise
         return None
 
 

@@ -10,7 +10,8 @@ from logbeam.plans import activity, breakdowns, events, ingest, records, sales
 REPORTS = [ingest.hourly_line_volume, ingest.log_quality_daily, activity.dau_total_by_date,
            activity.dau_hourly_first_seen, activity.new_devices_daily, activity.dashboard_totals,
            activity.dau_by_area_os_version, activity.weekly_active_devices, activity.channel_new_devices,
-           activity.approx_dau_by_area, activity.late_dau_restatements, breakdowns.device_os_switches,
+           activity.approx_dau_by_area, activity.late_dau_restatements, activity.new_device_retention,
+           breakdowns.device_os_switches,
            breakdowns.unseen_device_startups, breakdowns.dedup_audit,
            breakdowns.version_adoption_daily, events.event_type_daily_counts, events.page_transition_counts,
            events.item_top_k_daily, events.online_devices_detail, events.online_sessions,
@@ -35,6 +36,10 @@ def test_collector_reports_read_the_log_once(spark, small_dir, job):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
+def test_people_lookups_share_one_scan(spark, small_dir):
+    assert final_plan(records.people_lookup(spark, small_dir)).count("FileScan") == 1
+
+
 def test_projection_and_filters_reach_the_scan(spark, small_dir):
     plan = final_plan(sales.sale_detail_page_job(spark, small_dir))
     scans = re.findall(r"FileScan parquet [^\n]*sale_detail[^\n]*", plan)
