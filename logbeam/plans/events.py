@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logbeam.functions.timecols import date_of
+from logbeam.functions.applog import non_empty
+from logbeam.functions.timecols import date_of, truncate_hour
 from logbeam.operators.topk import top_k_per_group
-from logbeam.plans.ingest import events
+from logbeam.plans.ingest import app_log, events, typed_lines
 from logbeam.plans.sqlparts import with_app_lines
+from logbeam.session import cut_lineage
 
 ONLINE_SIZE, ONLINE_SLIDE, ONLINE_MIN_EVENTS = "50 seconds", "20 seconds", 2
 SESSION_GAP = "5 minutes"
@@ -45,6 +47,49 @@ def item_top_k_daily(spark: SparkSession, base: str, k: int = 10, evs: DataFrame
     return ranked.select("log_date", F.col("rank").cast("int"), "itemid", "clicks")
 
 
+def cart_conversion_job(spark: SparkSession, base: str, evs: DataFrame | None = None) -> DataFrame:
+    """Per item: devices that clicked it, and those that put it in the cart at or
+    after their first click on it.
+
+    One row per item and device, with its first click and last cart time, decides.
+    """
+    e = events(spark, base, evs).where(F.col("itemid").isNotNull() & F.col("evid").isin("clickItem", "addCart"))
+    per = e.groupBy("itemid", "mid").agg(F.min(F.when(F.col("evid") == "clickItem", F.col("ts"))).alias("click"),
+                                         F.max(F.when(F.col("evid") == "addCart", F.col("ts"))).alias("cart"))
+    items = per.where(F.col("click").isNotNull()).groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("clicked"), F.count_if(F.col("cart") >= F.col("click")).alias("carted"))
+    return items.withColumn("rate", F.col("carted") / F.col("clicked"))
+
+
+def app_error_version_job(spark: SparkSession, base: str, lines: DataFrame | None = None) -> DataFrame:
+    """App errors per OS and version, each charged to the version its device ran.
+
+    That is the device's last startup at or before the error.  It is looked for
+    within the hour first; errors without one take what the device's earlier hours
+    end with.  So no task holds the whole history of a busy device.  `lines` may
+    be the stored typed lines of the ingest pass.
+    """
+    t = lines if lines is not None else typed_lines(app_log(spark, base))
+    is_start = F.col("kind") == "startup"
+    is_error = (F.col("kind") == "other") & (F.col("log_type") == "error") & non_empty(F.col("mid"))
+    version = F.struct("ts", "line_id", "os", "vs")
+    rows = cut_lineage(t.where(is_start | is_error).select(
+        "mid", "ts", "line_id", is_error.alias("error"), truncate_hour("ts").alias("hour"), F.when(is_start, version).alias("run")))
+    edges = rows.groupBy("mid", "hour").agg(F.max("run").alias("run"))
+    earlier = Window.partitionBy("mid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = edges.select("mid", "hour", F.last("run", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("mid", "hour").orderBy("ts", "error", "line_id").rowsBetween(Window.unboundedPreceding, 0)
+    errors = rows.withColumn("run", F.last("run", ignorenulls=True).over(so_far)).where("error")
+    errors = errors.join(carried, ["mid", "hour"], "left").select("mid", F.coalesce("run", "carried").alias("run"))
+    zero = F.lit(0).cast("bigint")
+    found = errors.groupBy("run.os", "run.vs").agg(zero.alias("startups"), F.count(F.lit(1)).alias("errors"),
+                                                   F.count_distinct("mid").alias("devices"))
+    started = rows.where(~F.col("error")).groupBy("run.os", "run.vs").agg(
+        F.count(F.lit(1)).alias("startups"), zero.alias("errors"), zero.alias("devices"))
+    sums = started.unionByName(found).groupBy("os", "vs").agg(*[F.sum(c).alias(c) for c in ("startups", "errors", "devices")])
+    return sums.withColumn("per_1000", F.try_divide(F.col("errors") * 1000.0, F.col("startups")))
+
+
 def device_window_counts(e: DataFrame, size: str = ONLINE_SIZE, slide: str = ONLINE_SLIDE) -> DataFrame:
     """Event lines per device and sliding event-time window."""
     return (e.groupBy(F.window("ts", size, slide).alias("w"), "mid")
@@ -82,16 +127,29 @@ def sessions(e: DataFrame, gap: str = SESSION_GAP, bucket_ms: int = 3_600_000) -
     edges, each partial session taking part as a window from its first event
     to its last event plus the gap.
     """
+    return merge_sessions(partial_sessions(e, gap, bucket_ms), gap)
+
+
+def interval_millis(interval: str) -> Column:
+    """The length of an interval such as '5 minutes' in milliseconds."""
     origin = F.timestamp_millis(F.lit(0))
-    gap_ms = F.unix_millis(origin + F.expr(f"INTERVAL {gap}")) - F.unix_millis(origin)
+    return F.unix_millis(origin + F.expr(f"INTERVAL {interval}")) - F.unix_millis(origin)
+
+
+def partial_sessions(e: DataFrame, gap: str = SESSION_GAP, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Sessions within each time bucket of a device: first and last event and their number."""
     bucket = F.floor(F.unix_millis("ts") / bucket_ms)
-    partial = (e.groupBy("mid", bucket.alias("_bucket"), F.session_window("ts", gap).alias("_s"))
-               .agg(F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last"))
-               .select("mid", "_n", "_last", F.col("_s.start").alias("_start")))
-    reach = F.concat((F.unix_millis("_last") - F.unix_millis("_start") + gap_ms).cast("string"),
+    return (e.groupBy("mid", bucket.alias("bucket"), F.session_window("ts", gap).alias("s"))
+            .agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last"))
+            .select("mid", "bucket", F.col("s.start").alias("first"), "last", "events"))
+
+
+def merge_sessions(partial: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Join partial sessions that lie at most `gap` apart."""
+    reach = F.concat((F.unix_millis("last") - F.unix_millis("first") + interval_millis(gap)).cast("string"),
                      F.lit(" milliseconds"))
-    return (partial.groupBy("mid", F.session_window("_start", reach).alias("s"))
-            .agg(F.sum("_n").cast("bigint").alias("events"))
+    return (partial.groupBy("mid", F.session_window("first", reach).alias("s"))
+            .agg(F.sum("events").cast("bigint").alias("events"))
             .select("mid", F.col("s.start").alias("session_start"),
                     F.col("s.end").alias("session_end"), "events"))
 
@@ -129,6 +187,26 @@ SELECT log_date, CAST(rank AS INTEGER) AS rank, itemid, clicks FROM (
         WHERE evid = 'clickItem' AND itemid IS NOT NULL GROUP BY ALL))
 WHERE rank <= 10""")
 
+CART_CONVERSION_JOB_SQL = with_app_lines("""
+, clicks AS (SELECT itemid, mid, min(ts) AS t FROM events WHERE evid = 'clickItem' AND itemid IS NOT NULL GROUP BY ALL)
+SELECT itemid, count(*) AS clicked, count(*) FILTER (WHERE carted) AS carted,
+       count(*) FILTER (WHERE carted) / count(*) AS rate
+FROM (SELECT itemid, EXISTS (SELECT 1 FROM events e WHERE e.evid = 'addCart' AND e.itemid = c.itemid
+                             AND e.mid = c.mid AND e.ts >= c.t) AS carted FROM clicks c)
+GROUP BY itemid""")
+
+APP_ERROR_VERSION_JOB_SQL = with_app_lines("""
+, errors AS (
+  SELECT e.line_id, e.mid, max({'ts': s.ts, 'line_id': s.line_id}) AS k
+  FROM (SELECT * FROM app_lines WHERE parsed AND log_type = 'error' AND mid <> '') e
+  LEFT JOIN startups s ON s.mid = e.mid AND s.ts <= e.ts GROUP BY ALL),
+charged AS (SELECT s.os, s.vs, e.mid FROM errors e LEFT JOIN startups s ON s.line_id = e.k.line_id),
+sums AS (
+  SELECT os, vs, sum(a) AS startups, sum(b) AS errors, sum(c) AS devices FROM (
+    SELECT os, vs, count(*) AS a, 0 AS b, 0 AS c FROM startups GROUP BY ALL
+    UNION ALL SELECT os, vs, 0, count(*), count(DISTINCT mid) FROM charged GROUP BY ALL) GROUP BY os, vs)
+SELECT *, CASE WHEN startups > 0 THEN 1000.0 * errors / startups END AS per_1000 FROM sums""")
+
 # Sliding windows: an event at t lies in windows starting at multiples of the
 # slide in (t - size, t].
 ONLINE_DEVICES_DETAIL_SQL = with_app_lines("""

@@ -85,6 +85,14 @@ def contact_call_totals(spark: SparkSession, base: str) -> DataFrame:
     return per_caller.join(names, "call1", "left").select("call1", "name", "calls", "seconds")
 
 
+def valid_calls(c: DataFrame) -> DataFrame:
+    """Calls with a real start time and a duration; adds `call_date` and `seconds`."""
+    real = (F.col("ctime").rlike("^[0-9]{14}$")
+            & F.try_to_timestamp(F.col("ctime"), F.lit("yyyyMMddHHmmss")).isNotNull())
+    return (c.withColumn("seconds", digits_value("duration")).where(real & F.col("seconds").isNotNull())
+            .withColumn("call_date", F.to_date(F.substring("ctime", 1, 8), "yyyyMMdd")))
+
+
 def call_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact median and 90th percentile of valid call durations per day.
 
@@ -92,14 +100,7 @@ def call_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     runs over distinct durations, not over calls.  The q-quantile is the
     smallest duration whose running count reaches q of the day's calls.
     """
-    c = calls(spark, base)
-    secs = digits_value("duration")
-    valid = (F.col("ctime").rlike("^[0-9]{14}$")
-             & F.try_to_timestamp(F.col("ctime"), F.lit("yyyyMMddHHmmss")).isNotNull()
-             & secs.isNotNull())
-    hist = (c.where(valid)
-            .groupBy(F.to_date(F.substring("ctime", 1, 8), "yyyyMMdd").alias("call_date"),
-                     secs.alias("d"))
+    hist = (valid_calls(calls(spark, base)).groupBy("call_date", F.col("seconds").alias("d"))
             .agg(F.count(F.lit(1)).alias("k")))
     w = Window.partitionBy("call_date").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     ranked = hist.withColumns({"cum": F.sum("k").over(w),

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["app_log_raw", "activity_rows", "seen_sets", "call_records", "contacts",
-          "people_lines", "exam_scores", "access_lines", "word_lines", "sale_detail"]
+          "people_lines", "exam_scores", "access_lines", "word_lines", "sale_detail", "area_names"]
 
 
 def data_dir(scale: str) -> str:

@@ -1,6 +1,6 @@
 """The library's jobs paired with their reference SQL, for the comparison tests."""
 
-from logbeam.plans import activity, breakdowns, events, ingest, records, sales, windows
+from logbeam.plans import activity, breakdowns, events, growth, ingest, records, sales, traffic, windows
 from logbeam.streaming import replay
 
 BATCH = [
@@ -64,6 +64,14 @@ BATCH = [
     (sales.distinct_values, sales.DISTINCT_VALUES_SQL),
     (sales.ordered_rows, sales.ORDERED_ROWS_SQL),
     (windows.word_window_counts, windows.WORD_WINDOW_COUNTS_SQL),
+    (events.cart_conversion_job, events.CART_CONVERSION_JOB_SQL),
+    (events.app_error_version_job, events.APP_ERROR_VERSION_JOB_SQL),
+    (growth.device_growth_job, growth.DEVICE_GROWTH_JOB_SQL),
+    (growth.channel_revenue_job, growth.CHANNEL_REVENUE_JOB_SQL),
+    (growth.region_market_job, growth.REGION_MARKET_JOB_SQL),
+    (growth.dashboard_refresh_job, growth.DASHBOARD_REFRESH_JOB_SQL),
+    (traffic.call_load_job, traffic.CALL_LOAD_JOB_SQL),
+    (traffic.web_traffic_job, traffic.WEB_TRAFFIC_JOB_SQL),
 ]
 
 STREAMING = [
