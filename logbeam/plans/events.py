@@ -136,12 +136,15 @@ def interval_millis(interval: str) -> Column:
     return F.unix_millis(origin + F.expr(f"INTERVAL {interval}")) - F.unix_millis(origin)
 
 
-def partial_sessions(e: DataFrame, gap: str = SESSION_GAP, bucket_ms: int = 3_600_000) -> DataFrame:
-    """Sessions within each time bucket of a device: first and last event and their number."""
+def partial_sessions(e: DataFrame, gap: str = SESSION_GAP, bucket_ms: int = 3_600_000,
+                     arrived: str | None = None) -> DataFrame:
+    """Sessions within each time bucket of a device: first and last event and their
+    number, and the latest time in the column `arrived`, if one is named."""
     bucket = F.floor(F.unix_millis("ts") / bucket_ms)
+    more = {"arrived": F.max(arrived)} if arrived else {}
     return (e.groupBy("mid", bucket.alias("bucket"), F.session_window("ts", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last"))
-            .select("mid", "bucket", F.col("s.start").alias("first"), "last", "events"))
+            .agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last"), *[c.alias(n) for n, c in more.items()])
+            .select("mid", "bucket", F.col("s.start").alias("first"), "last", "events", *more))
 
 
 def merge_sessions(partial: DataFrame, gap: str = SESSION_GAP) -> DataFrame:

@@ -27,11 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 from logbeam.functions.applog import (STARTUP_FIELDS, non_empty,
                                       parse_app_lines, parse_object, valid_of_type)
 from logbeam.functions.text import words
-from logbeam.functions.timecols import MS_PER_DAY, date_of, hour_of
+from logbeam.functions.timecols import MS_PER_DAY, MS_PER_HOUR, date_of, hour_of
 from logbeam.operators.dedup import best_per_key
 from logbeam.plans.detail import DETAIL_SCHEMA
+from logbeam.plans.events import interval_millis, merge_sessions, partial_sessions
 from logbeam.plans.windows import rank_words
 from logbeam.schemas import DETAIL_COLUMNS, struct
+from logbeam.session import cut_lineage
 from logbeam.sinks.keyed import add_members, read_best, read_latest, read_stored, write_batch
 from logbeam.streaming.runner import start
 
@@ -181,6 +183,51 @@ def read_seen_sets(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/seen", SEEN_SCHEMA).select("set_key", "member").distinct()
 
 
+AUDIT_DEVICES = struct(("mid", S), ("lines", L), ("fresh", T.BooleanType()), ("log_date", D), ("batch_id", L))
+AUDIT_COUNTS = struct(("log_date", D), ("raw_rows", L), ("after_seen", L), ("after_dedup", L))
+
+
+def start_dau_audit(lines: DataFrame, seen: DataFrame, root: str, trigger: str = "5 seconds") -> list[StreamingQuery]:
+    """Count, per micro-batch and date, the startup lines, those of devices not yet
+    in the date's seen set, and the distinct devices among these.
+
+    `seen` holds the sets (set_key, member) as they stand when the job first
+    starts.  Devices join their date's set after the counts.  They are stored by
+    batch id, and a micro-batch looks only at earlier ones: run again after a
+    failure, it finds the same sets, and no line counts twice.
+    """
+    spark = lines.sparkSession
+    starts = _valid(lines, "startup").select("mid", date_of("ts").alias("log_date"))
+    before = seen.where(F.col("set_key").startswith("dau:")).select(
+        F.substring("set_key", 5, 10).try_cast("date").alias("log_date"), F.col("member").alias("mid"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        devices = cut_lineage(batch.groupBy("log_date", "mid").agg(F.count(F.lit(1)).alias("lines")))
+        added = (read_stored(spark, f"{root}/devices", AUDIT_DEVICES)
+                 .where((F.col("batch_id") < batch_id) & F.col("fresh")).select("log_date", "mid"))
+        dates = [r[0] for r in devices.select("log_date").distinct().limit(100).collect()]
+        known = before.unionByName(added)
+        if len(dates) < 100:  # a few dates: only their folders are read
+            known = known.where(F.col("log_date").isin(dates))
+        known = known.distinct().withColumn("known", F.lit(True))
+        marked = devices.join(known, ["log_date", "mid"], "left").select(
+            "mid", "lines", F.col("known").isNull().alias("fresh"), "log_date")
+        write_batch(marked, f"{root}/devices", batch_id, ["log_date"])
+        own = read_stored(spark, f"{root}/devices", AUDIT_DEVICES).where(F.col("batch_id") == batch_id)
+        counts = own.groupBy("log_date").agg(
+            F.sum("lines").alias("raw_rows"), F.coalesce(F.sum(F.when(F.col("fresh"), F.col("lines"))), F.lit(0)).alias("after_seen"),
+            F.count_if("fresh").alias("after_dedup"))
+        write_batch(counts.coalesce(1), f"{root}/counts", batch_id)
+
+    return [_foreach(starts, sink, root, "audit", trigger, mode="append")]
+
+
+def read_dau_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The counts of all micro-batches, added up per date."""
+    counts = read_stored(spark, f"{root}/counts", AUDIT_COUNTS)
+    return counts.groupBy("log_date").agg(*[F.sum(c).alias(c) for c in ("raw_rows", "after_seen", "after_dedup")])
+
+
 # ------------------------------------------------------------------ area jobs
 
 
@@ -304,27 +351,75 @@ def read_online_counts(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, f"{root}/online", ONLINE_COUNTS, ["window_end"])
 
 
-def start_online_sessions(lines: DataFrame, root: str, gap: str = "5 minutes", trigger: str = "10 seconds",
-                          lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
-    """Device sessions, each emitted once it has closed.
+SESSION_PARTS = struct(("mid", S), ("bucket", L), ("first", TS), ("last", TS), ("events", L), ("arrived", TS),
+                       ("day", D), ("batch_id", L))
+SESSIONS = struct(("mid", S), ("session_start", TS), ("session_end", TS), ("events", L))
+# What has been closed: buckets before `bucket`, by micro-batch.
+FRONTIER = struct(("bucket", L), ("batch_id", L))
+_END_OF_INPUT = 1 << 62
 
-    A session closes when the watermark passes its end (last event + gap); rows
-    behind the watermark are dropped, so the lateness must cover the topic's
-    delays.  Closed sessions are appended by the exactly-once file sink.
+
+def start_online_sessions(lines: DataFrame, root: str, gap: str = "5 minutes", trigger: str = "10 seconds",
+                          lateness: str = LINE_LATENESS, step_ms: int = MS_PER_HOUR) -> list[StreamingQuery]:
+    """Device sessions, each written once it has closed.
+
+    A session has closed when no line that belongs to it can arrive any more:
+    `lateness` after its end, by arrival time, so a device with a fast clock closes
+    nothing early.  Every micro-batch stores its events as partial sessions within
+    time buckets of `step_ms`.  When the arrival time has passed a bucket by
+    `lateness`, the buckets up to it are merged with the sessions still open
+    there; the closed ones are appended and the open ones carried on.  So each
+    event is merged once, and most micro-batches only store theirs.  Everything
+    is kept by batch id: a repeated micro-batch writes the same again.
     """
-    ev = _valid(lines, "event").select("mid", "ts")
-    sess = (ev.withWatermark("ts", lateness)
-            .groupBy("mid", F.session_window("ts", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select("mid", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "events"))
-    writer = sess.writeStream.format("parquet").option("path", f"{root}/sessions").outputMode("append")
-    return [start(writer, _chk(root, "sessions"), trigger)]
+    spark = lines.sparkSession
+    ev = _valid(lines, "event").select("mid", "ts", "received_at")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parts = partial_sessions(batch, gap, step_ms, arrived="received_at").withColumn("day", date_of("first"))
+        write_batch(parts, f"{root}/parts", batch_id, ["day"])
+        own = read_stored(spark, f"{root}/parts", SESSION_PARTS).where(F.col("batch_id") == batch_id)
+        closed = F.unix_millis(F.max("arrived")) - interval_millis(lateness)
+        newest = own.agg(F.floor(closed / step_ms)).first()[0]
+        if newest is not None:
+            _close_sessions(spark, root, gap, step_ms, newest, batch_id)
+
+    return [_foreach(ev, sink, root, "sessions", trigger, mode="append")]
+
+
+def _close_sessions(spark: SparkSession, root: str, gap: str, step_ms: int, bucket: int, batch_id: int) -> None:
+    """Append the sessions that ended before `bucket`; keep the others of earlier buckets open."""
+    steps = read_stored(spark, f"{root}/frontier", FRONTIER).where(F.col("batch_id") < batch_id)
+    last = steps.agg(F.max(F.struct("bucket", "batch_id")).alias("s")).select("s.*").first()
+    if last.bucket is not None and last.bucket >= bucket:
+        return
+    parts = read_stored(spark, f"{root}/parts", SESSION_PARTS).where((F.col("bucket") < bucket) & (F.col("batch_id") <= batch_id))
+    if last.bucket is not None:
+        since = F.timestamp_millis(F.lit(last.bucket * step_ms))
+        parts = parts.where((F.col("day") >= date_of(since)) & (F.col("bucket") >= last.bucket))
+    cols = ["mid", "first", "last", "events"]
+    still = (read_stored(spark, f"{root}/open", T.StructType([*SESSIONS.fields, T.StructField("batch_id", L)]))
+             .where(F.col("batch_id") == F.lit(last.batch_id)))
+    still = still.select("mid", F.col("session_start").alias("first"),
+                         (F.col("session_end") - F.expr(f"INTERVAL {gap}")).alias("last"), "events")
+    merged = cut_lineage(merge_sessions(parts.select(*cols).unionByName(still), gap))
+    # an event exactly at a session's end would still belong to it
+    closed = F.unix_millis("session_end") < F.lit(bucket).cast("decimal(38,0)") * step_ms
+    write_batch(merged.where(closed), f"{root}/sessions", batch_id)
+    write_batch(merged.where(~closed), f"{root}/open", batch_id)
+    write_batch(spark.range(1).select(F.lit(bucket).cast("long").alias("bucket")), f"{root}/frontier", batch_id)
+
+
+def close_online_sessions(spark: SparkSession, root: str, gap: str = "5 minutes", step_ms: int = MS_PER_HOUR) -> None:
+    """Close all open sessions once the input has ended for good; repeating it changes nothing."""
+    last = read_stored(spark, f"{root}/parts", SESSION_PARTS).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _close_sessions(spark, root, gap, step_ms, _END_OF_INPUT, last + 1)
 
 
 def read_online_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return read_stored(spark, f"{root}/sessions",
-                       struct(("mid", S), ("session_start", TS), ("session_end", TS), ("events", L)))
+    """The sessions that have closed."""
+    return read_stored(spark, f"{root}/sessions", SESSIONS).select(*SESSIONS.names)
 
 
 # ------------------------------------------------------------------ windows

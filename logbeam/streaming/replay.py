@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.schemas import APP_LOG_RAW, WORD_LINE
 from logbeam.session import new_work_dir
-from logbeam.sources.tables import stream_table
+from logbeam.sources.tables import read_table, stream_table
 from logbeam.streaming import jobs
 from logbeam.streaming.runner import AVAILABLE_NOW, finish
 
@@ -59,6 +59,22 @@ def online_device_window_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_online_counts(spark, root)
 
 
+def online_session_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Device sessions written as they close; the end of the table closes the rest."""
+    root = new_work_dir(spark, "online_sessions")
+    finish(jobs.start_online_sessions(_lines(spark, base), root, trigger=AVAILABLE_NOW))
+    jobs.close_online_sessions(spark, root)
+    return jobs.read_online_sessions(spark, root)
+
+
+def dau_stream_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """What the running DAU stream drops: startup lines per date before the seen
+    sets, after them, and after deduplication."""
+    root = new_work_dir(spark, "dau_audit")
+    finish(jobs.start_dau_audit(_lines(spark, base), read_table(spark, base, "seen_sets"), root, AVAILABLE_NOW))
+    return jobs.read_dau_audit(spark, root)
+
+
 def word_window_stream(spark: SparkSession, base: str) -> str:
     root = new_work_dir(spark, "word_counts")
     finish(jobs.start_word_counts(_words(spark, base), root, trigger=AVAILABLE_NOW))

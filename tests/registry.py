@@ -80,6 +80,8 @@ STREAMING = [
     (replay.region_user_period_job, replay.REGION_USER_PERIOD_JOB_SQL),
     (replay.region_os_share_job, replay.REGION_OS_SHARE_JOB_SQL),
     (replay.online_device_window_job, replay.ONLINE_DEVICE_WINDOW_JOB_SQL),
+    (replay.online_session_stream_job, events.ONLINE_SESSIONS_SQL),
+    (replay.dau_stream_audit_job, breakdowns.DEDUP_AUDIT_SQL),
     (replay.top_words_window_job, windows.TOP_WORDS_WINDOW_JOB_SQL),
     (replay.message_count_window_job, windows.MESSAGE_COUNT_WINDOW_JOB_SQL),
     (replay.record_count_window_job, windows.RECORD_COUNT_WINDOW_JOB_SQL),

@@ -135,14 +135,49 @@ def test_sessions_are_emitted_once_closed(spark, tmp_path):
     base, root = str(tmp_path / "in"), str(tmp_path / "sessions")
     add_file(spark, base, log_rows([event("s", "2024-03-15 12:00:00"), event("s", "2024-03-15 12:05:00"),
                                     event("s", "2024-03-15 12:10:01")]))
-    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute")
+    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute", step_ms=60_000)
     # a later event moves the watermark past the first session's end only
     add_file(spark, base, renumber(log_rows([event("t", "2024-03-15 12:14:00")]), 10))
-    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute")
-    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute")
+    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute", step_ms=60_000)
+    drain(spark, base, jobs.start_online_sessions, root, lateness="1 minute", step_ms=60_000)
     got = [(r.mid, r.session_start.replace(tzinfo=None), r.events)
            for r in jobs.read_online_sessions(spark, root).collect()]
     assert got == [("s", dt.datetime(2024, 3, 15, 12, 0), 2)]
+    jobs.close_online_sessions(spark, root, step_ms=60_000)
+    jobs.close_online_sessions(spark, root, step_ms=60_000)  # nothing is left to close
+    got = sorted((r.mid, r.session_start.replace(tzinfo=None), r.events)
+                 for r in jobs.read_online_sessions(spark, root).collect())
+    assert got == [("s", dt.datetime(2024, 3, 15, 12, 0), 2), ("s", dt.datetime(2024, 3, 15, 12, 10, 1), 1),
+                   ("t", dt.datetime(2024, 3, 15, 12, 14), 1)]
+
+
+def test_sessions_over_late_lines_and_fast_clocks(spark, tmp_path):
+    """Made-up devices: a late line joins two sessions, and one clock runs a year ahead."""
+    base, root = str(tmp_path / "in"), str(tmp_path / "sessions")
+    batches = [("2024-03-15 12:09:00", [event("s", "2024-03-15 12:00:00"), event("s", "2024-03-15 12:08:00"),
+                                        event("fast", "2025-03-15 12:00:00")]),
+               ("2024-03-15 14:00:00", [event("s", "2024-03-15 12:04:00"), event("t", "2024-03-15 13:58:00")]),
+               ("2024-03-19 00:00:00", [event("t", "2024-03-19 00:00:00")])]
+    for n, (received, lines) in enumerate(batches):
+        add_file(spark, base, renumber(log_rows(lines, received), 10 * n))
+        drain(spark, base, jobs.start_online_sessions, root)
+    day = dt.datetime(2024, 3, 15)
+    closed = {(r.mid, r.session_start.replace(tzinfo=None) - day, r.events) for r in jobs.read_online_sessions(spark, root).collect()}
+    assert closed == {("s", dt.timedelta(hours=12), 3), ("t", dt.timedelta(hours=13, minutes=58), 1)}
+    jobs.close_online_sessions(spark, root)
+    assert sorted(r.mid for r in jobs.read_online_sessions(spark, root).collect()) == ["fast", "s", "t", "t"]
+
+
+def test_audit_counts_each_batch_against_earlier_sets(spark, tmp_path):
+    from logbeam.schemas import SEEN_SET
+    base, root = str(tmp_path / "in"), str(tmp_path / "audit")
+    seen = spark.createDataFrame([("dau:2024-03-15", "old")], SEEN_SET)
+    for n in range(2):
+        add_file(spark, base, renumber(log_rows([startup("old", "2024-03-15 10:00:00"), startup("m", "2024-03-15 10:00:00"),
+                                                 startup("m", "2024-03-15 10:00:00")]), 10 * n))
+        for _ in range(2):  # the second run finds nothing new
+            finish(jobs.start_dau_audit(stream_table(spark, base, TABLE, APP_LOG_RAW), seen, root, AVAILABLE_NOW))
+    assert [tuple(r)[1:] for r in jobs.read_dau_audit(spark, root).collect()] == [(6, 2, 1)]
 
 
 def split_into_files(spark, base, folder, name, schema, order_col, parts=4):
