@@ -19,9 +19,9 @@ from logbeam.plans.detail import add_seen, merge_detail
 from logbeam.plans.ingest import startups
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.schemas import DETAIL_COLUMNS
-from logbeam.session import cut_lineage, new_work_dir
+from logbeam.session import new_work_dir
 from logbeam.sinks.files import append_csv, write_partitioned
-from logbeam.sinks.keyed import read_stored
+from logbeam.sinks.keyed import read_version, write_version
 from logbeam.sources.tables import read_table
 
 DEFAULT_DATE = "2024-03-15"
@@ -292,9 +292,9 @@ def upsert_profiles(spark: SparkSession, path: str, starts: DataFrame) -> None:
     which get new positions) are added, whichever partition they came through.
     Loads must follow each partition in order.  The positions are stored beside
     the profiles as rows without a device, one per topic partition.  The merged
-    table is checkpointed before it replaces the stored one.
+    table is stored as a new version, which then becomes the current one.
     """
-    stored = read_stored(spark, path, profile_schema(starts))
+    stored = read_version(spark, path, profile_schema(starts))
     done = stored.where("part is not null").select("part", "done")
     seen = F.broadcast(done.select(F.col("part").alias("_part"), F.col("done").alias("_done")))
     fresh = (starts.join(seen, F.shiftright("line_id", 40) == F.col("_part"), "left")
@@ -305,7 +305,7 @@ def upsert_profiles(spark: SparkSession, path: str, starts: DataFrame) -> None:
                    F.max("last_seen").alias("last_seen"), F.sum("startups").cast("bigint").alias("startups")))
     positions = done.unionByName(_positions(fresh)).groupBy("part").agg(F.max("done").alias("done"))
     merged = merged.unionByName(positions, allowMissingColumns=True)
-    cut_lineage(merged).write.mode("overwrite").parquet(path)
+    write_version(merged, path)
 
 
 def profile_schema(starts: DataFrame):
@@ -313,7 +313,7 @@ def profile_schema(starts: DataFrame):
 
 
 def read_profiles(spark: SparkSession, path: str, schema) -> DataFrame:
-    p = read_stored(spark, path, schema).where("part is null")
+    p = read_version(spark, path, schema).where("part is null")
     return p.select("mid", *[F.col(f"latest.{c}").alias(c) for c in PROFILE_FIELDS],
                     "first_seen", "last_seen", "startups")
 

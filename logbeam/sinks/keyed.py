@@ -11,6 +11,7 @@ as it was:
   current value of a monotone aggregate (earliest startup, running count);
   `read_latest` takes, per unit (a window), the rows of the latest batch that
   wrote it.
+* `write_version` stores a whole table beside its current version, then switches.
 * `merge_best` rewrites the partitions an incoming batch load touches so that
   they hold one best row per key (for batch upserts); the merged rows are
   checkpointed first, so the overwrite never reads files it deletes.
@@ -47,6 +48,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
+def _clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows dealt by partition columns, so that the number of files follows the dates written.
+
+    Up to an eighth of the shuffle partitions write to one date, so a backfill of
+    one busy day is still shared out, also where adaptive execution is off.
+    """
+    if not by:
+        return df
+    writers = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+    return df.repartition(*by, F.pmod(F.xxhash64(*df.columns), F.lit(writers)))
+
+
 def merge_best(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],
                order: Sequence[str], partition_by: Sequence[str] = (), largest: bool = False) -> None:
     """Merge `incoming` into the table at `path`, keeping the best row per key."""
@@ -60,7 +73,7 @@ def merge_best(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequen
         rows = existing.select(*cols).unionByName(incoming)
     carry = [c for c in cols if c not in keys]
     merged = best_per_key(rows, keys, order, carry, largest=largest).select(*cols)
-    merged = cut_lineage(merged)
+    merged = cut_lineage(_clustered(merged, partition_by))
     w = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -76,7 +89,7 @@ def add_members(spark: SparkSession, path: str, incoming: DataFrame, keys: Seque
         if partition_by:
             existing = existing.join(new.select(*partition_by).distinct(), list(partition_by), "left_semi")
         new = new.join(existing, _null_safe_on(new, existing, keys), "left_anti")
-    new = cut_lineage(new)
+    new = cut_lineage(_clustered(new, partition_by))
     w = new.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -92,11 +105,57 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Store a micro-batch's rows under (partitions, batch_id); a replay of the
     same batch overwrites exactly its own partitions."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (_clustered(df, partition_by).withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
+def read_touched(spark: SparkSession, path: str, schema: StructType, batch_id: int, by: str,
+                 most: int = 100) -> tuple[DataFrame, DataFrame]:
+    """What micro-batch `batch_id` wrote, and all stored rows of the `by` partitions it touched.
+
+    Only these partitions' folders are listed and read, however many the store
+    has; a batch that touches more than `most` of them reads the whole store.
+    """
+    schema, reader = _with_batch(schema), spark.read.option("basePath", path)
+    try:
+        own = reader.schema(schema).parquet(f"{path}/{by}=*/batch_id={batch_id}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        none = spark.createDataFrame([], schema)  # the batch had no rows
+        return none, none
+    values = [r[0] for r in own.select(F.col(by).cast("string")).distinct().limit(most + 1).collect()]
+    if not values:
+        return own, own
+    if len(values) > most or None in values:
+        return own, spark.read.schema(schema).parquet(path)
+    return own, reader.schema(schema).parquet(*[f"{path}/{by}={v}" for v in values])
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Store a table as a new version below `path`, and only then make it the current one.
+
+    A failure midway leaves the version before in place.
+    """
+    versions = _exists(df.sparkSession, f"{path}/current", _VERSION)
+    last = versions.agg(F.max("version")).first()[0] if versions is not None else None
+    version = 0 if last is None else last + 1
+    df.write.mode("overwrite").parquet(f"{path}/version={version}")
+    df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(f"{path}/current")
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current version of a table, or an empty one if none was written yet."""
+    versions = _exists(spark, f"{path}/current", _VERSION)
+    if versions is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version={versions.agg(F.max('version')).first()[0]}")
+
+
+_VERSION = StructType([StructField("version", LongType())])
+
+
 def _with_batch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
 

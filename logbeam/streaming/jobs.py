@@ -34,7 +34,7 @@ from logbeam.plans.events import interval_millis, merge_sessions, partial_sessio
 from logbeam.plans.windows import rank_words
 from logbeam.schemas import DETAIL_COLUMNS, struct
 from logbeam.session import cut_lineage
-from logbeam.sinks.keyed import add_members, read_best, read_latest, read_stored, write_batch
+from logbeam.sinks.keyed import add_members, read_best, read_latest, read_stored, read_touched, write_batch
 from logbeam.streaming.runner import start
 
 # Lines reach the topic at most two days after their event time; the default
@@ -118,12 +118,12 @@ def _window_cols(w: str = "w") -> list:
 def _touched(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
     """All stored rows of the windows that micro-batch `batch_id` wrote.
 
-    The touched windows are read back from the batch's own files (pruned by
-    batch_id), so the micro-batch itself is not evaluated twice; their
-    versions are then read with the date partitions pruned.
+    The touched windows are read back from the batch's own files, so the
+    micro-batch itself is not evaluated twice; of their versions only the
+    folders of the touched dates are listed and read.
     """
-    stored = read_stored(spark, path, T.StructType(list(schema.fields) + [T.StructField("batch_id", L)]))
-    touched = stored.where(F.col("batch_id") == batch_id).select("window_date", "window_start").distinct()
+    own, stored = read_touched(spark, path, schema, batch_id, "window_date")
+    touched = own.select("window_date", "window_start").distinct()
     return stored.join(touched, ["window_date", "window_start"], "left_semi").drop("batch_id")
 
 
@@ -183,7 +183,7 @@ def read_seen_sets(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/seen", SEEN_SCHEMA).select("set_key", "member").distinct()
 
 
-AUDIT_DEVICES = struct(("mid", S), ("lines", L), ("fresh", T.BooleanType()), ("log_date", D), ("batch_id", L))
+AUDIT_DEVICES = struct(("mid", S), ("lines", L), ("log_date", D))
 AUDIT_COUNTS = struct(("log_date", D), ("raw_rows", L), ("after_seen", L), ("after_dedup", L))
 
 
@@ -192,8 +192,8 @@ def start_dau_audit(lines: DataFrame, seen: DataFrame, root: str, trigger: str =
     in the date's seen set, and the distinct devices among these.
 
     `seen` holds the sets (set_key, member) as they stand when the job first
-    starts.  Devices join their date's set after the counts.  They are stored by
-    batch id, and a micro-batch looks only at earlier ones: run again after a
+    starts.  The devices of each micro-batch join them: they are stored by batch
+    id, and a micro-batch is compared with earlier ones only.  Run again after a
     failure, it finds the same sets, and no line counts twice.
     """
     spark = lines.sparkSession
@@ -202,21 +202,15 @@ def start_dau_audit(lines: DataFrame, seen: DataFrame, root: str, trigger: str =
         F.substring("set_key", 5, 10).try_cast("date").alias("log_date"), F.col("member").alias("mid"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        devices = cut_lineage(batch.groupBy("log_date", "mid").agg(F.count(F.lit(1)).alias("lines")))
-        added = (read_stored(spark, f"{root}/devices", AUDIT_DEVICES)
-                 .where((F.col("batch_id") < batch_id) & F.col("fresh")).select("log_date", "mid"))
-        dates = [r[0] for r in devices.select("log_date").distinct().limit(100).collect()]
-        known = before.unionByName(added)
-        if len(dates) < 100:  # a few dates: only their folders are read
-            known = known.where(F.col("log_date").isin(dates))
-        known = known.distinct().withColumn("known", F.lit(True))
-        marked = devices.join(known, ["log_date", "mid"], "left").select(
-            "mid", "lines", F.col("known").isNull().alias("fresh"), "log_date")
-        write_batch(marked, f"{root}/devices", batch_id, ["log_date"])
-        own = read_stored(spark, f"{root}/devices", AUDIT_DEVICES).where(F.col("batch_id") == batch_id)
-        counts = own.groupBy("log_date").agg(
-            F.sum("lines").alias("raw_rows"), F.coalesce(F.sum(F.when(F.col("fresh"), F.col("lines"))), F.lit(0)).alias("after_seen"),
-            F.count_if("fresh").alias("after_dedup"))
+        lines_of = batch.groupBy("log_date", "mid").agg(F.count(F.lit(1)).alias("lines"))
+        write_batch(lines_of, f"{root}/devices", batch_id, ["log_date"])
+        own, stored = read_touched(spark, f"{root}/devices", AUDIT_DEVICES, batch_id, "log_date")
+        earlier = stored.where(F.col("batch_id") < batch_id).select("log_date", "mid")
+        known = before.unionByName(earlier).distinct().withColumn("known", F.lit(True))
+        new = F.col("known").isNull()
+        counts = own.join(known, ["log_date", "mid"], "left").groupBy("log_date").agg(
+            F.sum("lines").alias("raw_rows"), F.coalesce(F.sum(F.when(new, F.col("lines"))), F.lit(0)).alias("after_seen"),
+            F.count_if(new).alias("after_dedup"))
         write_batch(counts.coalesce(1), f"{root}/counts", batch_id)
 
     return [_foreach(starts, sink, root, "audit", trigger, mode="append")]
@@ -352,7 +346,7 @@ def read_online_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 SESSION_PARTS = struct(("mid", S), ("bucket", L), ("first", TS), ("last", TS), ("events", L), ("arrived", TS),
-                       ("day", D), ("batch_id", L))
+                       ("day", D))
 SESSIONS = struct(("mid", S), ("session_start", TS), ("session_end", TS), ("events", L))
 # What has been closed: buckets before `bucket`, by micro-batch.
 FRONTIER = struct(("bucket", L), ("batch_id", L))
@@ -378,7 +372,7 @@ def start_online_sessions(lines: DataFrame, root: str, gap: str = "5 minutes", t
     def sink(batch: DataFrame, batch_id: int) -> None:
         parts = partial_sessions(batch, gap, step_ms, arrived="received_at").withColumn("day", date_of("first"))
         write_batch(parts, f"{root}/parts", batch_id, ["day"])
-        own = read_stored(spark, f"{root}/parts", SESSION_PARTS).where(F.col("batch_id") == batch_id)
+        own, _ = read_touched(spark, f"{root}/parts", SESSION_PARTS, batch_id, "day")
         closed = F.unix_millis(F.max("arrived")) - interval_millis(lateness)
         newest = own.agg(F.floor(closed / step_ms)).first()[0]
         if newest is not None:
@@ -393,7 +387,8 @@ def _close_sessions(spark: SparkSession, root: str, gap: str, step_ms: int, buck
     last = steps.agg(F.max(F.struct("bucket", "batch_id")).alias("s")).select("s.*").first()
     if last.bucket is not None and last.bucket >= bucket:
         return
-    parts = read_stored(spark, f"{root}/parts", SESSION_PARTS).where((F.col("bucket") < bucket) & (F.col("batch_id") <= batch_id))
+    stored = read_stored(spark, f"{root}/parts", T.StructType([*SESSION_PARTS.fields, T.StructField("batch_id", L)]))
+    parts = stored.where((F.col("bucket") < bucket) & (F.col("batch_id") <= batch_id))
     if last.bucket is not None:
         since = F.timestamp_millis(F.lit(last.bucket * step_ms))
         parts = parts.where((F.col("day") >= date_of(since)) & (F.col("bucket") >= last.bucket))
@@ -412,7 +407,7 @@ def _close_sessions(spark: SparkSession, root: str, gap: str, step_ms: int, buck
 
 def close_online_sessions(spark: SparkSession, root: str, gap: str = "5 minutes", step_ms: int = MS_PER_HOUR) -> None:
     """Close all open sessions once the input has ended for good; repeating it changes nothing."""
-    last = read_stored(spark, f"{root}/parts", SESSION_PARTS).agg(F.max("batch_id")).first()[0]
+    last = read_stored(spark, f"{root}/parts", struct(("batch_id", L))).agg(F.max("batch_id")).first()[0]
     if last is not None:
         _close_sessions(spark, root, gap, step_ms, _END_OF_INPUT, last + 1)
 

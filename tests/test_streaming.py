@@ -267,3 +267,26 @@ def test_future_dated_line_does_not_empty_the_streams(spark, tmp_path):
     assert {r.mid for r in jobs.read_dau_detail(spark, f"{root}/dau").collect()} == {"fast", "a", "b", "c"}
     assert jobs.read_region_user_period(spark, f"{root}/period").count() == 4
     assert jobs.read_online_counts(spark, f"{root}/online").count() > 0
+
+
+def test_a_batch_reads_only_the_folders_it_touched(spark, tmp_path):
+    from logbeam.sinks.keyed import read_touched, write_batch
+    path = str(tmp_path / "store")
+    rows = spark.createDataFrame([(i, f"2024-03-{10 + i % 3}") for i in range(30)], "n long, day string")
+    write_batch(rows, path, 0, ["day"])
+    write_batch(rows.where("day = '2024-03-11'"), path, 1, ["day"])
+    own, touched = read_touched(spark, path, rows.schema, 1, "day")
+    assert own.count() == 10 and touched.count() == 20
+    assert all("day=2024-03-11" in f for f in touched.inputFiles())
+    assert read_touched(spark, path, rows.schema, 2, "day")[1].count() == 0
+
+
+def test_a_failed_version_leaves_the_current_one(spark, tmp_path):
+    from logbeam.sinks.keyed import read_version, write_version
+    path, rows = str(tmp_path / "table"), spark.range(3)
+    assert read_version(spark, path, rows.schema).count() == 0
+    write_version(rows, path)
+    spark.range(1).write.parquet(f"{path}/version=1")  # a load that stopped before it was done
+    assert read_version(spark, path, rows.schema).count() == 3
+    write_version(spark.range(5), path)
+    assert read_version(spark, path, rows.schema).count() == 5
