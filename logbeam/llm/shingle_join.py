@@ -258,8 +258,11 @@ def near_duplicates(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataF
     parts = connected_components(links).toDF("member", "part")
 
     # what a list still keeps apart is compared pair by pair
-    longer = lists.where(F.size("groups") > 2).select(F.xxhash64("groups", "early").alias("list"), "early",
-                                                      F.posexplode("groups").alias("at", "group"))
+    # (two groups with one set each were settled by their heads)
+    several = small_side(store(heads.where("members > 1").select("group"), "shingle-several"))
+    two = lists.where(F.size("groups") == 2).withColumn("group", F.explode("groups")).join(several, "group", "left_semi")
+    unsettled = lists.where(F.size("groups") > 2).unionByName(two.select("early", "groups").distinct())
+    longer = unsettled.select(F.xxhash64("groups", "early").alias("list"), "early", F.posexplode("groups").alias("at", "group"))
     longer = longer.select("list", "group", (F.col("at") >= F.col("early")).alias("late"))
     large = heads.where("members > 2").select(F.col("group").alias("list"), "group", F.lit(False).alias("late"))
     listed = longer.unionByName(large).join(sets, "group").join(parts, "member", "left").select(
