@@ -5,18 +5,20 @@ on the signs of 128 bits, weighted by its length, since long words say more
 about a text than short ones.  Similar texts get fingerprints that differ in few
 bits.
 
-For the search, a fingerprint is cut into blocks.  Within the radius, at least
-two blocks of a pair are the same, so one table for each two blocks finds every pair.
+Near copies (Jaccard similarity of 5-word shingles from 0.75 to below 1) differ in
+12 bits at the median and in up to 27, unrelated texts in about 64.  The search
+radius of 26 bits finds 99.9% of such pairs.  Blocks of equal bits cannot narrow a
+search this wide, so each fingerprint asked for is compared with all others, packed
+in chunks: the search is exact, and its time grows with both tables' sizes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam.llm.store import bound_batches, small_side, store
@@ -25,7 +27,7 @@ from logbeam.operators.numbering import number_rows
 from logbeam.sources.tables import read_table
 
 BITS = 128
-RADIUS = 3
+RADIUS = 26
 NEIGHBOURS = 256
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
@@ -104,9 +106,26 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         "near_edited double, near_next double"))
 
 
-def _distance(a: str, b: str) -> Column:
-    halves = [F.conv(F.substring(c, i, 16), 16, -10).cast("long") for i in (1, 17) for c in (a, b)]
-    return F.bit_count(halves[0].bitwiseXOR(halves[1])) + F.bit_count(halves[2].bitwiseXOR(halves[3]))
+def _pack(batches):
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_pydict({"prints": pa.array([b"".join(batch.column("print").to_pylist())], pa.binary())})
+
+
+def _chunks(index: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each chunk of the fingerprints of `index` beside each chunk of the distinct ones of `queries`."""
+    bound_batches(index.sparkSession)
+    found, asked = (df.select(F.unhex("fingerprint").alias("print")).mapInArrow(_pack, "prints binary")
+                    for df in (index, queries.select("fingerprint").distinct()))
+    return found.toDF("found").crossJoin(F.broadcast(store(asked.toDF("asked"), "simhash-asked")))
+
+
+def _near(batch: pa.RecordBatch, radius: int):
+    """For each fingerprint asked for: itself, the chunk it is compared with, and which of that are within `radius`."""
+    for found, asked in zip(batch.column("found").to_pylist(), batch.column("asked").to_pylist()):
+        left, right = np.ascontiguousarray(np.frombuffer(found, np.uint64).reshape(-1, 2).T)
+        for at, (a, b) in zip(range(0, len(asked), 16), np.frombuffer(asked, np.uint64).reshape(-1, 2)):
+            yield asked[at:at + 16], found, np.bitwise_count(left ^ a) + np.bitwise_count(right ^ b) <= radius
 
 
 def search(index: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -114,21 +133,29 @@ def search(index: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFr
 
     Both have a column `fingerprint` of 32 hexadecimal digits; equal ones count once.
     """
-    blocks = radius + 2  # so two blocks at least are free of differing bits
-    cuts = [round(32 * i / blocks) for i in range(blocks + 1)]
+    def pairs(batches):
+        for batch in batches:
+            for query, found, near in _near(batch, radius):
+                hits = [found[16 * i:16 * i + 16].hex() for i in np.flatnonzero(near)]
+                if hits:
+                    yield pa.RecordBatch.from_pydict({"query": [query.hex()] * len(hits), "found": hits})
 
-    def tables(df, name):
-        parts = F.array(*[F.substring("fingerprint", a + 1, b - a) for a, b in zip(cuts, cuts[1:])])
-        keys = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), parts[i].alias("a"), parts[j].alias("b"))
-                         for i, j in combinations(range(blocks), 2)])
-        return df.select("fingerprint").distinct().select(F.col("fingerprint").alias(name), parts.alias(f"{name}_parts"),
-                                                          F.explode(keys).alias("key"))
+    return _chunks(index.select("fingerprint").distinct(), queries).mapInArrow(pairs, "query string, found string")
+
+
+def count_near(index: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """(query, near): how many rows of `index` are within `radius` bits of each distinct fingerprint of `queries`.
+
+    Pairs are only counted, so a large group of near copies makes no more rows than other texts do.
+    """
+    def counts(batches):
+        for batch in batches:
+            sums = [(query.hex(), n) for query, _, near in _near(batch, radius) if (n := int(np.count_nonzero(near)))]
+            if sums:
+                query, near = zip(*sums)
+                yield pa.RecordBatch.from_pydict({"query": pa.array(query), "near": pa.array(near, pa.int64())})
 
-    a, b = tables(queries, "query"), tables(index, "found")
-    # a pair comes from the table of its first two equal blocks only
-    earlier = sum((F.when((F.lit(i) < F.col("key.j")) & (F.col("query_parts")[i] == F.col("found_parts")[i]), 1).otherwise(0)
-                   for i in range(blocks)), F.lit(0))
-    return a.join(b, "key").where((earlier == 1) & (_distance("query", "found") <= radius)).select("query", "found")
+    return _chunks(index, queries).mapInArrow(counts, "query string, near long").groupBy("query").agg(F.sum("near").alias("near"))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
@@ -139,8 +166,6 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """
     made = store(compare_with_edits(read_table(spark, base, "documents")), "simhash")
     asked = made.where("doc_id % 50 = 0").select("doc_id", "fingerprint")
-    copies = made.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"))
-    near = search(made, asked).join(copies.withColumnRenamed("fingerprint", "found"), "found")
-    near = near.groupBy("query").agg((F.sum("copies") - 1).alias("near_docs"))
+    near = count_near(made, asked).select("query", (F.col("near") - 1).alias("near_docs"))
     near = asked.join(near, asked.fingerprint == near["query"]).select("doc_id", "near_docs").distinct()
     return made.join(near, "doc_id", "left")
