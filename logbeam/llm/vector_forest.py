@@ -5,7 +5,9 @@ Vectors near a split go to both sides (spill), so close pairs seldom part, and
 what one tree misses another finds.  Vectors are compared within leaves only, by
 exact cosine, and links are joined into components.
 
-The splits are fitted on a bounded sample; every vector is put into the leaves.
+The splits are fitted on a sample that grows with the table, so leaves do not;
+every vector is put into the leaves.  Vectors too close to part can still crowd a
+leaf: it is cut into blocks, and each two blocks are compared by themselves.
 Equal vectors count as one with many copies.  A leaf answers with sums and a few
 links per vector, never with all pairs.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from logbeam.llm.store import store
+from logbeam.llm.store import small_side, store
 from logbeam.operators.graph import connected_components
 from logbeam.sources.tables import read_table
 
@@ -26,6 +28,8 @@ COSINE = 0.98
 TREES = 4
 SAMPLE = 20000
 LEAF = 1024
+LEAST = 8  # sample rows in a leaf
+BLOCK = 4096
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -42,7 +46,7 @@ def grow(sample: np.ndarray, tree: int, leaf: float, spill: float) -> dict[int,
     cuts, todo = {}, [(1, np.arange(len(sample)))]
     while todo:
         node, rows = todo.pop()
-        if len(rows) <= max(leaf, 8):
+        if len(rows) <= max(leaf, LEAST):
             continue
         along = sample[rows] @ _direction(tree, node, sample.shape[1])
         cut = float(np.median(along))
@@ -68,11 +72,12 @@ def _leaves(rows: np.ndarray, tree: int, cuts: dict[int, float], spill: float) -
 
 def _compare(cosine: float):
     def compare(table: pa.Table) -> pa.Table:
-        """Links within a leaf: for each vector how many new ones, and the smallest one it is joined to."""
+        """Links within a block or between two: for each vector how many new ones, and the smallest one it is joined to."""
         table = table.sort_by("member")
         n, leaf = len(table), table["leaf"][0].as_py()
         vectors = np.array(table["embedding"].to_pylist(), float)
         norms = np.linalg.norm(vectors, axis=1)
+        block, across = table["block"].to_numpy(), table["low"][0] != table["high"][0]
         # pairs that share an earlier leaf are counted there
         before = [[x for x in own if x < leaf] for own in table["leaves"].to_pylist()]
         names = {x: i for i, x in enumerate(sorted({x for own in before for x in own}))}
@@ -86,6 +91,8 @@ def _compare(cosine: float):
             for a in range(0, n, 1024):
                 b = min(a + 1024, n)
                 close = (vectors[a:b] @ vectors.T) / (norms[a:b, None] * norms) >= cosine
+                if across:  # each block is compared with itself elsewhere
+                    close &= block[a:b, None] != block
                 close[np.arange(b - a), np.arange(a, b)] = True
                 low = np.where(close, root, n).min(1)
                 changed |= bool((low < root[a:b]).any())
@@ -99,13 +106,25 @@ def _compare(cosine: float):
     return compare
 
 
+def deal(placed: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Rows of `placed` by leaf and pair of blocks (low, high), of about `block` rows each; every two rows of a leaf meet once."""
+    leaf = ["label", "width", "leaf"]
+    spread = placed.withColumn("leaf", F.explode("leaves"))
+    crowded = spread.groupBy(*leaf).agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks")).where("blocks > 1")
+    cut = spread.join(small_side(store(crowded, "forest-crowded")), leaf, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    cut = cut.withColumn("block", F.pmod(F.xxhash64("embedding"), "blocks"))
+    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other")
+
+
 def usable(embedding: str = "embedding") -> Column:
     """True for vectors that have a direction: no null or non-finite component, and not all zero."""
     fine = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce(fine & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def link_vectors(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES, sample: int = SAMPLE) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES, sample: int = SAMPLE,
+                 block: int = BLOCK) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of `vectors` (vec_id, embedding, label).
 
     Vectors with the same label and length are linked if their cosine is `cosine`
@@ -122,7 +141,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES,
     total = distinct.count()
     spill = np.sqrt(2 - 2 * cosine)
     draw = F.pmod(F.xxhash64("member", F.lit(3)), F.lit(1 << 30))
-    drawn = distinct.where(draw < int((1 << 30) * min(1.0, sample / max(total, 1)))).select("width", "embedding").toPandas()
+    drawn = distinct.where(draw < int((1 << 30) * min(1.0, max(sample / max(total, 1), LEAST / LEAF)))).select("width", "embedding").toPandas()
     forest = {int(width): [grow(_unit(np.stack(own["embedding"]).astype(float)), t, LEAF * len(drawn) / total, spill / np.sqrt(width))
                            for t in range(trees)] for width, own in drawn.groupby("width")}
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
@@ -142,7 +161,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES,
 
     placed = distinct.select("label", "width", "member", "copies", "embedding").mapInArrow(place, StructType(
         [f for f in distinct.select("label", "width", "member", "copies", "embedding").schema] + [StructField("leaves", ArrayType(LongType()))]))
-    found = store(placed.withColumn("leaf", F.explode("leaves")).groupBy("label", "width", "leaf").applyInArrow(
+    found = store(deal(placed, block).groupBy("label", "width", "leaf", "low", "high").applyInArrow(
         _compare(cosine), "member long, links long, root long"), "forest-links")
     parts = connected_components(found.where("member != root").select(F.col("member").alias("src"), F.col("root").alias("dst")))
     sums = found.groupBy("member").agg(F.sum("links").alias("links"))
