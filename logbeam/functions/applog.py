@@ -2,13 +2,13 @@
 
 A line is *parsed* when it is one JSON object.  Key order and unknown keys do
 not matter.  The effective time `ts` is the object's epoch-millisecond `ts`, or
-the arrival time when the object has none or one beyond the year 9999.  A *valid*
+the arrival time when the object has none or one outside the years 1 to 9999.  A *valid*
 startup or event has the matching `type` and a non-empty string `mid`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -16,7 +16,7 @@ from logbeam.functions.timecols import derive_time_columns
 from logbeam.schemas import APP_OBJECT
 
 _MARK = "_end_of_line"
-_LATEST_MS = 253402300799999  # the last millisecond of the year 9999
+_FIRST_MS, _LAST_MS = -62135596800000, 253402300799999  # the years 1 to 9999
 
 STARTUP_FIELDS = ["mid", "uid", "os", "appid", "area", "ch", "vs"]
 EVENT_FIELDS = ["mid", "uid", "os", "appid", "area", "evid"]
@@ -33,7 +33,7 @@ def parse_object(line: Column | str, schema: StructType = APP_OBJECT) -> Column:
     mark = F.xxhash64(text, F.lit(5)).cast("string")
     wrapped = F.concat(F.lit("[["), text, F.lit('],[{"%s":"' % _MARK), mark, F.lit('"}]]'))
     fields = StructType([*schema.fields, StructField(_MARK, StringType())])
-    read = F.from_json(wrapped, ArrayType(ArrayType(fields)), {"allowSingleQuotes": "false"})
+    read = F.from_json(wrapped, ArrayType(ArrayType(fields)), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # the generator-free form of "let": one element, read once, then checked
     found = F.transform(F.array(read), lambda r: F.when(
         (F.size(r) == 2) & (F.size(F.get(r, F.lit(0))) == 1) & (F.get(F.get(r, F.lit(1)), F.lit(0))[_MARK] == mark),
@@ -41,6 +41,12 @@ def parse_object(line: Column | str, schema: StructType = APP_OBJECT) -> Column:
     return F.get(found, F.lit(0))
 
 
+def whole_object(spark: SparkSession, line: str = "line") -> Column:
+    """The line's object as a VARIANT with all its fields, known or not; of a repeated key the last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(line)
+
+
 def non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
@@ -55,8 +61,8 @@ def parse_app_lines(df: DataFrame, line: str = "line", received_at: str = "recei
     obj = parse_object(line)
     out = df.select("*", F.explode(F.array(obj)).alias("_obj"))
     o = F.col("_obj")
-    ts_ms = o["ts"].try_cast("bigint")
-    ts_ms = F.when(F.abs(ts_ms) <= _LATEST_MS, ts_ms)
+    ts_ms = o["ts"].try_cast("decimal(38, 6)")  # also reads 1.7E12
+    ts_ms = F.when(ts_ms.between(_FIRST_MS, _LAST_MS), ts_ms.cast("bigint"))
     mid = F.when(F.schema_of_variant(o["mid"]) == "STRING", o["mid"].try_cast("string"))
     cols = {
         "parsed": o.isNotNull(),

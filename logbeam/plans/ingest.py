@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logbeam.functions.applog import event_rows, non_empty, parse_app_lines, startup_rows
+from logbeam.functions.applog import event_rows, non_empty, parse_app_lines, startup_rows, whole_object
 from logbeam.functions.timecols import date_of, derive_time_columns, truncate_hour
 from logbeam.plans.sqlparts import with_app_lines
 from logbeam.session import new_work_dir
@@ -39,7 +39,8 @@ def events(spark: SparkSession, base: str, typed: DataFrame | None = None) -> Da
 def typed_lines(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every collector line once, typed, with its `kind`: 'startup' and 'event'
     for valid records, 'other' for other parsed objects, 'rejected' for lines
-    that are not one JSON object (these keep their text; the others do not)."""
+    that are not one JSON object.  These keep their text, the others their whole
+    `object`, so that a report can use fields that have no column here."""
     p = derive_time_columns(parse_app_lines(raw), "ts", tz)
     valid = F.col("parsed") & non_empty(F.col("mid"))
     kind = (F.when(~F.col("parsed"), F.lit("rejected"))
@@ -48,7 +49,8 @@ def typed_lines(raw: DataFrame, tz: str = "UTC") -> DataFrame:
             .otherwise(F.lit("other")))
     return p.select("line_id", "received_at", F.when(~F.col("parsed"), F.col("line")).alias("line"),
                     "log_type", "mid", "uid", "os", "appid", "area", "ch", "vs", "evid", "pgid", "npgid",
-                    "itemid", "ts", "log_hour", "log_hour_minute", kind.alias("kind"), "log_date")
+                    "itemid", "ts", "log_hour", "log_hour_minute",
+                    F.when(F.col("parsed"), whole_object(raw.sparkSession)).alias("object"), kind.alias("kind"), "log_date")
 
 
 def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
@@ -66,7 +68,32 @@ def ingest_lines(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
 def collector_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Every collector line once, typed and classified by kind, as stored by the
     single ingest pass (a fresh table under the work folder by default)."""
-    return ingest_lines(spark, base, out_dir or new_work_dir(spark, "collector_lines"))
+    return ingest_lines(spark, base, out_dir or new_work_dir(spark, "collector_lines")).drop("object")
+
+
+def log_field_catalog(stored: DataFrame) -> DataFrame:
+    """All fields of stored objects by record type and JSON kind: lines, first and last arrival.
+
+    `stored` is the ingest table.  A type that is not a string counts as null.
+    """
+    def kind(value: Column) -> Column:
+        name = F.schema_of_variant(value)
+        return (F.when(value.isNull() | (name == "VOID"), "null").when(name.startswith("OBJECT"), "object")
+                .when(name.startswith("ARRAY"), "array").when(name == "STRING", "string")
+                .when(name == "BOOLEAN", "boolean").otherwise("number"))
+
+    o = F.col("object")
+    is_text = F.schema_of_variant(F.try_variant_get(o, "$.type", "variant")) == "STRING"
+    fields = stored.where(o.isNotNull()).select(
+        "received_at", F.when(is_text, F.try_variant_get(o, "$.type", "string")).alias("log_type"),
+        F.explode(o.cast("map<string, variant>")).alias("field", "value"))
+    return fields.groupBy("log_type", "field", kind(F.col("value")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+
+
+def log_field_catalog_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Store every line's whole object, then list the fields that occur."""
+    return log_field_catalog(ingest_lines(spark, base, out_dir or new_work_dir(spark, "collector_lines")))
 
 
 def startup_log_parse(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -165,6 +192,16 @@ RAW_LINE_CONTAINS_SQL = """
 SELECT line_id, line FROM app_log_raw
 WHERE contains(line, 'startup') AND contains(line, 'ios')"""
 
+LOG_FIELD_CATALOG_SQL = with_app_lines("""
+, fields AS (
+  SELECT received_at, j, unnest(json_keys(j)) AS field, CASE WHEN json_type(j->'type') = 'VARCHAR' THEN j->>'type' END AS log_type
+  FROM (SELECT received_at, line::JSON AS j FROM app_lines WHERE parsed)),
+kinds AS (SELECT *, json_type(json_extract(j, '$."' || field || '"')) AS t FROM fields)
+SELECT log_type, field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                             WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind,
+       count(*) AS lines, min(received_at) AS first_at, max(received_at) AS last_at
+FROM kinds GROUP BY ALL""")
+
 HOURLY_LINE_VOLUME_SQL = with_app_lines("""
 SELECT date_trunc('hour', received_at) AS hour,
        CASE WHEN parsed THEN log_type ELSE 'unparseable' END AS log_type,

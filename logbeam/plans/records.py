@@ -200,9 +200,9 @@ def people_lookup(spark: SparkSession, base: str, phone_part: str = "135", sex:
 def phone_prefix_groups(spark: SparkSession, base: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
     """People collected under the first `n` characters of their phone.
 
-    The groups are written as a new table partitioned by prefix, sorted within
-    each prefix; that table is the form that scales with group size.  The
-    returned view gathers each prefix's people into one sorted array.
+    Two new tables are written below `out_dir`: `people`, partitioned by prefix and
+    sorted within each, for groups of any size, and `groups`, which is returned and
+    has each prefix's people as one sorted array.
     """
     p = people(spark, base).where(F.col("phone").isNotNull())
     keyed = p.select(F.substring("phone", 1, n).alias("prefix"), "address", "sex", "name")
@@ -210,10 +210,11 @@ def phone_prefix_groups(spark: SparkSession, base: str, n: int = 3, out_dir: str
     # folder names cannot tell an empty prefix from a missing one, so the prefix is also kept as data
     (keyed.withColumn("part", F.col("prefix")).hint("rebalance", "part")
      .sortWithinPartitions("part", "address", "sex", "name")
-     .write.mode("errorifexists").partitionBy("part").parquet(out_dir))
-    stored = spark.read.schema(keyed.schema).parquet(out_dir)
-    return stored.groupBy("prefix").agg(
-        F.sort_array(F.collect_list(F.struct("address", "sex", "name"))).alias("people"))
+     .write.mode("errorifexists").partitionBy("part").parquet(f"{out_dir}/people"))
+    stored = spark.read.schema(keyed.schema).parquet(f"{out_dir}/people")
+    groups = stored.groupBy("prefix").agg(F.sort_array(F.collect_list(F.struct("address", "sex", "name"))).alias("people"))
+    groups.write.mode("errorifexists").parquet(f"{out_dir}/groups")
+    return spark.read.schema(groups.schema).parquet(f"{out_dir}/groups")
 
 
 # ---------------------------------------------------------------- scores

@@ -10,7 +10,7 @@ from logbeam.operators.dedup import count_copies, distinct_rows
 from logbeam.operators.edits import count_where, criteria, delete_where, predicate, update_where
 from logbeam.operators.numbering import number_rows
 from logbeam.session import new_work_dir
-from logbeam.sinks.files import write_snapshot
+from logbeam.sinks.files import write_partitioned, write_snapshot
 from logbeam.sources.tables import read_table
 
 DEFAULT_DATE, DEFAULT_KEYWORD = "2024-03-15", "red"
@@ -82,6 +82,36 @@ def sale_region_map_job(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.coalesce(F.sum("sku_num"), F.lit(0)).cast("bigint").alias("units")))
 
 
+PANEL_COLUMNS = ("region", "gender", "band")
+
+
+def sales_panels(s: DataFrame) -> DataFrame:
+    """Sales of each dt for every combination of region, gender and age band, totals included.
+
+    `panel` names the columns a row is split by, so a total differs from a group
+    whose value is null.  Sales are first added up per buyer, and one scan fills
+    all panels.
+    """
+    keys = s.select("dt", "region", gender_label(F.col("user_gender")).alias("gender"), age_band(F.col("user_age")).alias("band"),
+                    "user_id", "sku_num", "order_amount")
+    per_buyer = keys.groupBy("dt", *PANEL_COLUMNS, "user_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("sku_num").alias("units"), F.sum("order_amount").alias("amount"))
+    subsets = [[c for i, c in enumerate(PANEL_COLUMNS) if n >> i & 1] for n in range(1 << len(PANEL_COLUMNS))]
+    panel = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in PANEL_COLUMNS])
+    return per_buyer.groupingSets([["dt", *chosen] for chosen in subsets], "dt", *PANEL_COLUMNS).agg(
+        panel.alias("panel"), F.sum("sales").alias("sales"), F.count_distinct("user_id").alias("buyers"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(26,2)").alias("amount")
+    ).select("dt", "panel", *PANEL_COLUMNS, "sales", "buyers", "units", "amount")
+
+
+def sales_dashboard_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Store all panels of the sales dashboard by date, so that a page reads only its own date."""
+    panels, out_dir = sales_panels(sales(spark, base)), out_dir or new_work_dir(spark, "sales_dashboard")
+    write_partitioned(panels, out_dir, ["dt"])
+    return spark.read.schema(panels.schema).parquet(out_dir).select(*panels.columns)
+
+
 def daily_category_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Exact revenue, units and distinct buyers per day and top-level category."""
     return (sales(spark, base).groupBy("dt", "sku_category1_name")
@@ -179,6 +209,16 @@ SELECT gender, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM (
   FROM sale_detail WHERE dt = '2024-03-15' AND contains(sku_name, 'red'))
 GROUP BY gender"""
 
+SALES_DASHBOARD_SQL = """
+SELECT dt, concat_ws(',', CASE WHEN grouping(region) = 0 THEN 'region' END, CASE WHEN grouping(gender) = 0 THEN 'gender' END,
+                     CASE WHEN grouping(band) = 0 THEN 'band' END) AS panel,
+       region, gender, band, count(*) AS sales, count(DISTINCT user_id) AS buyers, coalesce(sum(sku_num), 0) AS units,
+       CAST(coalesce(sum(order_amount), 0) AS DECIMAL(26, 2)) AS amount
+FROM (SELECT *, CASE user_gender WHEN 'F' THEN '女' WHEN 'M' THEN '男' END AS gender,
+             CASE WHEN user_age < 20 THEN '20岁以下' WHEN user_age <= 30 THEN '20-30岁'
+                  WHEN user_age > 30 THEN '30岁以上' END AS band FROM sale_detail)
+GROUP BY dt, CUBE (region, gender, band)"""
+
 SALE_REGION_MAP_JOB_SQL = """
 SELECT region, coalesce(sum(sku_num), 0) AS units FROM sale_detail GROUP BY region"""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbeam.functions.timecols import truncate_hour
@@ -12,6 +12,7 @@ from logbeam.sinks.files import write_partitioned
 from logbeam.sources.tables import read_table
 
 DAY = 86_400
+_END_OF_TIME = 253402300800  # the end of the year 9999
 
 
 def call_load_job(spark: SparkSession, base: str) -> DataFrame:
@@ -21,12 +22,12 @@ def call_load_job(spark: SparkSession, base: str) -> DataFrame:
     Each call adds one at its first second and takes one away behind its last;
     a call over midnight is cut there.  The changes are summed per second before
     they are added up in order, so a date holds at most 86,401 rows, however
-    many calls it has.
+    many calls it has.  Calls that would end after the year 9999 are left out.
     """
     c = valid_calls(calls(spark, base).select("call1", "call2", "ctime", "duration").distinct())
     part = [F.substring("ctime", at, 2).cast("bigint") for at in (9, 11, 13)]
     start = F.unix_date("call_date") * F.lit(DAY).cast("bigint") + part[0] * 3600 + part[1] * 60 + part[2]
-    spans = (c.where("seconds > 0").select(start.alias("a"), (start + F.col("seconds")).alias("b"))
+    spans = (c.where((F.col("seconds") > 0) & (F.col("seconds") <= _END_OF_TIME - start)).select(start.alias("a"), (start + F.col("seconds")).alias("b"))
              .withColumn("day", F.explode(F.sequence(F.floor(F.col("a") / DAY), F.floor((F.col("b") - 1) / DAY))))
              .select("day", F.greatest("a", F.col("day") * DAY).alias("a"), F.least("b", (F.col("day") + 1) * DAY).alias("b")))
     changes = (spans.select("day", F.explode(F.array(
@@ -47,8 +48,8 @@ ACCESS_LINE = (rf'(?s)^(?:[^"]*[^0-9"])?({_OCTET}(?:\.{_OCTET}){{3}}) [^ "]+ [^
                r'".*" ([0-9]{3}) ([0-9]+|-)\z')
 
 
-def access_requests(lines: DataFrame) -> DataFrame:
-    """Address, time, status and bytes of each access line, and whether it is `accepted`.
+def access_requests(lines: DataFrame, **more: Column) -> DataFrame:
+    """Address, time, status and bytes of each access line, `more` columns, and whether it is `accepted`.
 
     A line that does not have all parts, or has an impossible time, is not
     accepted and keeps its text.
@@ -56,7 +57,7 @@ def access_requests(lines: DataFrame) -> DataFrame:
     part = [F.regexp_extract("line", ACCESS_LINE, i) for i in range(1, 5)]
     time = F.try_to_timestamp(part[1], F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     out = lines.select("line", part[0].alias("address"), time.alias("time"), part[2].try_cast("int").alias("status"),
-                       F.coalesce(part[3].try_cast("bigint"), F.lit(0)).alias("bytes"))
+                       F.coalesce(part[3].try_cast("bigint"), F.lit(0)).alias("bytes"), *[c.alias(n) for n, c in more.items()])
     accepted = F.col("time").isNotNull()
     return out.withColumns({"accepted": accepted, "line": F.when(~accepted, F.col("line"))})
 

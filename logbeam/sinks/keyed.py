@@ -8,9 +8,7 @@ as it was:
   overwrites its own files).  The work per micro-batch is proportional to
   the batch, not to the store.  `read_best` takes, per key, the row with the
   smallest (or largest) order tuple over all stored versions, which is the
-  current value of a monotone aggregate (earliest startup, running count);
-  `read_latest` takes, per unit (a window), the rows of the latest batch that
-  wrote it.
+  current value of a monotone aggregate (earliest startup, running count).
 * `write_version` stores a whole table beside its current version, then switches.
 * `merge_best` rewrites the partitions an incoming batch load touches so that
   they hold one best row per key (for batch upserts); the merged rows are
@@ -82,15 +80,17 @@ def merge_best(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequen
 
 def add_members(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],
                 partition_by: Sequence[str] = ()) -> None:
-    """Append rows of `incoming` whose keys are not in the set at `path` yet."""
-    new = incoming.select(*keys).distinct()
+    """Append rows of `incoming` whose keys are not in the set at `path` yet.
+
+    Only the partitions that `incoming` has rows for are opened.
+    """
+    new = cut_lineage(incoming.select(*keys).distinct())
     existing = _exists(spark, path, new.schema)
     if existing is not None:
-        if partition_by:
-            existing = existing.join(new.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        for c in partition_by:
+            existing = existing.where(F.col(c).isin([r[0] for r in new.select(c).distinct().collect()]))
         new = new.join(existing, _null_safe_on(new, existing, keys), "left_anti")
-    new = cut_lineage(_clustered(new, partition_by))
-    w = new.write.mode("append")
+    w = _clustered(new, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -166,10 +166,3 @@ def read_best(spark: SparkSession, path: str, schema: StructType, keys: Sequence
     stored = read_stored(spark, path, _with_batch(schema)).drop("batch_id")
     carry = [c for c in schema.names if c not in keys]
     return best_per_key(stored, keys, order, carry, largest=largest).select(*schema.names)
-
-
-def read_latest(spark: SparkSession, path: str, schema: StructType, unit: Sequence[str]) -> DataFrame:
-    """Rows of the latest batch that wrote each unit (for example a window)."""
-    stored = read_stored(spark, path, _with_batch(schema))
-    latest = stored.groupBy(*unit).agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(latest, [*unit, "batch_id"], "left_semi").select(*schema.names)

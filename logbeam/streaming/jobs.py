@@ -19,7 +19,7 @@ and store partial results; readers take the earliest or add counts up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +34,8 @@ from logbeam.plans.events import interval_millis, merge_sessions, partial_sessio
 from logbeam.plans.windows import rank_words
 from logbeam.schemas import DETAIL_COLUMNS, struct
 from logbeam.session import cut_lineage
-from logbeam.sinks.keyed import add_members, read_best, read_latest, read_stored, read_touched, write_batch
+from logbeam.sinks.generations import read_rows, store_rows
+from logbeam.sinks.keyed import add_members, read_best, read_stored, read_touched, write_batch
 from logbeam.streaming.runner import start
 
 # Lines reach the topic at most two days after their event time; the default
@@ -115,16 +116,22 @@ def _window_cols(w: str = "w") -> list:
             date_of(F.col(f"{w}.start")).alias("window_date")]
 
 
-def _touched(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
-    """All stored rows of the windows that micro-batch `batch_id` wrote.
+def _closed(arrived: str, lateness: str) -> Column:
+    """The date before which nothing can arrive any more, from arrival times."""
+    return F.max(date_of(F.col(arrived) - F.expr(f"INTERVAL {lateness}")))
 
-    The touched windows are read back from the batch's own files, so the
-    micro-batch itself is not evaluated twice; of their versions only the
-    folders of the touched dates are listed and read.
-    """
-    own, stored = read_touched(spark, path, schema, batch_id, "window_date")
-    touched = own.select("window_date", "window_start").distinct()
-    return stored.join(touched, ["window_date", "window_start"], "left_semi").drop("batch_id")
+
+def _touched(spark: SparkSession, path: str, schema, dates: list[str], batch_id: int) -> DataFrame:
+    """All stored rows of the windows that micro-batch `batch_id` wrote; it touched `dates`."""
+    stored = read_rows(spark, path, schema, "window_date", dates)
+    touched = stored.where(F.col("batch_id") == batch_id).select("window_start").distinct()
+    return stored.join(touched, "window_start", "left_semi")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Of each window, the rows of the latest micro-batch that wrote it."""
+    last = F.max("batch_id").over(Window.partitionBy("window_start"))
+    return rows.withColumn("_last", last).where("batch_id = _last").drop("_last")
 
 
 # ------------------------------------------------------------------ DAU
@@ -183,7 +190,7 @@ def read_seen_sets(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/seen", SEEN_SCHEMA).select("set_key", "member").distinct()
 
 
-AUDIT_DEVICES = struct(("mid", S), ("lines", L), ("log_date", D))
+AUDIT_MEMBERS = struct(("member", S), ("lines", L), ("log_date", D))
 AUDIT_COUNTS = struct(("log_date", D), ("raw_rows", L), ("after_seen", L), ("after_dedup", L))
 
 
@@ -192,23 +199,23 @@ def start_dau_audit(lines: DataFrame, seen: DataFrame, root: str, trigger: str =
     in the date's seen set, and the distinct devices among these.
 
     `seen` holds the sets (set_key, member) as they stand when the job first
-    starts.  The devices of each micro-batch join them: they are stored by batch
-    id, and a micro-batch is compared with earlier ones only.  Run again after a
+    starts.  The devices of each micro-batch join them (`read_grown_sets`): they are
+    stored by batch id, and a micro-batch is compared with earlier ones only.  Run again after a
     failure, it finds the same sets, and no line counts twice.
     """
     spark = lines.sparkSession
     starts = _valid(lines, "startup").select("mid", date_of("ts").alias("log_date"))
-    before = seen.where(F.col("set_key").startswith("dau:")).select(
-        F.substring("set_key", 5, 10).try_cast("date").alias("log_date"), F.col("member").alias("mid"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines_of = batch.groupBy("log_date", "mid").agg(F.count(F.lit(1)).alias("lines"))
-        write_batch(lines_of, f"{root}/devices", batch_id, ["log_date"])
-        own, stored = read_touched(spark, f"{root}/devices", AUDIT_DEVICES, batch_id, "log_date")
-        earlier = stored.where(F.col("batch_id") < batch_id).select("log_date", "mid")
+        members = batch.groupBy("log_date", F.col("mid").alias("member")).agg(F.count(F.lit(1)).alias("lines"))
+        write_batch(members, f"{root}/seen", batch_id, ["log_date"])
+        own, stored = read_touched(spark, f"{root}/seen", AUDIT_MEMBERS, batch_id, "log_date")
+        touched = [f"dau:{r[0]}" for r in own.select("log_date").distinct().collect()]
+        before = seen.where(F.col("set_key").isin(touched)).select(F.substring("set_key", 5, 10).cast("date").alias("log_date"), "member")
+        earlier = stored.where(F.col("batch_id") < batch_id).select("log_date", "member")
         known = before.unionByName(earlier).distinct().withColumn("known", F.lit(True))
         new = F.col("known").isNull()
-        counts = own.join(known, ["log_date", "mid"], "left").groupBy("log_date").agg(
+        counts = own.join(known, ["log_date", "member"], "left").groupBy("log_date").agg(
             F.sum("lines").alias("raw_rows"), F.coalesce(F.sum(F.when(new, F.col("lines"))), F.lit(0)).alias("after_seen"),
             F.count_if(new).alias("after_dedup"))
         write_batch(counts.coalesce(1), f"{root}/counts", batch_id)
@@ -216,6 +223,13 @@ def start_dau_audit(lines: DataFrame, seen: DataFrame, root: str, trigger: str =
     return [_foreach(starts, sink, root, "audit", trigger, mode="append")]
 
 
+def read_grown_sets(spark: SparkSession, seen: DataFrame, root: str) -> DataFrame:
+    """The seen sets with the devices that the audited stream has added."""
+    added = read_stored(spark, f"{root}/seen", AUDIT_MEMBERS)
+    added = added.select(F.concat(F.lit("dau:"), F.col("log_date").cast("string")).alias("set_key"), "member")
+    return seen.select("set_key", "member").unionByName(added).distinct()
+
+
 def read_dau_audit(spark: SparkSession, root: str) -> DataFrame:
     """The counts of all micro-batches, added up per date."""
     counts = read_stored(spark, f"{root}/counts", AUDIT_COUNTS)
@@ -248,36 +262,45 @@ def read_region_device_os(spark: SparkSession, root: str) -> DataFrame:
 
 KEPT_SCHEMA = struct(("window_start", TS), ("window_end", TS), ("uid", S), ("ts", TS), ("line_id", L),
                      ("os", S), ("window_date", D))
-PERIOD_COUNTS = struct(("window_start", TS), ("window_end", TS), ("os", S), ("users", L))
+PERIOD_COUNTS = struct(("window_start", TS), ("window_end", TS), ("os", S), ("users", L), ("window_date", D))
+
+
+def _kept_rows(rows: DataFrame) -> DataFrame:
+    return best_per_key(rows, ["window_start", "uid"], ["ts", "line_id"], ["window_end", "os", "window_date", "batch_id"])
 
 
-def start_region_user_period(lines: DataFrame, root: str, area: str = "beijing",
-                             period: str = "7 seconds", trigger: str = "7 seconds") -> list[StreamingQuery]:
+def start_region_user_period(lines: DataFrame, root: str, area: str = "beijing", period: str = "7 seconds",
+                             trigger: str = "7 seconds", lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
     """Distinct users of one area per period, split by the OS of each user's kept row.
 
-    Per (period, uid) the startup with the smallest (ts, line_id) is kept.
-    Each micro-batch stores its own kept rows, then recounts the periods
-    it touched and stores those counts keyed by period; the latest count of a
-    period replaces earlier ones.
+    Per (period, uid) the startup with the smallest (ts, line_id) is kept, and rows
+    behind the watermark are dropped.  The watermark never runs ahead of a line's
+    arrival, so a fast clock makes no other line late.  Each micro-batch stores the
+    kept rows that changed, then recounts the periods it touched; the latest count
+    of a period replaces earlier ones.
     """
     spark = lines.sparkSession
     starts = _valid(lines, "startup").where((F.col("area") == area) & non_empty(F.col("uid")))
+    start_ms = F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), interval_millis(period))
+    kept = (starts.select(F.timestamp_millis(start_ms).alias("window_start"), "uid", "ts", "line_id", "os",
+                          F.least("ts", "received_at").alias("clock"))
+            .withWatermark("clock", lateness).groupBy(F.window("clock", "1 day").alias("w"), "window_start", "uid")
+            .agg(F.min(F.struct("ts", "line_id", "os")).alias("k")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kept = (batch.groupBy(F.window("ts", period).alias("w"), "uid")
-                .agg(F.min(F.struct("ts", "line_id", "os")).alias("k")))
-        rows = kept.select(*_window_cols(), "uid", "k.*").select(*KEPT_SCHEMA.names)
-        write_batch(rows, f"{root}/kept", batch_id, ["window_date"])
-        current = best_per_key(_touched(spark, f"{root}/kept", KEPT_SCHEMA, batch_id), ["window_start", "uid"],
-                               ["ts", "line_id"], ["window_end", "os"])
-        counts = current.groupBy("window_start", "window_end", "os").agg(F.count(F.lit(1)).alias("users"))
-        write_batch(counts, f"{root}/counts", batch_id)
+        rows = batch.groupBy("window_start", "uid").agg(F.min("k").alias("k"), F.max("w.start").alias("opened"))
+        rows = rows.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {period}")).alias("window_end"),
+                           date_of("window_start").alias("window_date"), "uid", "k.*", "opened")
+        dates, closed = store_rows(rows, f"{root}/kept", KEPT_SCHEMA, "window_date", batch_id, _closed("opened", lateness), _kept_rows)
+        current = _kept_rows(_touched(spark, f"{root}/kept", KEPT_SCHEMA, dates, batch_id))
+        counts = current.groupBy("window_start", "window_end", "window_date", "os").agg(F.count(F.lit(1)).alias("users"))
+        store_rows(counts, f"{root}/counts", PERIOD_COUNTS, "window_date", batch_id, F.max(F.lit(closed)), _latest)
 
-    return [_foreach(starts.select("ts", "line_id", "uid", "os"), sink, root, "periods", trigger, mode="append")]
+    return [_foreach(kept, sink, root, "periods", trigger)]
 
 
 def read_region_user_period(spark: SparkSession, root: str) -> DataFrame:
-    counts = read_latest(spark, f"{root}/counts", PERIOD_COUNTS, ["window_start"])
+    counts = _latest(read_rows(spark, f"{root}/counts", PERIOD_COUNTS, "window_date"))
     total = F.sum("users").over(Window.partitionBy("window_start"))
     return counts.select("window_start", "window_end", "os", "users", total.alias("users_total"))
 
@@ -313,36 +336,51 @@ def read_region_os_share(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ events
 
 DEVICE_WINDOWS = struct(("window_start", TS), ("window_end", TS), ("mid", S), ("n", L), ("window_date", D))
-ONLINE_COUNTS = struct(("window_start", TS), ("window_end", TS), ("online", L))
+ONLINE_COUNTS = struct(("window_start", TS), ("window_end", TS), ("online", L), ("window_date", D))
 
 
-def start_online_devices(lines: DataFrame, root: str, size: str = "50 seconds",
-                         slide: str = "20 seconds", min_events: int = 2,
-                         trigger: str = "10 seconds") -> list[StreamingQuery]:
+def _device_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "window_end", "mid", "window_date").agg(
+        F.sum("n").alias("n"), F.max("batch_id").alias("batch_id"))
+
+
+def start_online_devices(lines: DataFrame, root: str, size: str = "50 seconds", slide: str = "20 seconds",
+                         min_events: int = 2, trigger: str = "10 seconds",
+                         lateness: str = LINE_LATENESS) -> list[StreamingQuery]:
     """Online devices per sliding window: devices with `min_events` event lines there.
 
     Counts per (window, device) are stored per micro-batch and added up; the online
     count of every window the batch touched is then recomputed and stored
-    keyed by window, and the latest write for a window wins.
+    keyed by window, and the latest write for a window wins.  Dates that no late
+    line can reach, by arrival time, are compacted.
     """
     spark = lines.sparkSession
-    ev = _valid(lines, "event").select("ts", "mid")
+    ev = _valid(lines, "event").select("ts", "mid", "received_at")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("ts", size, slide).alias("w"), "mid").agg(F.count(F.lit(1)).alias("n"))
-        rows = counts.select(*_window_cols(), "mid", "n").select(*DEVICE_WINDOWS.names)
-        write_batch(rows, f"{root}/device_windows", batch_id, ["window_date"])
-        current = (_touched(spark, f"{root}/device_windows", DEVICE_WINDOWS, batch_id)
-                   .groupBy("window_start", "window_end", "mid").agg(F.sum("n").alias("n")))
+        counts = batch.groupBy(F.window("ts", size, slide).alias("w"), "mid").agg(
+            F.count(F.lit(1)).alias("n"), F.max("received_at").alias("arrived"))
+        rows = counts.select(*_window_cols(), "mid", "n", "arrived")
+        dates, closed = store_rows(rows, f"{root}/device_windows", DEVICE_WINDOWS, "window_date", batch_id,
+                                   _closed("arrived", lateness), _device_counts)
+        current = _device_counts(_touched(spark, f"{root}/device_windows", DEVICE_WINDOWS, dates, batch_id))
         online = (current.where(F.col("n") >= min_events)
-                  .groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("online")))
-        write_batch(online, f"{root}/online", batch_id)
+                  .groupBy("window_start", "window_end", "window_date").agg(F.count(F.lit(1)).alias("online")))
+        store_rows(online, f"{root}/online", ONLINE_COUNTS, "window_date", batch_id, F.max(F.lit(closed)), _latest)
 
     return [_foreach(ev, sink, root, "online", trigger, mode="append")]
 
 
 def read_online_counts(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, f"{root}/online", ONLINE_COUNTS, ["window_end"])
+    return _latest(read_rows(spark, f"{root}/online", ONLINE_COUNTS, "window_date")).select("window_start", "window_end", "online")
+
+
+def read_online_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the most devices online in one window, the first such window, and the windows with any."""
+    best = F.max(F.struct("online", (-F.unix_micros("window_start")).alias("earliest")))
+    return (read_online_counts(spark, root).groupBy(date_of("window_start").alias("log_date"))
+            .agg(best.alias("best"), F.count(F.lit(1)).alias("windows"))
+            .select("log_date", F.col("best.online").alias("peak"), F.timestamp_micros(-F.col("best.earliest")).alias("peak_at"), "windows"))
 
 
 SESSION_PARTS = struct(("mid", S), ("bucket", L), ("first", TS), ("last", TS), ("events", L), ("arrived", TS),
@@ -424,17 +462,24 @@ MESSAGE_COUNTS = struct(("window_start", TS), ("window_end", TS), ("value", S),
 RECORD_COUNTS = struct(("window_start", TS), ("window_end", TS), ("records", L), ("window_date", D))
 
 
-def _counts_job(counts: DataFrame, root: str, schema, trigger: str, name: str) -> list[StreamingQuery]:
+def _counts_job(counts: DataFrame, root: str, schema, trigger: str, name: str, key: str,
+                lateness: str) -> list[StreamingQuery]:
+    """Store running counts; of each window and `key` the largest is the current one."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*_window_cols(), *[c for c in batch.columns if c != "w"]).select(*schema.names)
-        write_batch(rows, f"{root}/{name}", batch_id, ["window_date"])
+        rows = batch.select(*_window_cols(), *[c for c in batch.columns if c != "w"])
+        store_rows(rows, f"{root}/{name}", schema, "window_date", batch_id, _closed("window_start", lateness),
+                   lambda stored: _largest(stored, key))
 
     return [_foreach(counts, sink, root, name, trigger)]
 
 
-def _read_counts(spark: SparkSession, root: str, name: str, schema, keys: list[str], value: str) -> DataFrame:
-    best = read_best(spark, f"{root}/{name}", schema, keys, [value], largest=True)
-    return best.drop("window_date")
+def _largest(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy("window_start", "window_end", "window_date", key).agg(
+        F.max("n").alias("n"), F.max("batch_id").alias("batch_id"))
+
+
+def _read_counts(spark: SparkSession, root: str, name: str, schema, key: str) -> DataFrame:
+    return _largest(read_rows(spark, f"{root}/{name}", schema, "window_date"), key).drop("window_date", "batch_id")
 
 
 def start_word_counts(word_lines: DataFrame, root: str, size: str = "20 seconds",
@@ -444,11 +489,11 @@ def start_word_counts(word_lines: DataFrame, root: str, size: str = "20 seconds"
     w = word_lines.select("ts", F.explode(words("value")).alias("word"))
     counts = (w.withWatermark("ts", lateness).groupBy(F.window("ts", size, slide).alias("w"), "word")
               .agg(F.count(F.lit(1)).alias("n")))
-    return _counts_job(counts, root, WORD_COUNTS, trigger, "word_counts")
+    return _counts_job(counts, root, WORD_COUNTS, trigger, "word_counts", "word", lateness)
 
 
 def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _read_counts(spark, root, "word_counts", WORD_COUNTS, ["window_start", "word"], "n")
+    return _read_counts(spark, root, "word_counts", WORD_COUNTS, "word")
 
 
 def read_top_words(spark: SparkSession, root: str, k: int = 3, closed_before=None) -> DataFrame:
@@ -470,11 +515,11 @@ def start_message_counts(word_lines: DataFrame, root: str, size: str = "9 second
     m = word_lines.where(F.col("value").isNotNull())
     counts = (m.withWatermark("ts", lateness).groupBy(F.window("ts", size, slide).alias("w"), "value")
               .agg(F.count(F.lit(1)).alias("n")))
-    return _counts_job(counts, root, MESSAGE_COUNTS, trigger, "message_counts")
+    return _counts_job(counts, root, MESSAGE_COUNTS, trigger, "message_counts", "value", lateness)
 
 
 def read_message_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _read_counts(spark, root, "message_counts", MESSAGE_COUNTS, ["window_start", "value"], "n")
+    return _read_counts(spark, root, "message_counts", MESSAGE_COUNTS, "value")
 
 
 def start_record_counts(lines: DataFrame, root: str, size: str = "30 seconds", slide: str = "10 seconds",
@@ -486,14 +531,19 @@ def start_record_counts(lines: DataFrame, root: str, size: str = "30 seconds", s
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.window("received_at", size, slide).alias("w")).agg(F.count(F.lit(1)).alias("records"))
-        write_batch(counts.select(*_window_cols(), "records"), f"{root}/record_counts", batch_id, ["window_date"])
+        store_rows(counts.select(*_window_cols(), "records"), f"{root}/record_counts", RECORD_COUNTS, "window_date",
+                   batch_id, _closed("window_start", LINE_LATENESS), _record_sums)
 
     return [_foreach(lines.select("received_at"), sink, root, "record_counts", trigger, mode="append")]
 
 
 def read_record_counts(spark: SparkSession, root: str) -> DataFrame:
-    stored = read_stored(spark, f"{root}/record_counts", RECORD_COUNTS)
-    return stored.groupBy("window_start", "window_end").agg(F.sum("records").alias("records"))
+    return _record_sums(read_rows(spark, f"{root}/record_counts", RECORD_COUNTS, "window_date")).drop("window_date", "batch_id")
+
+
+def _record_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "window_end", "window_date").agg(
+        F.sum("records").alias("records"), F.max("batch_id").alias("batch_id"))
 
 
 # ------------------------------------------------------------------ collector and feed

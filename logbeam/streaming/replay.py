@@ -15,7 +15,7 @@ from logbeam.plans.sqlparts import with_app_lines
 from logbeam.schemas import APP_LOG_RAW, WORD_LINE
 from logbeam.session import new_work_dir
 from logbeam.sources.tables import read_table, stream_table
-from logbeam.streaming import jobs
+from logbeam.streaming import jobs, launches
 from logbeam.streaming.runner import AVAILABLE_NOW, finish
 
 
@@ -59,6 +59,13 @@ def online_device_window_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_online_counts(spark, root)
 
 
+def online_peak_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily peak of devices online at once, from the stored window counts."""
+    root = new_work_dir(spark, "online_peaks")
+    finish(jobs.start_online_devices(_lines(spark, base), root, trigger=AVAILABLE_NOW))
+    return jobs.read_online_peaks(spark, root)
+
+
 def online_session_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Device sessions written as they close; the end of the table closes the rest."""
     root = new_work_dir(spark, "online_sessions")
@@ -67,6 +74,14 @@ def online_session_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_online_sessions(spark, root)
 
 
+def launch_session_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Device sessions per app launch; the end of the table closes the rest."""
+    root = new_work_dir(spark, "launch_sessions")
+    finish(launches.start_launch_sessions(_lines(spark, base), root, trigger=AVAILABLE_NOW))
+    launches.close_launch_sessions(spark, root)
+    return launches.read_launch_sessions(spark, root)
+
+
 def dau_stream_audit_job(spark: SparkSession, base: str) -> DataFrame:
     """What the running DAU stream drops: startup lines per date before the seen
     sets, after them, and after deduplication."""
@@ -139,6 +154,22 @@ ONLINE_DEVICE_WINDOW_JOB_SQL = with_app_lines("""
 SELECT window_start, window_start + INTERVAL 50 SECOND AS window_end, count(*) AS online
 FROM online GROUP BY window_start""")
 
+ONLINE_PEAK_JOB_SQL = f"""
+SELECT CAST(window_start AS DATE) AS log_date, max(online) AS peak,
+       arg_min(window_start, (-online, window_start)) AS peak_at, count(*) AS windows
+FROM ({ONLINE_DEVICE_WINDOW_JOB_SQL}) GROUP BY 1"""
+
+LAUNCH_SESSION_STREAM_JOB_SQL = with_app_lines("""
+, tied AS (
+  SELECT e.mid, e.ts, s.ts AS launched_at FROM events e
+  ASOF LEFT JOIN (SELECT DISTINCT mid, ts FROM startups) s ON e.mid = s.mid AND e.ts >= s.ts),
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY mid, launched_at ORDER BY ts) <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS fresh
+  FROM tied),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY mid, launched_at ORDER BY ts ROWS UNBOUNDED PRECEDING) AS k FROM marked)
+SELECT mid, launched_at, min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end, count(*) AS events
+FROM numbered GROUP BY mid, launched_at, k""")
+
 LOG_COLLECTOR_JOB_SQL = with_app_lines("""
 SELECT line_id, received_at, CAST(received_at AS DATE) AS log_date,
        CASE WHEN parsed THEN CAST(json_merge_patch(line::JSON, json_object('ts', epoch_ms(received_at))) AS VARCHAR)

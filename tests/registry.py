@@ -72,6 +72,8 @@ BATCH = [
     (growth.dashboard_refresh_job, growth.DASHBOARD_REFRESH_JOB_SQL),
     (traffic.call_load_job, traffic.CALL_LOAD_JOB_SQL),
     (traffic.web_traffic_job, traffic.WEB_TRAFFIC_JOB_SQL),
+    (ingest.log_field_catalog_job, ingest.LOG_FIELD_CATALOG_SQL),
+    (sales.sales_dashboard_job, sales.SALES_DASHBOARD_SQL),
 ]
 
 STREAMING = [
@@ -80,6 +82,8 @@ STREAMING = [
     (replay.region_user_period_job, replay.REGION_USER_PERIOD_JOB_SQL),
     (replay.region_os_share_job, replay.REGION_OS_SHARE_JOB_SQL),
     (replay.online_device_window_job, replay.ONLINE_DEVICE_WINDOW_JOB_SQL),
+    (replay.online_peak_job, replay.ONLINE_PEAK_JOB_SQL),
+    (replay.launch_session_stream_job, replay.LAUNCH_SESSION_STREAM_JOB_SQL),
     (replay.online_session_stream_job, events.ONLINE_SESSIONS_SQL),
     (replay.dau_stream_audit_job, breakdowns.DEDUP_AUDIT_SQL),
     (replay.top_words_window_job, windows.TOP_WORDS_WINDOW_JOB_SQL),

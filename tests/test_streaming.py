@@ -178,6 +178,8 @@ def test_audit_counts_each_batch_against_earlier_sets(spark, tmp_path):
         for _ in range(2):  # the second run finds nothing new
             finish(jobs.start_dau_audit(stream_table(spark, base, TABLE, APP_LOG_RAW), seen, root, AVAILABLE_NOW))
     assert [tuple(r)[1:] for r in jobs.read_dau_audit(spark, root).collect()] == [(6, 2, 1)]
+    grown = {tuple(r) for r in jobs.read_grown_sets(spark, seen, root).collect()}
+    assert grown == {("dau:2024-03-15", "old"), ("dau:2024-03-15", "m")}
 
 
 def split_into_files(spark, base, folder, name, schema, order_col, parts=4):

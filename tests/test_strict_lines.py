@@ -33,6 +33,31 @@ def test_huge_time_counts_as_missing(spark):
     assert row.ts == row.received_at
 
 
+@pytest.mark.parametrize("text, ms", [
+    (str(-2**63), None), (str(2**63 - 1), None), ("1e400", None), ("-62135596800001", None), ("253402300799999", 253402300799999),
+    ("1.710064800000E12", 1710064800000), ("1.7E12", 1700000000000), ('"1710064800000"', 1710064800000), ("null", None), ("-1", -1)])
+def test_any_time_is_read_or_missing(spark, text, ms):
+    row = parse_app_lines(_log(spark, [WHOLE.replace("1710064800000", text)])).selectExpr(
+        "parsed", "ts_ms", "unix_millis(ts) AS ts", "unix_millis(received_at) AS arrival").first()
+    assert (row.parsed, row.ts_ms, row.ts) == (True, ms, row.arrival if ms is None else ms)
+
+
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "+Infinity", "-INF"])
+def test_numbers_that_json_lacks_are_rejected(spark, text):
+    assert not parse_app_lines(_log(spark, [WHOLE.replace("1710064800000", text)])).first().parsed
+
+
+def test_a_stream_survives_any_time(spark, tmp_path):
+    from logbeam.streaming import jobs
+    from logbeam.streaming.runner import AVAILABLE_NOW, finish
+    times = [str(-2**63), "NaN", "1.710064800000E12", str(2**63 - 1)]
+    _log(spark, [WHOLE.replace("1710064800000", t) for t in times]).write.parquet(str(tmp_path / "in"))
+    topic = spark.readStream.schema(APP_LOG_RAW).parquet(str(tmp_path / "in"))
+    finish(jobs.start_dau_stream(topic, str(tmp_path / "out"), AVAILABLE_NOW))
+    row = jobs.read_dau_detail(spark, str(tmp_path / "out")).first()
+    assert (row.mid, row.log_hour) == ("m1", "10")
+
+
 def test_stamp_changes_nothing_else(spark):
     lines = ['{"mid":"a","ts":1,"v":1.50,"n":123456789012345678901234567890123456789012}', '{"mid":"a","mid":"b"}',
              '{"a":{"ts":5},"ts":7}', "{}"]
