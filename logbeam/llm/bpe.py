@@ -103,8 +103,11 @@ def word_table(pieces: DataFrame, content: str, most: int = TABLE_WORDS) -> tupl
         table = chosen.mapInArrow(encode, "word string, ids binary").toArrow()
     finally:
         words.unpersist()
-    ids, ends = _flat([np.frombuffer(x.as_py(), np.uint32) for x in table["ids"]])
-    return table["word"].combine_chunks(), ids, ends
+    ids = table["ids"].combine_chunks().cast(pa.large_binary())
+    if not len(ids):
+        return table["word"].combine_chunks(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1] // 4
+    return table["word"].combine_chunks(), np.frombuffer(ids.buffers()[2], np.uint32)[ends[0]:ends[-1]], ends - ends[0]
 
 
 def encode(docs: DataFrame, content: str, text: str = "text", most: int = TABLE_WORDS) -> DataFrame:
@@ -116,13 +119,16 @@ def encode(docs: DataFrame, content: str, text: str = "text", most: int = TABLE_
     bound_batches(docs.sparkSession, "2m")  # lists of words take several times the room of their text
     special = [t.content for t in _tokenizer(content).get_added_tokens_decoder().values()]
     others = [c for c in docs.columns if c not in (text, "ids")]
-    pieces = docs.select(*[F.col(f"`{c}`") for c in others], split_pieces(F.col(text), special).alias("pieces"))
-    shared = docs.sparkSession.sparkContext.broadcast(word_table(pieces, content, most))
+    split, own = split_pieces(F.col(text), special), "pieces"
+    while own in map(str.lower, docs.columns):
+        own += "_"
+    pieces = docs.select(*[F.col(f"`{c}`") for c in others], split.alias(own))
+    shared = docs.sparkSession.sparkContext.broadcast(word_table(docs.select(split.alias("pieces")), content, most))
 
     def join(batches):
         tokenizer, (table, table_ids, table_ends) = _tokenizer(content), shared.value
         for batch in batches:
-            lists = batch.column("pieces")
+            lists = batch.column(own)
             first = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             coded = lists.flatten().dictionary_encode()
             place = pc.index_in(coded.dictionary, value_set=table)

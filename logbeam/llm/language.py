@@ -21,15 +21,25 @@ TEXTS = 600
 DICTIONARIES = 3
 DICTIONARY_BYTES = 48 * 1024
 PIECE = 4096
+PIECES = 4  # taken from each text of the sample
 NARROW = 0.01
 
 
 def fit_languages(docs: DataFrame, texts: int = TEXTS) -> dict[str, list[bytes]]:
-    """Dictionaries per language from about `texts` rows of each (doc_id, text, lang; null lang is left out)."""
+    """Dictionaries per language from about `texts` rows of each (doc_id, text, lang; null lang is left out).
+
+    Each text gives pieces from all over it, and longer ones where a language has
+    fewer texts, so that its dictionaries are filled if its texts suffice.
+    """
     usable = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull())
-    chosen, _ = sample_by_class(usable, "lang", "doc_id", texts)
-    share = DICTIONARIES * DICTIONARY_BYTES // texts
-    rows = chosen.select("lang", "doc_id", F.substr(F.lower("text"), F.lit(1), F.lit(2 * share)).alias("text")).collect()
+    chosen, counts = sample_by_class(usable, "lang", "doc_id", texts)
+    if not counts:
+        return {}
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2 * DICTIONARIES * DICTIONARY_BYTES // min(n, texts) // PIECES + 1)])
+    size, text = F.element_at(share, F.col("lang")), F.lower("text")
+    step = F.greatest(size, F.floor(F.length(text) / PIECES)).cast("int")
+    pieces = [F.substr(text, F.lit(i) * step + 1, size) for i in range(PIECES)]
+    rows = chosen.select("lang", "doc_id", F.concat(*pieces).alias("text")).collect()
     out: dict[str, list[bytes]] = {}
     for lang in sorted({r.lang for r in rows}):
         own = sorted((r.doc_id, r.text) for r in rows if r.lang == lang)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +61,12 @@ def _slot_lists(batches):
 def _descend(rows: list[np.ndarray], y: np.ndarray, scales: np.ndarray, cost: np.ndarray, rounds: int) -> tuple[np.ndarray, float]:
     """Dual coordinate descent for the hinge loss; returns weights and bias."""
     w, bias, alpha = np.zeros(len(scales)), 0.0, np.zeros(len(rows))
-    values = [scales[r] / (np.linalg.norm(scales[r]) or 1.0) for r in rows]
+    lengths = [np.linalg.norm(scales[r]) or 1.0 for r in rows]
     order = np.random.default_rng(5)
     for _ in range(rounds):
         for i in order.permutation(len(rows)):
-            r, x = rows[i], values[i]
+            r = rows[i]
+            x = scales[r] / lengths[i]
             slope = y[i] * (w[r] @ x + bias) - 1
             new = min(max(alpha[i] - slope / 2, 0.0), cost[i])  # |x|^2 is 1, and 1 more for the bias
             if new != alpha[i]:
@@ -79,7 +81,7 @@ def _margins(rows, scales, w, bias):
     return np.array([scales[r] @ w[r] / (np.linalg.norm(scales[r]) or 1.0) + bias for r in rows])
 
 
-def _logistic(m: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+def fit_logistic(m: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and offset of P(y = 1) over margins, by Newton steps."""
     x, beta = np.stack([m, np.ones_like(m)], 1), np.zeros(2)
     y = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))  # never quite certain
@@ -104,16 +106,18 @@ def fit_quality(texts: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
         return None
     # the sample is bounded, so it may be broadcast; the texts stay where they are
     rows = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    found = rows.mapInArrow(_slot_lists, "label int, slots binary").toPandas()
-    found = found.sort_values(["label", "slots"], kind="stable")  # the order of rows in a task result may vary
-    y = found["label"].to_numpy()
+    found = rows.mapInArrow(_slot_lists, "label int, slots binary").toArrow()
+    order = pc.sort_indices(found, [("label", "ascending"), ("slots", "ascending")])  # the order of rows in a task result may vary
+    y = found["label"].take(order).to_numpy()
     if len(set(y)) < 2:
         return None
-    slots = [np.frombuffer(s, np.int32) for s in found["slots"]]
+    slots = [np.frombuffer(found["slots"][i].as_buffer(), np.int32) for i in order.to_pylist()]  # views, no copies
     aside = np.arange(len(y)) % 5 == 0
     size = 1 << SLOT_BITS
-    seen = {k: np.bincount(np.concatenate([s for s, v, a in zip(slots, y, aside) if v == k and not a] or [np.zeros(0, int)]),
-                           minlength=size) + 1.0 for k in (0, 1)}
+    seen = {k: np.ones(size) for k in (0, 1)}
+    for s, v, a in zip(slots, y, aside):
+        if not a:
+            seen[v][s] += 1  # a text's slots are distinct
     scales = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
     fit = np.flatnonzero(~aside)
     share = np.bincount(y[fit], minlength=2) / len(fit)
@@ -122,7 +126,7 @@ def fit_quality(texts: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
     # the sample is balanced; weights bring the classes back to their true shares
     true = np.array([counts[0], counts[1]]) / (counts[0] + counts[1])
     drawn = np.maximum(np.bincount(y[held], minlength=2), 1) / len(held)
-    slope, offset = _logistic(_margins([slots[i] for i in held], scales, w, bias), y[held], (true / drawn)[y[held]])
+    slope, offset = fit_logistic(_margins([slots[i] for i in held], scales, w, bias), y[held], (true / drawn)[y[held]])
     return QualityModel((w * scales).astype(np.float32), scales.astype(np.float32), bias, slope, offset)
 
 

@@ -3,8 +3,8 @@
 Candidates are found with patterns: assigned values (`password = ...`), access
 key ids, long hexadecimal runs and other long opaque strings.  The hash of each
 candidate's value is then counted over the whole corpus by distinct repositories
-and owners.  A value that many owners hold is an example from documentation; a
-value that stays with few owners looks live.  Opaque strings count as secrets
+and owners.  A value that many owners hold, or that one owner has copied into very
+many repositories, is an example from documentation; any other looks live.  Opaque strings count as secrets
 only if they look live; the other kinds are always reported.
 
 Everything runs as DataFrame expressions.  Texts are not shuffled for the scan:
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.llm.store import store
+from logbeam.llm.store import small_side, store
 from logbeam.sources.tables import read_table
 
 # kind: (pattern, group that holds the value, its least number of characters)
@@ -28,6 +28,7 @@ PATTERNS = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 MANY_OWNERS = 3
+MANY_REPOSITORIES = 1000
 MASK = "[SECRET]"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -83,11 +84,12 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                 owner: str = "source", many_owners: int = MANY_OWNERS) -> DataFrame:
+                 owner: str = "source", many_owners: int = MANY_OWNERS,
+                 many_repositories: int = MANY_REPOSITORIES) -> DataFrame:
     """One row per row of `docs`: doc_id, text_hash and `spans`, sorted by start and kind.
 
     A span has start and end (in code points, end exclusive), kind, value, and
-    `live`: false if at least `many_owners` owners hold the value.  Null and empty
+    `live`: false if at least `many_owners` owners or `many_repositories` repositories hold the value.  Null and empty
     texts have no spans; other columns of `docs` are ignored.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -97,7 +99,8 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
                                                "candidates"), "secret-candidates")
     each = found.select("doc_id", "text_hash", "repository", "owner", F.explode("candidates").alias("span"))
     each = each.withColumn("value_hash", F.sha2("span.value", 256))
-    judged = each.join(ownership(each), "value_hash").withColumn("live", F.col("owners") < many_owners)
+    judged = each.join(ownership(each), "value_hash").withColumn(
+        "live", (F.col("owners") < many_owners) & (F.col("repositories") < many_repositories))
     judged = judged.where(F.col("live") | F.col("span.kind").isin(*BASE_KINDS))
     # a set, because rows that repeat an id and its text repeat their spans
     spans = judged.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct(
@@ -112,7 +115,8 @@ def mask_secrets(docs: DataFrame, owner: str = "source", many_owners: int = MANY
     """`docs` with every live-looking secret in `text` replaced by a mark; all rows and columns stay."""
     scanned = scan_secrets(docs, owner=owner, many_owners=many_owners)
     live = scanned.select("doc_id", "text_hash", F.filter("spans", lambda s: s.live).alias("live"))
-    live = live.where(F.size("live") > 0).distinct().alias("m")
+    # texts stay where they are unless very many hold secrets
+    live = small_side(store(live.where(F.size("live") > 0).distinct(), "live-secrets")).alias("m")
     same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (
         F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("m.text_hash"))
     text = F.col("d.text")

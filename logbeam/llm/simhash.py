@@ -1,50 +1,44 @@
 """SimHash fingerprints and a search for all fingerprints within a Hamming radius.
 
-Pairs of neighbouring words are a text's terms.  Each term votes with its hash
-on the signs of 128 bits, weighted by its length, since long words say more
-about a text than short ones.  Similar texts get fingerprints that differ in few
-bits.
-
-Near copies (Jaccard similarity of 5-word shingles from 0.75 to below 1) differ in
-12 bits at the median and in up to 27, unrelated texts in about 64.  The search
-radius of 26 bits finds 99.9% of such pairs.  Blocks of equal bits cannot narrow a
-search this wide, so each fingerprint asked for is compared with all others, packed
-in chunks: the search is exact, and its time grows with both tables' sizes.
+A text's terms are its distinct words.  Each votes with its hash on the signs of 128
+bits, weighted by its length, since long words say more about a text than short
+ones, and by the square root of its frequency.  Near copies (Jaccard similarity of
+5-word shingles from 0.75 on) mostly differ in up to 14 bits, unrelated texts in
+more than 40.
+
+The search uses block tables.  A fingerprint is cut into blocks, and two within the
+radius differ in only a few bits in one block at least, because they could not
+differ in more bits in every block.  So each fingerprint stands in one table per
+block under the block's value, and one asked for is looked up under all values
+close to its own.  Every pair in range is found, and found once.
 """
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.llm.store import bound_batches, small_side, store
-from logbeam.llm.text import mix, runs, split_words
-from logbeam.operators.numbering import number_rows
-from logbeam.sources.tables import read_table
+from logbeam.llm.text import mix, split_words
 
 BITS = 128
-RADIUS = 26
-NEIGHBOURS = 256
+RADIUS = 16
+LONG_WORD = 10  # longer words weigh no more than this
+WIDE_FROM = 1 << 22  # fingerprints from which blocks are wider, so that fewer share a value
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """One row of 16 bytes per text; texts without words get zeros."""
-    w = split_words(texts)
-    n, count = len(texts), np.diff(w.first)
-    owner = np.repeat(np.arange(n), count)
-    follows = np.zeros(len(owner), bool)
-    follows[:-1] = owner[1:] == owner[:-1]
-    term, weight = w.hash.copy(), w.length.astype(float)
-    at = np.flatnonzero(follows)
-    term[at] += w.hash[at + 1] * np.uint64(0x9E3779B97F4A7C15)
-    weight[at] += w.length[at + 1]
-    use = follows | (count[owner] == 1)  # a single word is a term by itself
-    owner, term, weight = owner[use], mix(term[use]), weight[use]
+    w, n = split_words(texts), len(texts)
+    owner = np.repeat(np.arange(n), np.diff(w.first))
+    _, first, times = np.unique(mix(w.hash ^ mix(owner.astype(np.uint64))), return_index=True, return_counts=True)
+    owner, term = owner[first], mix(w.hash[first])
+    weight = np.minimum(w.length[first], LONG_WORD) * np.sqrt(times)
     votes = np.zeros((n, BITS // 8, 8), np.float32)
     for half, value in enumerate((term, mix(term + np.uint64(1)))):
         for j, byte in enumerate(np.frombuffer(value.tobytes(), np.uint8).reshape(-1, 8).T):
@@ -59,113 +53,72 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0.0, np.cos(np.pi * apart / BITS))
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Fingerprint a block of neighbouring documents, their edited texts, and compare."""
-    table = table.sort_by("pos")
-    pos, texts = table["pos"].to_pylist(), table["text"].to_pylist()
-    after = {p: t for p, t in zip(reversed(pos), reversed(texts))}
-    home = [i for i, own in enumerate(table["own"].to_pylist()) if own]
-    following = [after[table["next"][i].as_py()] for i in home]
-    edited = []
-    for i, other in zip(home, following):
-        cut = len(texts[i]) // 3
-        edited.append(texts[i][:len(texts[i]) - cut] + other[:cut])
-
-    def prints(values):
-        batch = pa.RecordBatch.from_pydict({"text": pa.array(values, pa.string())})
-        return np.concatenate([fingerprints(r.column("text")) for r in runs([batch])])
-
-    own, changed, others = prints([texts[i] for i in home]), prints(edited), prints(following)
-    return pa.table({
-        "doc_id": table["doc_id"].take(pa.array(home)), "n_chars": pa.array([len(texts[i]) for i in home], pa.int64()),
-        "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-        "fingerprint": [f.tobytes().hex() for f in own], "edited_fingerprint": [f.tobytes().hex() for f in changed],
-        "near_edited": likeness(own, changed), "near_next": likeness(own, others)})
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint each text of `docs` (doc_id, text) beside an edited one.
-
-    The edited text ends with the beginning of the next document in descending
-    doc_id (after the last comes the first) in place of its own last third.  Null
-    texts are empty.  Rows that repeat a doc_id share its next document.
+def blocks(parts: int, radius: int) -> list[tuple[int, int, int, int]]:
+    """(half, first bit, width, reach) of each block; `parts` blocks per 64-bit half.
+
+    The reaches add up so that two fingerprints within `radius` are within reach in
+    one block at least.
     """
-    bound_batches(docs.sparkSession)
-    order = number_rows(docs.select("doc_id").distinct(), [F.desc("doc_id")])
-    order = store(order.select("doc_id", "pos"), "simhash-order")
-    total = order.count()
-    block = F.floor((F.col("pos") - 1) / NEIGHBOURS)
-    before = F.floor((F.when(F.col("pos") == 1, total).otherwise(F.col("pos") - 1) - 1) / NEIGHBOURS)
-    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(small_side(order), "doc_id")
-    # the first document of a block also follows the last one of the block before
-    homes = F.when(block == before, F.array(F.struct(block.alias("block"), F.lit(True).alias("own")))).otherwise(
-        F.array(F.struct(block.alias("block"), F.lit(True).alias("own")), F.struct(before.alias("block"), F.lit(False).alias("own"))))
-    rows = placed.select("doc_id", "text", "pos", (F.col("pos") % max(total, 1) + 1).alias("next"), F.explode(homes).alias("home"))
-    return rows.select("doc_id", "text", "pos", "next", "home.own", "home.block").groupBy("block").applyInArrow(_compare, (
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double"))
-
-
-def _pack(batches):
-    for batch in batches:
-        if batch.num_rows:
-            yield pa.RecordBatch.from_pydict({"prints": pa.array([b"".join(batch.column("print").to_pylist())], pa.binary())})
-
-
-def _chunks(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """Each chunk of the fingerprints of `index` beside each chunk of the distinct ones of `queries`."""
-    bound_batches(index.sparkSession)
-    found, asked = (df.select(F.unhex("fingerprint").alias("print")).mapInArrow(_pack, "prints binary")
-                    for df in (index, queries.select("fingerprint").distinct()))
-    return found.toDF("found").crossJoin(F.broadcast(store(asked.toDF("asked"), "simhash-asked")))
-
-
-def _near(batch: pa.RecordBatch, radius: int):
-    """For each fingerprint asked for: itself, the chunk it is compared with, and which of that are within `radius`."""
-    for found, asked in zip(batch.column("found").to_pylist(), batch.column("asked").to_pylist()):
-        left, right = np.ascontiguousarray(np.frombuffer(found, np.uint64).reshape(-1, 2).T)
-        for at, (a, b) in zip(range(0, len(asked), 16), np.frombuffer(asked, np.uint64).reshape(-1, 2)):
-            yield asked[at:at + 16], found, np.bitwise_count(left ^ a) + np.bitwise_count(right ^ b) <= radius
+    edges = [64 * i // parts for i in range(parts + 1)]
+    count = 2 * parts
+    low, more = divmod(radius + 1 - count, count)  # sum of (reach + 1) is radius + 1
+    return [(i // parts, edges[i % parts], edges[i % parts + 1] - edges[i % parts], low + (i < more)) for i in range(count)]
 
 
-def search(index: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """(query, found): all fingerprints of `index` within `radius` bits of each of `queries`.
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
 
-    Both have a column `fingerprint` of 32 hexadecimal digits; equal ones count once.
-    """
-    def pairs(batches):
-        for batch in batches:
-            for query, found, near in _near(batch, radius):
-                hits = [found[16 * i:16 * i + 16].hex() for i in np.flatnonzero(near)]
-                if hits:
-                    yield pa.RecordBatch.from_pydict({"query": [query.hex()] * len(hits), "found": hits})
 
-    return _chunks(index.select("fingerprint").distinct(), queries).mapInArrow(pairs, "query string, found string")
+def _halves(df: DataFrame) -> DataFrame:
+    """Distinct fingerprints as two 64-bit numbers each."""
+    half = [F.conv(F.substring("fingerprint", at, 16), 16, -10).cast("long") for at in (1, 17)]
+    return df.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.array(*half).alias("halves"), "rows")
 
 
-def count_near(index: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """(query, near): how many rows of `index` are within `radius` bits of each distinct fingerprint of `queries`.
+def _matches(index: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
+    """(query, found, rows): each pair of distinct fingerprints within `radius` once."""
+    index, queries = _halves(index), _halves(queries)
+    layout = blocks(4 if index.count() < WIDE_FROM else 3, radius)
 
-    Pairs are only counted, so a large group of near copies makes no more rows than other texts do.
-    """
-    def counts(batches):
-        for batch in batches:
-            sums = [(query.hex(), n) for query, _, near in _near(batch, radius) if (n := int(np.count_nonzero(near)))]
-            if sums:
-                query, near = zip(*sums)
-                yield pa.RecordBatch.from_pydict({"query": pa.array(query), "near": pa.array(near, pa.int64())})
+    def value(halves: Column, half: int, first: int, width: int) -> Column:
+        return F.shiftrightunsigned(halves[half], first).bitwiseAND(F.lit((1 << width) - 1))
+
+    tables, probes = [], []
+    for i, (half, first, width, reach) in enumerate(layout):
+        close = [sum(1 << b for b in bits) for n in range(reach + 1) for bits in combinations(range(width), n)]
+        tables.append(F.struct(F.lit(i).alias("block"), value(F.col("halves"), half, first, width).alias("value")))
+        own = value(F.col("halves"), half, first, width)
+        near = F.transform(F.array(*map(F.lit, close)), lambda change: own.bitwiseXOR(change.cast("long")))
+        probes.append(F.transform(near, lambda v: F.struct(F.lit(i).alias("block"), v.alias("value"))))
+    a = index.select("halves", "rows", F.explode(F.array(*tables)).alias("at")).select("halves", "rows", "at.*").alias("a")
+    b = queries.select("halves", F.explode(F.concat(*probes)).alias("at")).select("halves", "at.*").alias("b")
+    apart = [F.col("a.halves")[i].bitwiseXOR(F.col("b.halves")[i]) for i in (0, 1)]
+    # a pair that an earlier block finds too is that block's
+    earlier = [(F.col("a.block") <= i) | (F.bit_count(apart[half].bitwiseAND(F.lit(_signed(((1 << width) - 1) << first)))) > reach)
+               for i, (half, first, width, reach) in enumerate(layout[:-1])]
+    same = (F.col("a.block") == F.col("b.block")) & (F.col("a.value") == F.col("b.value"))
+    near = F.bit_count(apart[0]) + F.bit_count(apart[1]) <= radius
+    return a.join(b, same & near & reduce(Column.__and__, earlier)).select(
+        F.col("b.halves").alias("query"), F.col("a.halves").alias("found"), "rows")
 
-    return _chunks(index, queries).mapInArrow(counts, "query string, near long").groupBy("query").agg(F.sum("near").alias("near"))
 
+def _digits(halves: str) -> Column:
+    return F.concat(*[F.lower(F.lpad(F.hex(F.col(halves)[i]), 16, "0")) for i in (0, 1)]).alias(halves)
 
-def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """Fingerprints of all documents and how well they hold under edits.
 
-    `near_docs` counts the other documents within the search radius, for every
-    fiftieth doc_id (null for the rest).
+def search(index: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """(query, found): all fingerprints of `index` within `radius` bits of each of `queries`.
+
+    Both have a column `fingerprint` of 32 hexadecimal digits; equal ones count
+    once, and null ones are not searched.
     """
-    made = store(compare_with_edits(read_table(spark, base, "documents")), "simhash")
-    asked = made.where("doc_id % 50 = 0").select("doc_id", "fingerprint")
-    near = count_near(made, asked).select("query", (F.col("near") - 1).alias("near_docs"))
-    near = asked.join(near, asked.fingerprint == near["query"]).select("doc_id", "near_docs").distinct()
-    return made.join(near, "doc_id", "left")
+    known = F.col("fingerprint").isNotNull()
+    return _matches(index.where(known), queries.where(known), radius).select(_digits("query"), _digits("found"))
+
+
+def count_near(index: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """(query, near): how many rows of `index` are within `radius` bits of each distinct fingerprint of `queries`."""
+    known = F.col("fingerprint").isNotNull()
+    found = _matches(index.where(known), queries.where(known), radius)
+    return found.groupBy("query").agg(F.sum("rows").alias("near")).select(_digits("query"), "near")

@@ -24,6 +24,19 @@ def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def number_stored(df: DataFrame, name: str) -> DataFrame:
+    """Add `name`, a number of its own for each row of a table read from files, equal rows included.
+
+    It is made of the file's number and the row's place in the file, so every scan
+    of the table gives the same one, however Spark splits the files.
+    """
+    files = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "_file long, _path string")
+    placed = df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
+    numbered = placed.join(F.broadcast(numbers), "_path")
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], (F.shiftleft("_file", 40) + F.col("_row")).alias(name))
+
+
 def bound_batches(spark: SparkSession, size: str = "8m") -> None:
     """Let Python workers get texts a few megabytes at a time.
 

@@ -4,7 +4,8 @@ Many weak voters look for signs of toxicity: lists of insults, patterns, and wor
 lists mined from labelled rows.  A generative label model, which sees votes only,
 estimates how each voter behaves on toxic and on clean texts and how voters
 depend on each other, and gives every text of a sample a posterior label.  A
-linear classifier is trained on these posteriors; it scores whole texts in Spark.
+linear classifier is trained on these posteriors, and on the labels of the rows that
+voters were mined from; it scores whole texts in Spark.
 
 Its features are distinct words and word beginnings, so that a known stem with a
 new ending still counts.
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logbeam.llm.quality import fit_logistic
 from logbeam.llm.sampling import sample_by_class
 from logbeam.llm.store import bound_batches
 from logbeam.llm.text import fold, mix, runs, split_words
@@ -30,14 +32,15 @@ BEGINNINGS = (4, 5, 6, 7)
 PER_CLASS = 3000
 TEXTS = 10000
 MINED_VOTERS = 12
-FEATURES = 1000
+FEATURES = 1500
+CUT = 0.7  # texts with this score or more are taken for toxic
 
 # common insults by language
 INSULTS = {
-    "en": "idiot moron stupid dumb loser scum trash pathetic worthless disgusting jerk fool clown ugly",
-    "fr": "idiot imbécile stupide crétin abruti connard débile",
-    "de": "idiot dumm dummkopf trottel arschloch blöd abschaum",
-    "es": "idiota imbécil estúpido tonto basura asqueroso",
+    "en": "idiot moron imbecile stupid dumb fool loser bastard scum vermin asshole bitch worthless disgusting",
+    "fr": "idiot imbécile stupide crétin abruti débile connard salaud salope ordure bouffon minable dégoûtant",
+    "de": "idiot dumm dummkopf trottel blödmann depp arschloch schwein mistkerl abschaum versager wertlos ekelhaft",
+    "es": "idiota imbécil estúpido tonto bobo cabrón gilipollas basura escoria inútil miserable asqueroso",
 }
 PATTERNS = [
     r"\b(?:you|you're|you are) (?:an? |such an? |all )?(?:%s)\b" % INSULTS["en"].replace(" ", "|"),
@@ -164,22 +167,43 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
     None if there is no text to learn from.
     """
     bound_batches(docs.sparkSession)
-    chosen, _ = sample_by_class(labels.select("doc_id", "label"), "label", "doc_id", per_class)
+    chosen, counts = sample_by_class(labels.select("doc_id", "label"), "label", "doc_id", per_class)
     sample, _ = sample_by_class(docs.select("doc_id", "text", F.lit(-1).alias("label")), "label", "doc_id", texts)
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
-    rows = known.unionByName(sample).mapInArrow(_observe, "doc_id long, label int, votes binary, slots binary").toPandas()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    rows = labelled.unionByName(sample).mapInArrow(_observe, "doc_id long, label int, votes binary, slots binary").toPandas()
     rows = rows.sort_values(["label", "doc_id", "slots"], kind="stable")
     slots = [np.frombuffer(s, np.int32) for s in rows["slots"]]
     label = rows["label"].to_numpy()
     if not (label == -1).any():
         return None
-    voters = mine_voters([s for s, v in zip(slots, label) if v >= 0], label[label >= 0] == 1)
+    known, toxic = [s for s, v in zip(slots, label) if v >= 0], label[label >= 0]
+    voters = mine_voters(known, toxic == 1)
     slots = [s for s, v in zip(slots, label) if v == -1]
     votes = np.zeros((len(slots), MINED_VOTERS + 1), bool)
     for row, s in zip(votes, slots):
         row[voters[s]] = True  # the last column gathers slots without a voter
     written = np.array([list(v) for v in rows["votes"][label == -1]], bool)
-    return _fit_linear(slots, label_model(np.hstack([votes[:, :-1], written])))
+    # where a label is known, it is the posterior
+    posterior = np.concatenate([label_model(np.hstack([votes[:, :-1], written])), toxic])
+    return _scale(_fit_linear(slots + known, posterior), known, toxic, counts)
+
+
+def _scale(model: ToxicityModel, slots: list[np.ndarray], toxic: np.ndarray, counts: dict) -> ToxicityModel:
+    """Bring scores to the scale of labelled rows: `CUT` is where they part the classes best.
+
+    The best cut has the highest F1 at the classes' true sizes, `counts`.
+    """
+    if len(set(toxic)) < 2:
+        return model
+    margins = np.array([model.weights[s].sum(dtype=float) + model.bias for s in slots])
+    weight = (np.array([counts[0], counts[1]]) / np.bincount(toxic))[toxic]
+    slope, _ = fit_logistic(margins, toxic, weight / weight.sum() * len(weight))
+    order = np.argsort(-margins, kind="stable")
+    caught, taken = np.cumsum((weight * toxic)[order]), np.cumsum(weight[order])
+    best = int(np.argmax(2 * caught / (taken + counts[1])))
+    last, after = margins[order[best]], margins[order[min(best + 1, len(order) - 1)]]
+    offset = np.log(CUT / (1 - CUT)) - slope * (last + after) / 2
+    return ToxicityModel(model.weights * np.float32(slope), model.bias * slope + offset)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -209,4 +233,4 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = fit_toxicity(docs.where(fold("doc_id", 3) != 1), labels.where(fold("doc_id", 3) != 1))
     return score_toxicity(docs, model).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
-                                              (F.col("score") >= 0.7).cast("int").alias("predicted"))
+                                              (F.col("score") >= CUT).cast("int").alias("predicted"))

@@ -5,9 +5,9 @@ Vectors near a split go to both sides (spill), so close pairs seldom part, and
 what one tree misses another finds.  Vectors are compared within leaves only, by
 exact cosine, and links are joined into components.
 
-The splits are fitted on a sample that grows with the table, so leaves do not;
-every vector is put into the leaves.  Vectors too close to part can still crowd a
-leaf: it is cut into blocks, and each two blocks are compared by themselves.
+The splits are fitted on a sample of fixed size; every vector is put into the
+leaves.  Leaves of a very large table, or of vectors too close to part, are
+crowded: they are cut into blocks, and each two blocks are compared by themselves.
 Equal vectors count as one with many copies.  A leaf answers with sums and a few
 links per vector, never with all pairs.
 """
@@ -141,7 +141,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES,
     total = distinct.count()
     spill = np.sqrt(2 - 2 * cosine)
     draw = F.pmod(F.xxhash64("member", F.lit(3)), F.lit(1 << 30))
-    drawn = distinct.where(draw < int((1 << 30) * min(1.0, max(sample / max(total, 1), LEAST / LEAF)))).select("width", "embedding").toPandas()
+    drawn = distinct.where(draw < int((1 << 30) * min(1.0, sample / max(total, 1)))).select("width", "embedding").toPandas()
     forest = {int(width): [grow(_unit(np.stack(own["embedding"]).astype(float)), t, LEAF * len(drawn) / total, spill / np.sqrt(width))
                            for t in range(trees)] for width, own in drawn.groupby("width")}
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
