@@ -4,10 +4,13 @@ Each stage takes what its predecessor kept and returns a DataFrame, which is
 written to the shared job folder and read again by the next one:
 
 1. documents that the quality classifier rejects go;
-2. of each group of near-duplicates, the smallest doc_id stays;
+2. of each group of near-duplicates, the first stored row stays;
 3. live-looking secrets are masked in the texts;
 4. sources are mixed to target weights: a document stays as often as the mix takes it;
 5. texts are encoded into token ids.
+
+Rows are told apart by their place in the stored table, not by doc_id: rows that
+repeat an id, or have none, are documents of their own in every stage.
 """
 
 from __future__ import annotations
@@ -22,11 +25,16 @@ from logbeam.llm.mixing import mix_sources, words
 from logbeam.llm.quality import fit_quality, score_quality
 from logbeam.llm.secret_scan import mask_secrets
 from logbeam.llm.shingle_join import near_duplicates
-from logbeam.llm.store import small_side, store
+from logbeam.llm.store import number_stored, small_side, store
 from logbeam.llm.text import fold
 from logbeam.sources.tables import read_table
 
 REJECT_BELOW = 0.5
+ROW = "_stored_row"
+
+
+def _all(docs: DataFrame) -> list:
+    return [F.col(f"`{c}`") for c in docs.columns]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +42,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 4) != 2)
     model = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
     scored = score_quality(docs, model, out="_quality")
-    return scored.where(F.col("_quality") >= REJECT_BELOW).select(*docs.columns)
+    return scored.where(F.col("_quality") >= REJECT_BELOW).select(*_all(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    repeats = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(small_side(store(repeats, "repeats")), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first row of each group of near-duplicates."""
+    rows = number_stored(docs, ROW)
+    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    repeats = store(found.where("doc_id != component_id").select(F.col("doc_id").alias(ROW)), "repeats")
+    return rows.join(small_side(repeats), ROW, "left_anti").select(*_all(docs))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +60,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source comes near its target size."""
-    mixed = mix_sources(docs.select("doc_id", "source", words().alias("size")))
-    taken = store(mixed.where("copies > 0").select("doc_id", "copies"), "taken")
-    repeated = docs.join(small_side(taken), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns)
+    rows = number_stored(docs, ROW)
+    mixed = mix_sources(rows.select(F.col(ROW).alias("doc_id"), "source", words().alias("size")))
+    taken = mixed.where("copies > 0").select(F.col("doc_id").alias(ROW), F.sequence(F.lit(1), "copies").alias("_copies"))
+    return rows.join(small_side(store(taken, "taken")), ROW).select(*_all(docs), F.explode("_copies").alias("_copy")).select(*_all(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
