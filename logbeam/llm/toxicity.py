@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,8 +87,12 @@ def _observe(batches):
              pa.array([s.tobytes() for s in word_slots(run.column("text"))], pa.binary())], ["doc_id", "label", "votes", "slots"])
 
 
-def _seen(rows: list[np.ndarray]) -> np.ndarray:
-    return np.bincount(np.concatenate(rows) if rows else np.zeros(0, int), minlength=1 << SLOT_BITS)
+def _seen(rows: list[np.ndarray], weights: np.ndarray | None = None) -> np.ndarray:
+    """In how many rows each slot occurs, or their summed weights; row by row, so that no copy of all slots is made."""
+    out = np.zeros(1 << SLOT_BITS)
+    for i, row in enumerate(rows):
+        out[row] += 1 if weights is None else weights[i]  # a row's slots are distinct
+    return out
 
 
 def mine_voters(slots: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
@@ -127,10 +132,7 @@ def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
 def _fit_linear(slots: list[np.ndarray], p: np.ndarray, steps: int = 300) -> ToxicityModel:
     """Logistic regression on soft labels over the slots that tell most about them."""
     size = 1 << SLOT_BITS
-    lengths = np.array([len(s) for s in slots])
-    every = np.concatenate(slots) if slots else np.zeros(0, int)
-    seen = np.bincount(every, minlength=size)
-    mass = np.bincount(every, weights=np.repeat(p, lengths), minlength=size)
+    seen, mass = _seen(slots), _seen(slots, p)
     share = p.mean()
     tells = np.abs(mass - seen * share) / np.sqrt(np.maximum(seen, 1) * max(share * (1 - share), 1e-9))
     tells[seen < 3] = 0
@@ -138,8 +140,9 @@ def _fit_linear(slots: list[np.ndarray], p: np.ndarray, steps: int = 300) -> Tox
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
     x = np.zeros((len(slots), len(chosen)), np.float32)
-    column = place[every]
-    x[np.repeat(np.arange(len(slots)), lengths)[column >= 0], column[column >= 0]] = 1
+    for row, s in zip(x, slots):
+        column = place[s]
+        row[column[column >= 0]] = 1
     w, speed = np.zeros(len(chosen), np.float32), np.zeros(len(chosen), np.float32)
     share = float(np.clip(share, 1e-4, 1 - 1e-4))
     bias, bias_speed, p = float(np.log(share / (1 - share))), 0.0, p.astype(np.float32)
@@ -170,10 +173,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
     chosen, counts = sample_by_class(labels.select("doc_id", "label"), "label", "doc_id", per_class)
     sample, _ = sample_by_class(docs.select("doc_id", "text", F.lit(-1).alias("label")), "label", "doc_id", texts)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
-    rows = labelled.unionByName(sample).mapInArrow(_observe, "doc_id long, label int, votes binary, slots binary").toPandas()
-    rows = rows.sort_values(["label", "doc_id", "slots"], kind="stable")
-    slots = [np.frombuffer(s, np.int32) for s in rows["slots"]]
-    label = rows["label"].to_numpy()
+    rows = labelled.unionByName(sample).mapInArrow(_observe, "doc_id long, label int, votes binary, slots binary").toArrow()
+    order = pc.sort_indices(rows, [(c, "ascending") for c in ("label", "doc_id", "slots")])
+    slots = [np.frombuffer(rows["slots"][i].as_buffer(), np.int32) for i in order.to_pylist()]  # views, no copies
+    label, written = rows["label"].take(order).to_numpy(), rows["votes"].take(order).to_pylist()
     if not (label == -1).any():
         return None
     known, toxic = [s for s, v in zip(slots, label) if v >= 0], label[label >= 0]
@@ -182,7 +185,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
     votes = np.zeros((len(slots), MINED_VOTERS + 1), bool)
     for row, s in zip(votes, slots):
         row[voters[s]] = True  # the last column gathers slots without a voter
-    written = np.array([list(v) for v in rows["votes"][label == -1]], bool)
+    written = np.array([list(v) for v, own in zip(written, label == -1) if own], bool)
     # where a label is known, it is the posterior
     posterior = np.concatenate([label_model(np.hstack([votes[:, :-1], written])), toxic])
     return _scale(_fit_linear(slots + known, posterior), known, toxic, counts)
