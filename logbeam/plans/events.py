@@ -61,6 +61,32 @@ def cart_conversion_job(spark: SparkSession, base: str, evs: DataFrame | None =
     return items.withColumn("rate", F.col("carted") / F.col("clicked"))
 
 
+def also_clicked_job(spark: SparkSession, base: str, min_devices: int = 2, k: int = 10, part: int = 1000,
+                     evs: DataFrame | None = None) -> DataFrame:
+    """For each item, the k items most often clicked by the same devices.
+
+    The score of two items is the share of the devices that clicked both among
+    those that clicked either.  Each pair is counted once and then shown from both
+    sides.  The items of a device that clicked more than `part` are dealt into
+    several parts, each of which meets all its items in a task of its own.
+    """
+    e = events(spark, base, evs).where((F.col("evid") == "clickItem") & F.col("itemid").isNotNull())
+    clicks = cut_lineage(e.select("mid", "itemid").distinct())
+    parts = clicks.groupBy("mid").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts")).where("parts > 1")
+    dealt = clicks.join(parts, "mid", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    one = dealt.select("mid", "itemid", F.pmod(F.hash("itemid"), "parts").alias("part"))
+    other = dealt.select("mid", F.col("itemid").alias("other_item"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = (one.join(other, ["mid", "part"]).where("itemid < other_item")
+             .groupBy("itemid", "other_item").agg(F.count(F.lit(1)).alias("devices")).where(F.col("devices") >= min_devices))
+    items = clicks.groupBy("itemid").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (pairs.join(items, "itemid").join(items.select(F.col("itemid").alias("other_item"), F.col("n").alias("m")), "other_item")
+             .withColumn("score", F.col("devices") / (F.col("n") + F.col("m") - F.col("devices"))))
+    sides = F.explode(F.array(F.struct("itemid", "other_item"), F.struct(F.col("other_item").alias("itemid"), F.col("itemid").alias("other_item"))))
+    both = pairs.select(sides.alias("p"), "devices", "score").select("p.*", "devices", "score")
+    ranked = top_k_per_group(both, ["itemid"], [F.desc("score"), F.desc("devices"), F.asc("other_item")], k)
+    return ranked.select("itemid", F.col("rank").cast("int"), "other_item", "devices", "score")
+
+
 def app_error_version_job(spark: SparkSession, base: str, lines: DataFrame | None = None) -> DataFrame:
     """App errors per OS and version, each charged to the version its device ran.
 
@@ -198,6 +224,17 @@ FROM (SELECT itemid, EXISTS (SELECT 1 FROM events e WHERE e.evid = 'addCart' AND
                              AND e.mid = c.mid AND e.ts >= c.t) AS carted FROM clicks c)
 GROUP BY itemid""")
 
+ALSO_CLICKED_JOB_SQL = with_app_lines("""
+, clicks AS (SELECT DISTINCT mid, itemid FROM events WHERE evid = 'clickItem' AND itemid IS NOT NULL),
+n AS (SELECT itemid, count(*) AS n FROM clicks GROUP BY 1),
+pairs AS (SELECT a.itemid, b.itemid AS other_item, count(*) AS devices
+          FROM clicks a JOIN clicks b ON a.mid = b.mid AND a.itemid <> b.itemid GROUP BY ALL HAVING count(*) >= 2),
+scored AS (SELECT p.*, devices / (a.n + b.n - devices) AS score
+           FROM pairs p JOIN n a USING (itemid) JOIN n b ON b.itemid = p.other_item)
+SELECT itemid, CAST(row_number() OVER (PARTITION BY itemid ORDER BY score DESC, devices DESC, other_item) AS INTEGER) AS rank,
+       other_item, devices, score
+FROM scored QUALIFY rank <= 10""")
+
 APP_ERROR_VERSION_JOB_SQL = with_app_lines("""
 , errors AS (
   SELECT e.line_id, e.mid, max({'ts': s.ts, 'line_id': s.line_id}) AS k

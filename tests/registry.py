@@ -1,6 +1,6 @@
 """The library's jobs paired with their reference SQL, for the comparison tests."""
 
-from logbeam.plans import activity, breakdowns, events, growth, ingest, records, sales, traffic, windows
+from logbeam.plans import activity, breakdowns, events, growth, ingest, records, sales, support, traffic, windows
 from logbeam.streaming import replay
 
 BATCH = [
@@ -74,6 +74,9 @@ BATCH = [
     (traffic.web_traffic_job, traffic.WEB_TRAFFIC_JOB_SQL),
     (ingest.log_field_catalog_job, ingest.LOG_FIELD_CATALOG_SQL),
     (sales.sales_dashboard_job, sales.SALES_DASHBOARD_SQL),
+    (events.also_clicked_job, events.ALSO_CLICKED_JOB_SQL),
+    (support.device_day_history, support.DEVICE_DAY_HISTORY_SQL),
+    (support.person_erasure_job, support.PERSON_ERASURE_SQL),
 ]
 
 STREAMING = [
