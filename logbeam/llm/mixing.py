@@ -85,19 +85,32 @@ def _settle(items: Column, level: int) -> Column:
                        F.struct(first.alias("open"), F.slice(items, 1, 0).alias("done")), pair)
 
 
+def number_repeats(rows: DataFrame, run: int = 10_000) -> DataFrame:
+    """Number equal rows from 0 in the column `repeat`, however many there are.
+
+    Equal rows can stand for each other, so they are counted and dealt out again,
+    `run` at a time, and never meet in one task.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    begun = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(run).cast("long"))))
+    last = F.least(F.col("_from") + run, F.col("_n")) - 1
+    return begun.select(*rows.columns, F.explode(F.sequence("_from", last)).alias("repeat"))
+
+
 def mix_sources(sized: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES, block: int = BLOCK) -> DataFrame:
     """Decide how many copies of each row of `sized` (doc_id, source, size) the mix takes.
 
     Returns doc_id, source, size, source_size, target, copies; rows without words
-    get no copy.  Repeated rows are decided one by one.  A null size counts as 0.
+    get no copy.  Repeated rows are decided one by one and spread over the blocks.  A null size counts as 0.
     """
-    sized = store(sized.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "mix-sizes")
+    sized = sized.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    sized = store(number_repeats(sized), "mix-sizes")
     targets = source_targets(sized, weights, most).withColumnRenamed("source", "_source")
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rows = rows.withColumn("due", F.when(F.col("size") > 0, due).otherwise(0.0))
     rows = rows.withColumn("whole", F.floor("due")).withColumn("chance", F.col("due") - F.col("whole"))
-    item = F.struct((-F.col("size")).alias("order"), F.xxhash64("doc_id", F.lit(29)).alias("draw"), "doc_id", "source", "size",
+    item = F.struct((-F.col("size")).alias("order"), F.xxhash64("doc_id", "size", "repeat", F.lit(29)).alias("draw"), "doc_id", "source", "size",
                     "source_size", "target", "whole", "chance")
     rows = rows.select(item.alias("item"))
     settled = [rows.where(F.col("item.chance") == 0)]

@@ -5,9 +5,10 @@ Vectors near a split go to both sides (spill), so close pairs seldom part, and
 what one tree misses another finds.  Vectors are compared within leaves only, by
 exact cosine, and links are joined into components.
 
-The splits are fitted on a sample of fixed size; every vector is put into the
-leaves.  Leaves of a very large table, or of vectors too close to part, are
-crowded: they are cut into blocks, and each two blocks are compared by themselves.
+The upper splits are fitted on a sample of fixed size; every vector is put into the
+leaves.  Leaves that a large table still crowds are split further where the vectors
+are, all at once, until they are small.  Vectors too close to part stay together:
+their leaves are cut into blocks, and each two blocks are compared by themselves.
 Equal vectors count as one with many copies.  A leaf answers with sums and a few
 links per vector, never with all pairs.
 """
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from logbeam.llm.store import small_side, store
 from logbeam.operators.graph import connected_components
@@ -106,6 +107,59 @@ def _compare(cosine: float):
     return compare
 
 
+def _along(spill: float):
+    """For each vector of a leaf, how far it lies along the leaf's next direction, in units of the spill."""
+    def measure(batches):
+        for batch in batches:
+            out = np.zeros(batch.num_rows)
+            leaf, width = batch.column("leaf").to_numpy(), batch.column("width").to_numpy()
+            order = np.lexsort((width, leaf))
+            edges = np.flatnonzero((np.diff(leaf[order]) != 0) | (np.diff(width[order]) != 0)) + 1
+            for own in np.split(order, edges) if len(order) else []:
+                units = _unit(np.array(batch.column("embedding").take(pa.array(own)).to_pylist(), float))
+                tree, node = divmod(int(leaf[own[0]]), 1 << 48)
+                out[own] = units @ _direction(tree, node, int(width[own[0]])) * np.sqrt(width[own[0]]) / spill
+            yield batch.drop_columns(["embedding"]).append_column("along", pa.array(out))
+    return measure
+
+
+def split_crowded(placed: DataFrame, spill: float, most: int = BLOCK) -> DataFrame:
+    """Split leaves of more than `most` vectors at their medians until they are small or cannot be parted.
+
+    A round measures all crowded leaves together and moves only their members'
+    names; the number of rounds grows with the logarithm of the largest leaf.
+    """
+    leaf, vector = ["label", "width", "leaf"], ["label", "width", "member", "key"]
+    placed = placed.withColumn("key", F.xxhash64("embedding"))  # different vectors may share an id
+    rows = store(placed.select(*vector, F.explode("leaves").alias("leaf")), "forest-leaves")
+    settled, crowded = [], rows
+    while True:
+        sizes = crowded.groupBy(*leaf).agg(F.count(F.lit(1)).alias("n"))
+        large = store(sizes.where((F.col("n") > most) & (F.col("leaf") % (1 << 48) < 1 << 46)), "forest-large")
+        if large.isEmpty():
+            break
+        large = small_side(large)
+        settled.append(crowded.join(large, leaf, "left_anti"))
+        inside = crowded.join(large.drop("n"), leaf).join(placed.select(*vector, "embedding"), vector)
+        fields = [f for f in inside.schema if f.name != "embedding"] + [StructField("along", DoubleType())]
+        inside = store(inside.mapInArrow(_along(spill), StructType(fields)), "forest-along")
+        cuts = inside.groupBy(*leaf).agg(F.percentile_approx("along", 0.5).alias("cut"), F.count(F.lit(1)).alias("n"))
+        low, high = F.col("along") <= F.col("cut") + 1, F.col("along") >= F.col("cut") - 1
+        cut = inside.join(small_side(store(cuts, "forest-cuts")), leaf)
+        sides = cut.groupBy(*leaf).agg((F.greatest(F.count_if(low), F.count_if(high)) <= 0.9 * F.first("n")).alias("parts"))
+        cut = store(cut.join(small_side(store(sides, "forest-sides")), leaf), "forest-cut")
+        settled.append(cut.where(~F.col("parts")).select(*rows.columns))
+        below = F.shiftleft(F.shiftright("leaf", 48), 48) + 2 * (F.col("leaf") % (1 << 48))
+        halves = F.array_compact(F.array(F.when(low, below), F.when(high, below + 1)))
+        crowded = store(cut.where("parts").select(*vector, F.explode(halves).alias("leaf")), "forest-halves")
+    if not settled:
+        return placed.drop("key")
+    for part in settled:
+        crowded = crowded.unionByName(part)
+    leaves = crowded.groupBy(*vector).agg(F.collect_list("leaf").alias("leaves"))
+    return placed.drop("leaves").join(leaves, vector).drop("key")
+
+
 def deal(placed: DataFrame, block: int = BLOCK) -> DataFrame:
     """Rows of `placed` by leaf and pair of blocks (low, high), of about `block` rows each; every two rows of a leaf meet once."""
     leaf = ["label", "width", "leaf"]
@@ -161,6 +215,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES,
 
     placed = distinct.select("label", "width", "member", "copies", "embedding").mapInArrow(place, StructType(
         [f for f in distinct.select("label", "width", "member", "copies", "embedding").schema] + [StructField("leaves", ArrayType(LongType()))]))
+    placed = split_crowded(store(placed, "forest-placed"), spill, block)
     found = store(deal(placed, block).groupBy("label", "width", "leaf", "low", "high").applyInArrow(
         _compare(cosine), "member long, links long, root long"), "forest-links")
     parts = connected_components(found.where("member != root").select(F.col("member").alias("src"), F.col("root").alias("dst")))
