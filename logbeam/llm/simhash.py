@@ -99,7 +99,9 @@ def _matches(index: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
                for i, (half, first, width, reach) in enumerate(layout[:-1])]
     same = (F.col("a.block") == F.col("b.block")) & (F.col("a.value") == F.col("b.value"))
     near = F.bit_count(apart[0]) + F.bit_count(apart[1]) <= radius
-    return a.join(b, same & near & reduce(Column.__and__, earlier)).select(
+    # the probes are hundreds of times as many as the fingerprints asked for, which size estimates do not
+    # see: broadcasting them would take more memory than Spark's driver has
+    return a.join(b.hint("merge"), same & near & reduce(Column.__and__, earlier)).select(
         F.col("b.halves").alias("query"), F.col("a.halves").alias("found"), "rows")
 
 
