@@ -33,7 +33,7 @@ from logbeam.plans.detail import DETAIL_SCHEMA
 from logbeam.plans.events import interval_millis, merge_sessions, partial_sessions
 from logbeam.plans.windows import rank_words
 from logbeam.schemas import DETAIL_COLUMNS, struct
-from logbeam.session import cut_lineage
+from logbeam.session import bound_splits, cut_lineage
 from logbeam.sinks.generations import read_rows, store_rows
 from logbeam.sinks.keyed import add_members, read_best, read_stored, read_touched, write_batch
 from logbeam.streaming.runner import start
@@ -60,6 +60,7 @@ def _foreach(df: DataFrame, fn, root: str, name: str, trigger: str, mode: str =
     write one batch several times (`reuse`) cache it, so the source is not
     read and parsed again for every write.
     """
+    bound_splits(df.sparkSession)
     if not reuse:
         return start(df.writeStream.outputMode(mode).foreachBatch(fn), _chk(root, name), trigger)
 

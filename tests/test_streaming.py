@@ -109,6 +109,19 @@ def test_online_counts_over_batches_keep_the_latest_write(spark, tmp_path):
                    naive("2024-03-15 10:00:00"): 2}
 
 
+def test_streams_bound_what_a_task_scans(spark, tmp_path):
+    base, setting = str(tmp_path / "in"), "spark.sql.files.maxPartitionBytes"
+    add_file(spark, base, log_rows([event("m1", "2024-03-15 09:10:00")]))
+    before = spark.conf.get(setting)
+    try:
+        for size, want in (("128m", str(16 << 20)), ("1m", "1m")):
+            spark.conf.set(setting, size)
+            drain(spark, base, jobs.start_online_devices, str(tmp_path / size))
+            assert spark.conf.get(setting) == want
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_word_stream_counts_late_rows(spark, tmp_path):
     base, root = str(tmp_path / "in"), str(tmp_path / "words")
     add_file(spark, base, [(at("2024-03-15 10:02:00"), "a b")], WORD_LINE, "word_lines")
