@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from logbeam.session import cut_lineage
+from logbeam.session import bound_shuffles, cut_lineage
 from logbeam.sinks.keyed import read_stored, write_batch
 
 _ENTRY = StructType([StructField("date", StringType()), StructField("generation", StringType()), StructField("covers", LongType())])
@@ -101,7 +101,9 @@ def compact(spark: SparkSession, path: str, schema: StructType, by: str, before:
                 due.append(date)
     if due:
         name = uuid.uuid4().hex
-        merged = merge(read_rows(spark, path, schema, by, due)).select(*schema.names, "batch_id")
+        rows = read_rows(spark, path, schema, by, due)
+        bound_shuffles(rows)
+        merged = merge(rows).select(*schema.names, "batch_id")
         (merged.withColumn("generation", F.lit(name)).hint("rebalance", by)
          .write.mode("append").partitionBy(by, "generation").parquet(f"{path}/generations"))
         _point(spark, path, manifest | {date: (name, batch_id) for date in due}, batch_id)

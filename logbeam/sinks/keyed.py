@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from logbeam.operators.dedup import best_per_key
-from logbeam.session import cut_lineage
+from logbeam.session import cut_lineage, shuffle_parts
 
 
 def _exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -54,7 +54,7 @@ def _clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     if not by:
         return df
-    writers = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+    writers = max(1, shuffle_parts(df.sparkSession) // 8)
     return df.repartition(*by, F.pmod(F.xxhash64(*df.columns), F.lit(writers)))
 
 

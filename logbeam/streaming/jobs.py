@@ -33,7 +33,7 @@ from logbeam.plans.detail import DETAIL_SCHEMA
 from logbeam.plans.events import interval_millis, merge_sessions, partial_sessions
 from logbeam.plans.windows import rank_words
 from logbeam.schemas import DETAIL_COLUMNS, struct
-from logbeam.session import bound_splits, cut_lineage
+from logbeam.session import bound_shuffles, bound_splits, cut_lineage
 from logbeam.sinks.generations import read_rows, store_rows
 from logbeam.sinks.keyed import add_members, read_best, read_stored, read_touched, write_batch
 from logbeam.streaming.runner import start
@@ -125,6 +125,7 @@ def _closed(arrived: str, lateness: str) -> Column:
 def _touched(spark: SparkSession, path: str, schema, dates: list[str], batch_id: int) -> DataFrame:
     """All stored rows of the windows that micro-batch `batch_id` wrote; it touched `dates`."""
     stored = read_rows(spark, path, schema, "window_date", dates)
+    bound_shuffles(stored)
     touched = stored.where(F.col("batch_id") == batch_id).select("window_start").distinct()
     return stored.join(touched, "window_start", "left_semi")
 
@@ -355,10 +356,11 @@ def start_online_devices(lines: DataFrame, root: str, size: str = "50 seconds",
     keyed by window, and the latest write for a window wins.  Dates that no late
     line can reach, by arrival time, are compacted.
     """
-    spark = lines.sparkSession
     ev = _valid(lines, "event").select("ts", "mid", "received_at")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession  # the stream's own, so what is set for its shuffles stays with it
+        bound_shuffles(batch)
         counts = batch.groupBy(F.window("ts", size, slide).alias("w"), "mid").agg(
             F.count(F.lit(1)).alias("n"), F.max("received_at").alias("arrived"))
         rows = counts.select(*_window_cols(), "mid", "n", "arrived")

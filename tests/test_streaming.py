@@ -122,6 +122,22 @@ def test_streams_bound_what_a_task_scans(spark, tmp_path):
         spark.conf.set(setting, before)
 
 
+def test_streams_share_large_batches_between_more_tasks(spark, tmp_path):
+    base, root, own = str(tmp_path / "in"), str(tmp_path / "online"), spark.newSession()
+    for key, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.shuffle.partitions", "1"),
+                       ("spark.sql.files.openCostInBytes", "16m"),
+                       ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1b"),
+                       ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")):
+        own.conf.set(key, value)
+    for i in range(6):  # six files, so six splits
+        add_file(spark, base, renumber(log_rows([event(f"m{n}", "2024-03-15 10:00:01") for n in range(20)]), 20 * i))
+    finish(jobs.start_online_devices(stream_table(own, base, TABLE, APP_LOG_RAW), root, trigger=AVAILABLE_NOW))
+    written = own.read.parquet(f"{root}/device_windows/versions").select("_metadata.file_path").distinct()
+    assert written.count() > 1
+    assert own.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert {r.online for r in jobs.read_online_counts(own, root).collect()} == {20}
+
+
 def test_word_stream_counts_late_rows(spark, tmp_path):
     base, root = str(tmp_path / "in"), str(tmp_path / "words")
     add_file(spark, base, [(at("2024-03-15 10:02:00"), "a b")], WORD_LINE, "word_lines")
