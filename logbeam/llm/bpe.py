@@ -116,7 +116,7 @@ def encode(docs: DataFrame, content: str, text: str = "text", most: int = TABLE_
     `content` is a tokenizer file's content.  Null and empty texts have no ids.
     Other columns stay, but for one named `ids`, which is replaced.
     """
-    bound_batches(docs.sparkSession, "2m")  # lists of words take several times the room of their text
+    bound_batches(docs.sparkSession, "1m")  # lists of words take several times the room of their text
     special = [t.content for t in _tokenizer(content).get_added_tokens_decoder().values()]
     others = [c for c in docs.columns if c not in (text, "ids")]
     split, own = split_pieces(F.col(text), special), "pieces"

@@ -6,10 +6,13 @@ All texts are made up for the tests, as are the credentials in them.
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logbeam.llm.mixing import source_targets
+from logbeam.llm.store import bound_batches
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, copies string, size string, pieces string"
 
@@ -55,3 +58,14 @@ def test_all_stages(spark, folder):
     made = corpus_pipeline.run(spark, folder)
     assert {"doc_id", "ids", "n_tokens", "copies", "size"} <= set(made.columns)
     assert made.count() > 0 and made.where("n_tokens IS NULL").count() == 0
+
+
+def test_workers_get_texts_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    bound_batches(spark)
+    texts = spark.range(0, 8, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 8 << 20 and max(found) < 4 << 20
