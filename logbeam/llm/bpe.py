@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from logbeam.llm.store import bound_batches
+from logbeam.llm.store import bound_batches, release_results
 from logbeam.sources.tables import read_table
 
 TABLE_WORDS = 1 << 18
@@ -45,6 +45,11 @@ def _tokenizer(content: str):
     return Tokenizer.from_str(content)
 
 
+def special_tokens(content: str) -> list[str]:
+    """The added tokens of a tokenizer file, read without building the tokenizer, which takes tens of megabytes."""
+    return list(dict.fromkeys(t["content"] for t in json.loads(content).get("added_tokens") or [] if t["content"]))
+
+
 def split_pieces(text: Column, special: list[str]) -> Column:
     """The words of a text in order; special tokens are words of their own."""
     text = F.coalesce(text, F.lit(""))
@@ -117,13 +122,14 @@ def encode(docs: DataFrame, content: str, text: str = "text", most: int = TABLE_
     Other columns stay, but for one named `ids`, which is replaced.
     """
     bound_batches(docs.sparkSession, "1m")  # lists of words take several times the room of their text
-    special = [t.content for t in _tokenizer(content).get_added_tokens_decoder().values()]
+    special = special_tokens(content)
     others = [c for c in docs.columns if c not in (text, "ids")]
     split, own = split_pieces(F.col(text), special), "pieces"
     while own in map(str.lower, docs.columns):
         own += "_"
     pieces = docs.select(*[F.col(f"`{c}`") for c in others], split.alias(own))
     shared = docs.sparkSession.sparkContext.broadcast(word_table(docs.select(split.alias("pieces")), content, most))
+    release_results()
 
     def join(batches):
         tokenizer, (table, table_ids, table_ends) = _tokenizer(content), shared.value

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam.llm.sampling import sample_by_class
-from logbeam.llm.store import bound_batches
+from logbeam.llm.store import bound_batches, release_results
 from logbeam.llm.text import fold, runs, text_bytes
 from logbeam.sources.tables import read_table
 
@@ -106,7 +106,14 @@ def fit_quality(texts: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
         return None
     # the sample is bounded, so it may be broadcast; the texts stay where they are
     rows = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    found = rows.mapInArrow(_slot_lists, "label int, slots binary").toArrow()
+    try:
+        return _fit(rows.mapInArrow(_slot_lists, "label int, slots binary").toArrow(), counts, cost, rounds)
+    finally:
+        release_results()
+
+
+def _fit(found: pa.Table, counts: dict, cost: float, rounds: int) -> QualityModel | None:
+    """The model of a sample of `label` and `slots`; `counts` has the true number of rows by label."""
     order = pc.sort_indices(found, [("label", "ascending"), ("slots", "ascending")])  # the order of rows in a task result may vary
     y = found["label"].take(order).to_numpy()
     if len(set(y)) < 2:

@@ -3,6 +3,7 @@
 All texts are made up for the tests, as are the credentials in them.
 """
 
+import os
 import random
 from collections import Counter
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from logbeam.llm import bpe
 from logbeam.llm.mixing import source_targets
 from logbeam.llm.store import bound_batches
 
@@ -69,3 +71,18 @@ def test_workers_get_texts_a_few_megabytes_at_a_time(spark):
     texts = spark.range(0, 8, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
     found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
     assert sum(found) >= 8 << 20 and max(found) < 4 << 20
+
+
+def test_only_tasks_build_the_tokenizer(spark, folder, monkeypatch):
+    build, here = bpe._tokenizer, os.getpid()
+
+    def in_tasks(content):
+        assert os.getpid() != here
+        return build(content)
+
+    content = bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    special = [t.content for t in build(content).get_added_tokens_decoder().values()]
+    assert bpe.special_tokens(content) == special
+    monkeypatch.setattr(bpe, "_tokenizer", in_tasks)
+    encoded = bpe.encode(spark.read.parquet(f"{folder}/documents.parquet"), content)
+    assert encoded.where("length(ids) > 0").count() == 64
