@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from logbeam.llm import collocations
@@ -67,6 +68,28 @@ def test_very_frequent_prefixes_are_split_without_loss(spark):
     assert {tuple(r) for r in collocations.mine_phrases(docs).collect()} == _plain(rows)
 
 
+@pytest.mark.parametrize("size", [1 << 8, 1 << 12])
+def test_many_groups_of_prefixes_lose_nothing(spark, monkeypatch, size):
+    rng = random.Random(4)
+    rows = [(" ".join("hot " + rng.choice("abcdefghij") for _ in range(50)), lang) for lang in ("en", "de", None) for _ in range(30)]
+    monkeypatch.setattr(collocations, "_GROUP", size)
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    assert {tuple(r) for r in collocations.mine_phrases(docs).collect()} == _plain(rows)
+
+
+def test_phrases_take_few_bytes_between_tasks():
+    rng = np.random.default_rng(5)
+    rows = np.zeros((300_000, 4), np.uint64)
+    rows[:, :2] = np.minimum(rng.zipf(1.3, (len(rows), 2)), 50_000)  # ranks of words, with frequencies as in a text
+    rows[::100, 1] |= np.uint64(1 << 63)  # a rare word without a rank
+    rows, n = collocations._distinct(rows)
+    blocks = collocations._stripes(rows, n, groups=20, hot=5).to_pylist()
+    assert len(blocks) == len({b["group"] for b in blocks}) == 20
+    assert sum(len(b["stripes"]) for b in blocks) < 4 * len(rows)
+    back = np.concatenate([collocations.unpack(b["stripes"], b["rows"], 5) for b in blocks])
+    assert sorted(map(tuple, back.tolist())) == sorted((*r, k) for r, k in zip(rows.tolist(), n.tolist()))
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
