log_collector_job: parse each collector line once

Symptom: most of the job's time goes into stamping the lines, not into writing them.
Evidence: the optimized plan held the JSON parser five times and the text replacements twice a line; on 1.4 million lines the stamping stage took 41 s of JVM CPU, the whole job 1227 s a GB.
Fix: a generator hands the parsed object on, so that all later steps share it, and the text is cut once, with patterns that give up sooner. The log was already scanned only once; that stays.
Effect: at 1 GB of input CPU 1226 -> 774 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 9.23 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5878 -> 3765 s, shuffle 3.81 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 43.28 -> 43.44 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1086 -> 802 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 9.23 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -559,21 +559,24 @@ def stamp_lines(lines: DataFrame, routes: dict[str, str] | None = None) -> DataF
     type to a topic; other types are archived only.
     """
     routes = {"startup": "startup"} if routes is None else routes
-    obj = parse_object("line")
-    ms = F.unix_millis("received_at").cast("string")
+    # the generator and the separate step for `_body` let the parser and the patterns run once a line,
+    # not once for each use
+    read = lines.select("line_id", "received_at", "line", F.explode(F.array(parse_object("line"))).alias("_obj"))
+    obj = F.col("_obj")
+    parsed = obj.isNotNull()
     # a plain ts is taken out and the stamp goes last; should the line hold several, the last one wins
     own = r'"ts"\s*:\s*(?:-?[0-9.eE+-]+|"[^"\\]*"|null|true|false)'
     single = (F.regexp_count("line", F.lit(r'"ts"')) == 1) & obj["ts"].isNotNull()
-    rest = F.when(single, F.regexp_replace("line", rf"{own}\s*,\s*|,\s*{own}|{own}", "")).otherwise(F.col("line"))
-    body = F.regexp_replace(rest, r"\s*\}\s*$", "")
+    rest = F.when(single, F.regexp_replace("line", rf",\s*{own}|{own}(?:\s*,\s*)?", "")).otherwise(F.col("line"))
+    opened = read.withColumn("_body", F.when(parsed, F.regexp_extract(rest, r"(?s)^(.*\S)\s*\}\s*$", 1)))
+    body, ms = F.col("_body"), F.unix_millis("received_at").cast("string")
     stamped = F.concat(body, F.when(body.rlike(r"^\s*\{$"), "").otherwise(","), F.lit('"ts":'), ms, F.lit("}"))
-    parsed = obj.isNotNull()
     topic = F.lit(None).cast("string")
     for record_type, name in routes.items():
         topic = F.when(parsed & (obj["type"] == record_type), F.lit(name)).otherwise(topic)
-    return lines.select("line_id", "received_at", date_of("received_at").alias("log_date"),
-                        F.when(parsed, stamped).otherwise(F.col("line")).alias("stamped"),
-                        topic.alias("topic"))
+    return opened.select("line_id", "received_at", date_of("received_at").alias("log_date"),
+                         F.when(parsed, stamped).otherwise(F.col("line")).alias("stamped"),
+                         topic.alias("topic"))
 
 
 def start_log_collector(lines: DataFrame, root: str, routes: dict[str, str] | None = None,

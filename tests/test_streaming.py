@@ -160,6 +160,25 @@ def test_collector_stamps_archives_and_routes(spark, tmp_path):
     assert spark.read.text(f"{root}/archive").count() == 3
 
 
+def test_stamps_replace_ts_wherever_it_stands(spark):
+    """Made-up lines, some of them broken on purpose; 1 is the arrival time in milliseconds."""
+    want = {'{"ts":5,"a":1}': '{"a":1,"ts":1}', '{"a":1, "ts" : "5" }': '{"a":1,"ts":1}', '{"a":1,"ts":-5e3,"b":{}}': '{"a":1,"b":{},"ts":1}',
+            '{"ts":5}': '{"ts":1}', ' { } ': ' {"ts":1}', '{\n"a":{"b":1} \n}\n': '{\n"a":{"b":1},"ts":1}',
+            '{"ts":5,"ts":6}': '{"ts":5,"ts":6,"ts":1}', '{"a":"ts"}': '{"a":"ts","ts":1}', '{"a":"}"}': '{"a":"}","ts":1}',
+            '{"ts":{"b":1}}': '{"ts":{"b":1},"ts":1}', '{"ts":5} }': '{"ts":5} }', "[1]": "[1]", "": "", None: None}
+    stamp = dt.datetime(1970, 1, 1, 0, 0, 0, 1000, dt.timezone.utc)
+    rows = [(i, stamp, line) for i, line in enumerate(want)] + [(99, None, '{"type":"startup"}')]
+    got = {r.line_id: r for r in jobs.stamp_lines(spark.createDataFrame(rows, APP_LOG_RAW)).collect()}
+    assert [got[i].stamped for i in range(len(want))] == list(want.values())
+    assert (got[99].stamped, got[99].log_date, got[99].topic) == (None, None, "startup")
+
+
+def test_stamping_parses_each_line_once(spark):
+    lines = spark.range(1).selectExpr("id AS line_id", "timestamp_millis(id) AS received_at", "CAST(id AS STRING) AS line")
+    plan = jobs.stamp_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == plan.count("regexp_extract(") == plan.count("regexp_replace(") == 1
+
+
 def test_sessions_are_emitted_once_closed(spark, tmp_path):
     base, root = str(tmp_path / "in"), str(tmp_path / "sessions")
     add_file(spark, base, log_rows([event("s", "2024-03-15 12:00:00"), event("s", "2024-03-15 12:05:00"),
