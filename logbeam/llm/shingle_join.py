@@ -116,8 +116,8 @@ def _group(size: int, prefix: np.ndarray) -> int:
     return int(mix(prefix.sum(dtype=np.uint64, keepdims=True) + np.uint64(size))[0].astype(np.int64))
 
 
-def _sketch(own: np.ndarray) -> np.ndarray:
-    flips = np.bincount((own >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+def _sketch(own: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    flips = np.bincount((own >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(flips.astype(bool)).view(np.int64)
 
 
@@ -194,8 +194,27 @@ def _may_match(a: str, b: str, similarity: Fraction) -> Column:
 def _whole_sets(batches):
     for run in runs(batches):
         hashes, ends = shingles(run.column("text"))
-        packed = [np.unique(hashes[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
-        yield pa.RecordBatch.from_arrays([run.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
+        sets = [np.unique(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        # two bits or more for each shingle, and a power of two, so that sketches of any two sets can be compared
+        sketches = [_sketch(own, 1 << max(6, (2 * len(own)).bit_length())).tobytes() for own in sets]
+        yield pa.RecordBatch.from_arrays(
+            [run.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()), pa.array(sketches, pa.binary()),
+             pa.array([own.tobytes() for own in sets], pa.binary())], ["doc_id", "n", "sketch", "shingles"])
+
+
+def _near(similarity):
+    """Drop pairs whose sketches differ in more bits than similar sets can differ in shingles."""
+    up, down = similarity.numerator, similarity.denominator
+
+    def near(batches):
+        for batch in batches:
+            keep = []
+            for n_a, a, n_b, b in zip(*(batch.column(c).to_pylist() for c in ("n_a", "sketch_a", "n_b", "sketch_b"))):
+                short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+                long = np.bitwise_xor.reduce(long.reshape(-1, len(short)))  # the sketch it would have with fewer bits
+                keep.append((up + down) * int(np.bitwise_count(short ^ long).sum()) <= (down - up) * (n_a + n_b))
+            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+    return near
 
 
 def _similar(similarity):
@@ -212,13 +231,26 @@ def _similar(similarity):
     return similar
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The documents that occur in stored pairs."""
+    return small_side(store(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "shingle-ends"))
+
+
 def _verify(pairs: DataFrame, docs: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (src, dst) of documents whose whole sets are similar enough."""
+    """The pairs (src, dst) of documents whose whole sets are similar enough.
+
+    Long texts often share a rare shingle by chance, the more the larger the corpus.
+    Sketches that grow with the set tell most of these pairs, so few whole sets are
+    passed on for nothing.
+    """
     pairs = store(pairs, "shingle-pairs")
-    ends = store(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "shingle-ends")
-    texts = docs.join(small_side(ends), "doc_id").select("doc_id", "text")
-    sets = store(texts.mapInArrow(_whole_sets, "doc_id long, shingles binary"), "shingle-whole")
-    both = pairs.join(sets.toDF("src", "set_a"), "src").join(sets.toDF("dst", "set_b"), "dst")
+    texts = docs.join(_ends(pairs), "doc_id").select("doc_id", "text")
+    sets = store(texts.mapInArrow(_whole_sets, "doc_id long, n long, sketch binary, shingles binary"), "shingle-whole")
+    sketches = sets.select("doc_id", "n", "sketch")
+    both = pairs.join(sketches.toDF("src", "n_a", "sketch_a"), "src").join(sketches.toDF("dst", "n_b", "sketch_b"), "dst")
+    near = store(both.mapInArrow(_near(similarity), "src long, dst long").distinct(), "shingle-near")
+    sets = sets.join(_ends(near), "doc_id").select("doc_id", "shingles")
+    both = near.join(sets.toDF("src", "set_a"), "src").join(sets.toDF("dst", "set_b"), "dst")
     return store(both.select("src", "dst", "set_a", "set_b").mapInArrow(_similar(similarity), "src long, dst long"), "shingle-links")
 
 
